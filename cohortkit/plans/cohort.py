@@ -86,6 +86,20 @@ class CohortRun:
         cfg = load_config(spark, folder)
         return cls(feeds.read_feeds(spark, folder), cfg, materialize)
 
+    @classmethod
+    def from_standardized(cls, procedures: DataFrame, readmissions: DataFrame, patients: DataFrame,
+                          cfg: CohortConfig, materialize: bool = False,
+                          latest: DataFrame | None = None) -> "CohortRun":
+        """Start from already standardized feeds (for example tables written
+        by an earlier step), optionally with a maintained latest-procedure
+        table."""
+        run = cls.__new__(cls)
+        run.raw, run.cfg, run.materialize = None, cfg, materialize
+        run.__dict__.update(procedures=procedures, readmissions=readmissions, patients=patients)
+        if latest is not None:
+            run.__dict__["latest"] = latest
+        return run
+
     # -- standardized feeds ---------------------------------------------
     @cached_property
     def procedures(self) -> DataFrame:
