@@ -62,17 +62,32 @@ def with_running_sum(df: DataFrame, key: str, order: Sequence[str], value: Colum
                      name: str, partitions: int | None = None) -> DataFrame:
     """Add ``name``: the running sum of ``value`` over the key's rows up to and
     including this one, in ``order``."""
+    return with_running_agg(df, key, order, value, name, "sum", True, partitions)
+
+
+def with_running_agg(df: DataFrame, key: str, order: Sequence[str], value: Column, name: str,
+                     how: str = "sum", include_current: bool = True,
+                     partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the running ``sum`` or ``max`` of ``value`` over the key's
+    rows before this one in ``order`` (and this one if ``include_current``).
+    NULL where no row contributes to a ``max``."""
+    agg = {"sum": F.sum, "max": F.max}[how]
+    combine = (lambda a, b: a + b) if how == "sum" else (lambda a, b: F.greatest(a, b))
     r = _ranged(df.withColumn("__v", value), key, order, partitions)
     order_cols = [F.col(c).asc_nulls_first() for c in order]
+    end = Window.currentRow if include_current else -1
     local_w = (Window.partitionBy(_PID, key).orderBy(*order_cols)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = r.withColumn("__local", F.sum("__v").over(local_w))
-    totals = r.groupBy(_PID, key).agg(F.sum("__v").alias("__t"))
+               .rowsBetween(Window.unboundedPreceding, end))
+    local = r.withColumn("__local", agg("__v").over(local_w))
+    totals = r.groupBy(_PID, key).agg(agg("__v").alias("__t"))
     before_w = (Window.partitionBy(key).orderBy(_PID)
                 .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(_PID, key, F.coalesce(F.sum("__t").over(before_w), F.lit(0)).alias("__off"))
+    offsets = totals.select(_PID, key, agg("__t").over(before_w).alias("__off"))
     joined = local.alias("l").join(offsets.alias("o"),
                                    (F.col(f"l.{_PID}") == F.col(f"o.{_PID}"))
                                    & F.col(f"l.{key}").eqNullSafe(F.col(f"o.{key}")), "left")
-    return joined.select(*[F.col(f"l.{c}") for c in df.columns],
-                         (F.col("l.__local") + F.col("o.__off")).alias(name))
+    if how == "sum":
+        total = F.coalesce(F.col("l.__local"), F.lit(0)) + F.coalesce(F.col("o.__off"), F.lit(0))
+    else:
+        total = combine(F.col("l.__local"), F.col("o.__off"))
+    return joined.select(*[F.col(f"l.{c}") for c in df.columns], total.alias(name))

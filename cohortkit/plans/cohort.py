@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.config import CohortConfig, check_mappings_against, load_config
@@ -319,16 +319,15 @@ def procedures_without_patient(spark: SparkSession, folder: str) -> DataFrame:
     return jn.join_unmatched(run.latest, run.patients, "patient_id").select(*PROCEDURE_COLUMNS)
 
 
-def override_bmi_where(spark: SparkSession, folder: str) -> DataFrame:
-    """Plant the sentinel BMI on procedures whose id ends in '05' and report
-    the resulting split and how many quarantined BMIs imputation would fill."""
-    run = _run(spark, folder)
-    hit = F.col("procedure_id").endswith("05")
-    planted = st.override_where(run.features, "bmi", hit, im.SENTINEL)
-    v = ct.verdict(run.cfg.contract)
-    fillable = F.col("bmi").isNull() | (F.col("bmi") == F.lit(im.SENTINEL))
-    return planted.agg(
-        F.count_if(F.coalesce(hit, F.lit(False))).alias("n_overridden"),
+def split_report(df: DataFrame, contract, planted: Column, column: str = "bmi",
+                 sentinel: float = im.SENTINEL) -> DataFrame:
+    """One row describing how a table splits under the contract: rows where
+    ``planted`` holds, valid and invalid rows, and invalid rows whose
+    ``column`` imputation would fill (NULL or the sentinel)."""
+    v = ct.verdict(contract)
+    fillable = F.col(column).isNull() | (F.col(column) == F.lit(sentinel))
+    return df.agg(
+        F.count_if(F.coalesce(planted, F.lit(False))).alias("n_overridden"),
         F.count_if(v).alias("n_valid"),
         F.count_if(~v).alias("n_invalid"),
         F.count_if(~v & fillable).alias("n_imputed"))
