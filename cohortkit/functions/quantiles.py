@@ -56,24 +56,29 @@ def _targets(n: Column, probs: Sequence[float], method: str) -> list[tuple[str,
     return out
 
 
-def exact_quantiles(df: DataFrame, value, probs: Sequence[float], by: Sequence[str] = (),
+def exact_quantiles(df: DataFrame, value, probs: Sequence[float] = (), by: Sequence[str] = (),
                     method: str = "nearest", names: Sequence[str] | None = None,
                     count_name: str = "n_values", accuracy: int = DEFAULT_ACCURACY,
-                    skip_values: Sequence[float] = ()) -> DataFrame:
+                    skip_values: Sequence[float] = (),
+                    specs: Sequence[tuple[str, float, str]] | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per group of ``by`` (or over the table).
 
-    NULL and NaN values are skipped, as are values in ``skip_values`` (e.g. a
-    sentinel).  Returns one row per group present in ``df`` with the group
-    columns, ``count_name`` (the number of values used) and one double column
-    per probability, NULL for a group without values.
+    Either ``probs`` with one ``method`` (columns named by ``names``), or
+    ``specs``: ``(name, prob, method)`` triples mixing conventions, all
+    computed in the same two passes.  NULL and NaN values are skipped, as
+    are values in ``skip_values`` (e.g. a sentinel).  Returns one row per
+    group present in ``df`` with the group columns, ``count_name`` (the
+    number of values used) and one double column per quantile, NULL for a
+    group without values.
     """
-    if method not in ("nearest", "linear", "median"):
-        raise ValueError(f"unknown quantile method {method!r}")
-    is_median = method == "median"
-    if is_median:
-        method, probs = "linear", [0.5]
-    probs = [float(p) for p in probs]
-    names = list(names) if names is not None else [f"q{str(p).replace('.', '_')}" for p in probs]
+    if specs is None:
+        probs = [float(p) for p in probs]
+        names = list(names) if names is not None else [f"q{str(p).replace('.', '_')}" for p in probs]
+        specs = [(n, p, method) for n, p in zip(names, probs)]
+    specs = [(n, 0.5 if m == "median" else float(p), m) for n, p, m in specs]
+    for _, _, m in specs:
+        if m not in ("nearest", "linear", "median"):
+            raise ValueError(f"unknown quantile method {m!r}")
     by = list(by)
 
     x = finite(as_col(value) if not isinstance(value, str) else F.col(value))
@@ -82,7 +87,7 @@ def exact_quantiles(df: DataFrame, value, probs: Sequence[float], by: Sequence[s
     vals = df.select(*[F.col(c) for c in by], x.alias("_x"))
 
     eps = _MARGIN / accuracy
-    bracket_probs = sorted({min(max(p + d, 0.0), 1.0) for p in probs for d in (-eps, eps)})
+    bracket_probs = sorted({min(max(p + d, 0.0), 1.0) for _, p, _ in specs for d in (-eps, eps)})
     stats = vals.groupBy(*by).agg(
         F.count("_x").alias("_n"),
         F.percentile_approx("_x", F.array(*[F.lit(b) for b in bracket_probs]), accuracy).alias("_approx"),
@@ -95,10 +100,11 @@ def exact_quantiles(df: DataFrame, value, probs: Sequence[float], by: Sequence[s
         exact_mode = F.col("_n") <= F.lit(accuracy)
         return F.when(~exact_mode, F.col("_approx")[bracket_probs.index(b)])
 
-    target_structs = []
-    for i, p in enumerate(probs):
-        for tname, rank in _targets(F.col("_n"), [p], method):
+    target_structs, tids = [], []
+    for i, (_, p, m) in enumerate(specs):
+        for tname, rank in _targets(F.col("_n"), [p], "nearest" if m == "nearest" else "linear"):
             tid = tname.replace("t0_", f"t{i}_")
+            tids.append(tid)
             target_structs.append(F.struct(
                 F.lit(tid).alias("tid"), rank.cast("long").alias("k"),
                 bracket(p, -eps).alias("lo"), bracket(p, eps).alias("hi")))
@@ -125,14 +131,13 @@ def exact_quantiles(df: DataFrame, value, probs: Sequence[float], by: Sequence[s
                       & (F.col("_cum") - F.col("_c") <= F.col("k"))
                       & (F.col("k") < F.col("_cum")))
                .select(*by, "tid", "_v"))
-    tids = [f"t{i}_{j}" for i in range(len(probs)) for j in ((0,) if method == "nearest" else (0, 1))]
     picked = located.groupBy(*by).pivot("tid", tids).agg(F.first("_v"))
 
     out_cols = [F.col(c) for c in by] + [F.col("_n").alias(count_name)]
-    for i, p in enumerate(probs):
-        if method == "nearest":
+    for i, (name, p, m) in enumerate(specs):
+        if m == "nearest":
             v = F.col(f"t{i}_0")
-        elif is_median:
+        elif m == "median":
             # The middle value, or the mean of the two middle values.
             v = (F.col(f"t{i}_0") + F.col(f"t{i}_1")) / F.lit(2.0)
         else:
@@ -142,7 +147,7 @@ def exact_quantiles(df: DataFrame, value, probs: Sequence[float], by: Sequence[s
             # Interpolate from the nearer neighbour, which keeps the result
             # exact at both ends of the interval.
             v = F.when(t >= F.lit(0.5), b - (b - a) * (F.lit(1.0) - t)).otherwise(a + (b - a) * t)
-        out_cols.append(F.when(F.col("_n") > 0, v).cast("double").alias(names[i]))
+        out_cols.append(F.when(F.col("_n") > 0, v).cast("double").alias(name))
     if by:
         result = join_null_safe(stats, picked, by, "left")
     else:

@@ -38,12 +38,11 @@ def stratum_summary(clean: DataFrame, stratum: str = "joint_type", age: str = "a
         F.sum(outcome).cast("long").alias("readmit_count"),
         (F.avg(F.col(outcome).cast("double")) * F.lit(100.0)).alias("readmit_pct"),
     )
-    med = exact_quantiles(clean, bmi, [0.5], by=[stratum], method="median", names=["bmi_median"])
-    parts = join_null_safe(base, med.drop("n_values"), [stratum], "left")
+    specs = [("bmi_median", 0.5, "median")]
     if with_quartiles:
-        qs = exact_quantiles(clean, bmi, [0.25, 0.75], by=[stratum], method="nearest",
-                             names=["bmi_q25", "bmi_q75"])
-        parts = join_null_safe(parts, qs.drop("n_values"), [stratum], "left")
+        specs += [("bmi_q25", 0.25, "nearest"), ("bmi_q75", 0.75, "nearest")]
+    qs = exact_quantiles(clean, bmi, by=[stratum], specs=specs)
+    parts = join_null_safe(base, qs.drop("n_values"), [stratum], "left")
     cols = [c for c in SUMMARY_COLUMNS if with_quartiles or c not in ("bmi_q25", "bmi_q75")]
     out = parts.select(
         stratum,
