@@ -36,9 +36,15 @@ class NamedCheck:
         return f"{self.column_name}:{self.check}"
 
 
-def check_range(c: Column, lo: float, hi: float) -> Column:
+def check_range(c: Column, lo: float | None, hi: float | None) -> Column:
+    """Inclusive bounds; a missing bound leaves that side open; NaN fails."""
     x = c.cast("double")
-    return c.isNull() | ((~F.isnan(x)) & (x >= F.lit(lo)) & (x <= F.lit(hi)))
+    ok = ~F.isnan(x)
+    if lo is not None:
+        ok = ok & (x >= F.lit(float(lo)))
+    if hi is not None:
+        ok = ok & (x <= F.lit(float(hi)))
+    return c.isNull() | ok
 
 
 def check_isin(c: Column, allowed) -> Column:
