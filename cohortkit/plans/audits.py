@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.config import load_config
-from cohortkit.functions.columns import finite, strict_date
+from cohortkit.functions.columns import strict_date
 from cohortkit.functions.quantiles import exact_quantiles
 from cohortkit.operators import measures as ms
 from cohortkit.operators import standardize as st
@@ -219,8 +219,8 @@ def patient_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
                  _distinct_with_null("dob").cast("long").alias("n_dob"),
                  _distinct_with_null("ht_in").cast("long").alias("n_height"),
                  _distinct_with_null("wt_lbs").cast("long").alias("n_weight"),
-                 F.min(finite("wt_lbs")).alias("min_wt_lbs"),
-                 F.max(finite("wt_lbs")).alias("max_wt_lbs"))
+                 F.min("wt_lbs").alias("min_wt_lbs"),
+                 F.max("wt_lbs").alias("max_wt_lbs"))
             .where(F.col("n_versions") >= 2)
             .withColumnRenamed("pt_ref_id", "patient_id"))
 

@@ -29,7 +29,7 @@ from cohortkit.operators import joins as jn
 from cohortkit.operators import measures as ms
 from cohortkit.operators import standardize as st
 from cohortkit.operators import summaries as sm
-from cohortkit.session import work_root
+from cohortkit.session import materialize
 from cohortkit.sources import feeds
 
 PROCEDURE_COLUMNS = ["procedure_id", "patient_id", "hospital_id", "procedure_date", "joint_type",
@@ -137,10 +137,13 @@ class CohortRun:
     @cached_property
     def features(self) -> DataFrame:
         joined = ms.clinical_metrics(self._joined[0])
+        if self.materialize:
+            # The fences read the joined table several times; read it from
+            # one written copy instead of repeating the dedup and the joins.
+            joined = materialize(joined, "joined")
         features = ms.iqr_flag(joined, DURATION).select(*FEATURE_COLUMNS)
         if self.materialize:
-            work_root(features.sparkSession)
-            features = features.checkpoint(eager=True)
+            features = materialize(features, "features")
         return features
 
     # -- validate -----------------------------------------------------------

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import finite
 from cohortkit.functions.quantiles import exact_quantiles
 from cohortkit.plans.cohort import DURATION, STRATUM, CohortRun
-from cohortkit.session import work_root
+from cohortkit.session import materialize
 
 
 def least_squares_by_group(df: DataFrame, y: str, x: str, by: list[str]) -> DataFrame:
@@ -59,9 +59,8 @@ def iterated_iqr_trimming(spark: SparkSession, folder: str, k: float = 1.5,
     quantile job and returns a single row to the driver, which decides
     whether another round is needed.
     """
-    work_root(spark)
     procs = CohortRun.from_folder(spark, folder).procedures
-    values = procs.select(finite(DURATION).alias("v")).where(F.col("v").isNotNull()).checkpoint(eager=True)
+    values = materialize(procs.select(finite(DURATION).alias("v")).where(F.col("v").isNotNull()), "durations")
     rounds = []
     keep = F.lit(True)
     for rnd in range(1, max_rounds + 1):
