@@ -78,33 +78,38 @@ SELECT CAST(count(*) FILTER (WHERE {_VALID_SQL}) AS BIGINT) AS n_valid,
 FROM ({COHORT_FEATURES_SQL}) f
 """
 
-STRATUM_SUMMARY_SQL = f"""
+def summary_sql(group: str) -> str:
+    """The ten clean-cohort statistics grouped by ``group``."""
+    return f"""
 WITH c AS ({COHORT_CLEAN_SQL}),
-b AS (SELECT joint_type, bmi,
-             row_number() OVER (PARTITION BY joint_type ORDER BY bmi) - 1 AS i,
-             count(*) OVER (PARTITION BY joint_type) AS n
+b AS (SELECT {group} AS g, bmi,
+             row_number() OVER (PARTITION BY {group} ORDER BY bmi) - 1 AS i,
+             count(*) OVER (PARTITION BY {group}) AS n
       FROM c WHERE bmi IS NOT NULL AND NOT isnan(bmi)),
-q AS (SELECT joint_type,
+q AS (SELECT g,
              max(CASE WHEN i = floor((n - 1) * 0.25 + 0.5) THEN bmi END) AS q25,
              max(CASE WHEN i = floor((n - 1) * 0.75 + 0.5) THEN bmi END) AS q75,
              quantile_cont(bmi, 0.5) AS med
-      FROM b GROUP BY joint_type),
-s AS (SELECT joint_type, count(*) AS n_count,
+      FROM b GROUP BY g),
+s AS (SELECT {group} AS g, count(*) AS n_count,
              avg(age_at_procedure) AS age_mean, stddev_samp(age_at_procedure) AS age_std,
              avg(surgical_duration_min) FILTER (WHERE NOT isnan(surgical_duration_min)) AS surg_mean,
              stddev_samp(surgical_duration_min) FILTER (WHERE NOT isnan(surgical_duration_min)) AS surg_std,
              sum(readmit_90day) AS readmit_count, avg(readmit_90day) * 100 AS readmit_pct
-      FROM c GROUP BY joint_type)
-SELECT s.joint_type, CAST(n_count AS BIGINT) AS n_count,
+      FROM c GROUP BY {group})
+SELECT s.g AS {group}, CAST(n_count AS BIGINT) AS n_count,
        round_even(age_mean * 10, 0) / 10 AS age_mean, round_even(age_std * 10, 0) / 10 AS age_std,
        round_even(med * 10, 0) / 10 AS bmi_median,
        round_even(q25 * 10, 0) / 10 AS bmi_q25, round_even(q75 * 10, 0) / 10 AS bmi_q75,
        round_even(surg_mean * 10, 0) / 10 AS surg_mean, round_even(surg_std * 10, 0) / 10 AS surg_std,
        CAST(readmit_count AS BIGINT) AS readmit_count,
        round_even(readmit_pct * 10, 0) / 10 AS readmit_pct
-FROM s LEFT JOIN q ON s.joint_type IS NOT DISTINCT FROM q.joint_type
+FROM s LEFT JOIN q ON s.g IS NOT DISTINCT FROM q.g
 """
 
+
+STRATUM_SUMMARY_SQL = summary_sql("joint_type")
+
 FLAGSHIP_SUMMARY_SQL = f"""
 SELECT joint_type, n_count, age_mean, age_std, bmi_median, surg_mean, surg_std,
        readmit_count, readmit_pct
@@ -121,7 +126,7 @@ SELECT CAST(1 AS INTEGER) AS step, 'proc_JOIN_pat' AS step_name, 'left' AS join_
                                                     WHERE pt_ref_id IS NOT NULL)) AS matched_both,
        (SELECT count(*) FROM l WHERE patient_id IS NULL OR patient_id NOT IN
             (SELECT pt_ref_id FROM src_patients WHERE pt_ref_id IS NOT NULL)) AS left_only,
-       NULL AS unmatched_pct
+       0.0 AS unmatched_pct
 UNION ALL
 SELECT 2, 'procpat_JOIN_readmission', 'left',
        (SELECT count(*) FROM s1), (SELECT count(*) FROM src_readmissions),
@@ -130,7 +135,15 @@ SELECT 2, 'procpat_JOIN_readmission', 'left',
                                                        WHERE case_ref_id IS NOT NULL)),
        (SELECT count(*) FROM s1 WHERE procedure_id IS NULL OR procedure_id NOT IN
             (SELECT case_ref_id FROM src_readmissions WHERE case_ref_id IS NOT NULL)),
-       NULL
+       0.0
+"""
+
+COHORT_LEDGER_WITH_PCT_SQL = f"""
+SELECT step, step_name, join_type, CAST(left_rows AS BIGINT) AS left_rows,
+       CAST(right_rows AS BIGINT) AS right_rows, CAST(output_rows AS BIGINT) AS output_rows,
+       CAST(matched_both AS BIGINT) AS matched_both, CAST(left_only AS BIGINT) AS left_only,
+       CASE WHEN left_rows = 0 THEN 0.0 ELSE left_only / left_rows * 100 END AS unmatched_pct
+FROM ({COHORT_LEDGER_SQL}) t
 """
 
 UNPARSEABLE_DATES_SQL = r"""
@@ -151,8 +164,208 @@ SELECT 'src_patients', 'dob', count(*), count(*) FILTER (WHERE dob IS NULL),
 FROM src_patients
 """
 
+
+STANDARDIZED_READMISSIONS_SQL = """
+SELECT case_ref_id AS procedure_id, re_dt AS readmission_date, diag_cd AS readmit_icd10, loaded_at
+FROM src_readmissions
+"""
+
+STANDARDIZED_PATIENTS_SQL = """
+SELECT pt_ref_id AS patient_id, dob AS birth_date, ht_in AS height_inches, wt_lbs AS weight_lbs,
+       loaded_at
+FROM src_patients
+"""
+
+COHORT_QUARANTINE_SQL = f"SELECT * FROM ({COHORT_FEATURES_SQL}) f WHERE NOT ({_VALID_SQL})"
+
+_CLEAN_BMI_SQL = f"""
+SELECT joint_type, bmi FROM ({COHORT_CLEAN_SQL}) c
+WHERE bmi IS NOT NULL AND NOT isnan(bmi) AND bmi <> 999.0
+"""
+
+STRATUM_MEDIANS_SQL = f"""
+SELECT c.joint_type, count(b.bmi) AS n_values, quantile_cont(b.bmi, 0.5) AS bmi_ref_median
+FROM (SELECT DISTINCT joint_type FROM ({COHORT_CLEAN_SQL}) x) c
+LEFT JOIN ({_CLEAN_BMI_SQL}) b ON c.joint_type IS NOT DISTINCT FROM b.joint_type
+GROUP BY c.joint_type
+"""
+
+GLOBAL_MEDIAN_SQL = f"""
+SELECT count(bmi) AS n_values, quantile_cont(bmi, 0.5) AS bmi_global_median FROM ({_CLEAN_BMI_SQL}) b
+"""
+
+COHORT_IMPUTED_SQL = f"""
+WITH q AS ({COHORT_QUARANTINE_SQL}),
+m AS (SELECT joint_type, quantile_cont(bmi, 0.5) AS sm FROM ({_CLEAN_BMI_SQL}) b GROUP BY joint_type),
+g AS (SELECT quantile_cont(bmi, 0.5) AS gm FROM ({_CLEAN_BMI_SQL}) b)
+SELECT q.procedure_id, q.patient_id, q.hospital_id, q.procedure_date, q.surgical_duration_min,
+       q.joint_type, q.birth_date, q.height_inches, q.weight_lbs, q.readmission_date,
+       q.readmit_icd10, q.age_at_procedure,
+       CASE WHEN q.bmi IS NULL OR q.bmi = 999.0 THEN coalesce(m.sm, g.gm) ELSE q.bmi END AS bmi,
+       q.readmit_90day, q.surgical_duration_min_outlier_iqr
+FROM q LEFT JOIN m ON q.joint_type = m.joint_type CROSS JOIN g
+"""
+
+DEDUP_AUDIT_SQL = f"""
+SELECT count(*) AS rows_before, count(DISTINCT coalesce(raw_pt_id, chr(0) || 'null')) AS rows_after,
+       count(*) - count(DISTINCT coalesce(raw_pt_id, chr(0) || 'null')) AS rows_removed
+FROM src_procedures
+"""
+
+PREVIEW_LATEST_SQL = f"""
+SELECT * FROM ({LATEST_PROCEDURE_PER_PATIENT_SQL}) l ORDER BY patient_id NULLS LAST LIMIT 5
+"""
+
+COHORT_SHARE_SQL = f"""
+SELECT joint_type, count(*) AS n_count, sum(count(*)) OVER () AS total_count,
+       count(*) / sum(count(*)) OVER () * 100 AS pct_of_total
+FROM ({COHORT_CLEAN_SQL}) c GROUP BY joint_type
+"""
+
+# Each shipped check as (column, check, SQL predicate that passes).
+_CHECKS = [
+    ("procedure_id", "regex", r"procedure_id IS NULL OR regexp_matches(procedure_id, '^PRC_\d{10}\z')"),
+    ("patient_id", "regex", r"patient_id IS NULL OR regexp_matches(patient_id, '^PAT_\d{9}\z')"),
+    ("joint_type", "isin", "joint_type IS NULL OR joint_type IN ('HIP', 'KNEE')"),
+    ("bmi", "range", "bmi IS NULL OR (NOT isnan(bmi) AND bmi BETWEEN 12.0 AND 80.0)"),
+    ("age_at_procedure", "range",
+     "age_at_procedure IS NULL OR (NOT isnan(age_at_procedure) AND age_at_procedure BETWEEN 18.0 AND 110.0)"),
+    ("readmit_90day", "isin", "readmit_90day IS NULL OR CAST(readmit_90day AS VARCHAR) IN ('0', '1')"),
+] + [(c, "not_null", f"{c} IS NOT NULL") for c in
+     ("procedure_id", "patient_id", "hospital_id", "joint_type", "bmi", "age_at_procedure", "readmit_90day")]
+
+RULE_FAILURES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{k}' AS \"check\", "
+    f"CAST(count(*) FILTER (WHERE NOT ({p})) AS BIGINT) AS n_failed, CAST(count(*) AS BIGINT) AS n_rows "
+    f"FROM ({COHORT_FEATURES_SQL}) f" for c, k, p in _CHECKS)
+
+QUARANTINE_REASONS_SQL = f"""
+SELECT procedure_id, patient_id, joint_type, failed, CAST(len(failed) AS INTEGER) AS n_failed
+FROM (SELECT procedure_id, patient_id, joint_type,
+             list_sort(list_distinct(list_filter([{", ".join(
+                 f"CASE WHEN NOT ({p}) THEN '{c}:{k}' END" for c, k, p in _CHECKS)}],
+                 lambda x: x IS NOT NULL))) AS failed
+      FROM ({COHORT_FEATURES_SQL}) f) t
+WHERE len(failed) > 0
+"""
+
+DURATION_OUTLIERS_SQL = f"""
+SELECT procedure_id, surgical_duration_min, surgical_duration_min_outlier_iqr
+FROM ({COHORT_FEATURES_SQL}) f WHERE surgical_duration_min_outlier_iqr
+"""
+
+DURATION_FENCES_SQL = f"""
+WITH v AS (SELECT surgical_duration_min AS x, row_number() OVER (ORDER BY surgical_duration_min) - 1 AS i,
+                  count(*) OVER () AS n
+           FROM ({STANDARDIZED_PROCEDURES_SQL}) p
+           WHERE surgical_duration_min IS NOT NULL AND NOT isnan(surgical_duration_min)),
+q AS (SELECT (SELECT count(*) FROM v) AS n_values,
+             (SELECT max(x) FILTER (WHERE i = floor((n - 1) * 0.25 + 0.5)) FROM v) AS q1,
+             (SELECT max(x) FILTER (WHERE i = floor((n - 1) * 0.75 + 0.5)) FROM v) AS q3)
+SELECT n_values, q1, q3, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence,
+       (SELECT count(*) FROM v WHERE x < q1 - 1.5 * (q3 - q1)) AS n_below,
+       (SELECT count(*) FROM v WHERE x > q3 + 1.5 * (q3 - q1)) AS n_above
+FROM q
+"""
+
+DURATION_QUARTILES_BY_HOSPITAL_SQL = f"""
+WITH p AS ({STANDARDIZED_PROCEDURES_SQL}),
+v AS (SELECT hospital_id, surgical_duration_min AS x,
+             row_number() OVER (PARTITION BY hospital_id ORDER BY surgical_duration_min) - 1 AS i,
+             count(*) OVER (PARTITION BY hospital_id) AS n
+      FROM p WHERE surgical_duration_min IS NOT NULL AND NOT isnan(surgical_duration_min))
+SELECT h.hospital_id, coalesce(max(v.n), 0) AS n_values,
+       max(x) FILTER (WHERE i = floor((n - 1) * 0.25 + 0.5)) AS q1,
+       max(x) FILTER (WHERE i = floor((n - 1) * 0.5 + 0.5)) AS q2,
+       max(x) FILTER (WHERE i = floor((n - 1) * 0.75 + 0.5)) AS q3
+FROM (SELECT DISTINCT hospital_id FROM p) h
+LEFT JOIN v ON h.hospital_id IS NOT DISTINCT FROM v.hospital_id
+GROUP BY h.hospital_id
+"""
+
+JOIN_TYPE_LEDGER_SQL = f"""
+WITH l AS ({LATEST_PROCEDURE_PER_PATIENT_SQL}), r AS ({STANDARDIZED_PATIENTS_SQL}),
+c AS (SELECT (SELECT count(*) FROM l) AS lr, (SELECT count(*) FROM r) AS rr,
+             (SELECT count(*) FROM l WHERE EXISTS (SELECT 1 FROM r WHERE r.patient_id = l.patient_id)) AS mb,
+             (SELECT count(*) FROM l WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.patient_id = l.patient_id)) AS lo)
+SELECT j.join_type, lr AS left_rows, rr AS right_rows, j.n AS output_rows, mb AS matched_both,
+       lo AS left_only, CASE WHEN lr = 0 THEN 0.0 ELSE lo / lr * 100 END AS unmatched_pct
+FROM c CROSS JOIN (
+  SELECT 'inner' AS join_type, (SELECT count(*) FROM l JOIN r USING (patient_id)) AS n
+  UNION ALL SELECT 'left', (SELECT count(*) FROM l LEFT JOIN r USING (patient_id))
+  UNION ALL SELECT 'right', (SELECT count(*) FROM l RIGHT JOIN r USING (patient_id))
+  UNION ALL SELECT 'full', (SELECT count(*) FROM l FULL JOIN r USING (patient_id))
+  UNION ALL SELECT 'semi', (SELECT count(*) FROM l SEMI JOIN r USING (patient_id))
+  UNION ALL SELECT 'anti', (SELECT count(*) FROM l ANTI JOIN r USING (patient_id))) j
+"""
+
+PROCEDURES_WITHOUT_PATIENT_SQL = f"""
+SELECT * FROM ({LATEST_PROCEDURE_PER_PATIENT_SQL}) l
+WHERE NOT EXISTS (SELECT 1 FROM src_patients p WHERE p.pt_ref_id = l.patient_id)
+"""
+
+_LABELLED_CLEAN_SQL = f"""
+SELECT *, CASE readmit_90day WHEN 0 THEN 'No Readmission' WHEN 1 THEN '90-Day Readmit' END AS readmit_label
+FROM ({COHORT_CLEAN_SQL}) c
+"""
+
+READMIT_LABEL_COUNTS_SQL = f"""
+SELECT joint_type, readmit_label, count(*) AS n_rows FROM ({_LABELLED_CLEAN_SQL}) c
+GROUP BY joint_type, readmit_label
+"""
+
+BMI_BOX_STATS_SQL = f"""
+WITH c AS ({_LABELLED_CLEAN_SQL}),
+q AS (SELECT joint_type, readmit_label, count(bmi) FILTER (WHERE NOT isnan(bmi)) AS n_values,
+             quantile_cont(bmi, 0.25) FILTER (WHERE NOT isnan(bmi)) AS q1,
+             quantile_cont(bmi, 0.5) FILTER (WHERE NOT isnan(bmi)) AS median,
+             quantile_cont(bmi, 0.75) FILTER (WHERE NOT isnan(bmi)) AS q3
+      FROM c GROUP BY joint_type, readmit_label)
+SELECT q.joint_type, q.readmit_label, n_values, q1, median, q3,
+       min(c.bmi) FILTER (WHERE c.bmi >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+       max(c.bmi) FILTER (WHERE c.bmi <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+       count(c.bmi) FILTER (WHERE c.bmi < q1 - 1.5 * (q3 - q1) OR c.bmi > q3 + 1.5 * (q3 - q1)) AS n_fliers
+FROM q LEFT JOIN c ON q.joint_type IS NOT DISTINCT FROM c.joint_type
+                  AND q.readmit_label IS NOT DISTINCT FROM c.readmit_label
+GROUP BY q.joint_type, q.readmit_label, n_values, q1, median, q3
+"""
+
+AGE_DURATION_DENSITY_SQL = f"""
+SELECT joint_type, 5 * floor(age_at_procedure / 5) AS age_bin,
+       10 * floor(surgical_duration_min / 10) AS duration_bin, count(*) AS n_points
+FROM ({COHORT_CLEAN_SQL}) c
+WHERE age_at_procedure IS NOT NULL AND NOT isnan(age_at_procedure)
+  AND surgical_duration_min IS NOT NULL AND NOT isnan(surgical_duration_min)
+GROUP BY ALL
+"""
+
+HOSPITAL_COHORT_SUMMARY_SQL = summary_sql("hospital_id")
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
+    "standardize_procedures": STANDARDIZED_PROCEDURES_SQL,
+    "standardize_readmissions": STANDARDIZED_READMISSIONS_SQL,
+    "standardize_patients": STANDARDIZED_PATIENTS_SQL,
+    "cohort_quarantine": COHORT_QUARANTINE_SQL,
+    "cohort_imputed": COHORT_IMPUTED_SQL,
+    "cohort_ledger": COHORT_LEDGER_WITH_PCT_SQL,
+    "stratum_medians": STRATUM_MEDIANS_SQL,
+    "global_median": GLOBAL_MEDIAN_SQL,
+    "dedup_audit": DEDUP_AUDIT_SQL,
+    "preview_latest": PREVIEW_LATEST_SQL,
+    "cohort_share": COHORT_SHARE_SQL,
+    "rule_failures": RULE_FAILURES_SQL,
+    "quarantine_reasons": QUARANTINE_REASONS_SQL,
+    "duration_outliers": DURATION_OUTLIERS_SQL,
+    "duration_fences": DURATION_FENCES_SQL,
+    "duration_quartiles_by_hospital": DURATION_QUARTILES_BY_HOSPITAL_SQL,
+    "join_type_ledger": JOIN_TYPE_LEDGER_SQL,
+    "procedures_without_patient": PROCEDURES_WITHOUT_PATIENT_SQL,
+    "readmit_label_counts": READMIT_LABEL_COUNTS_SQL,
+    "bmi_box_stats": BMI_BOX_STATS_SQL,
+    "age_duration_density": AGE_DURATION_DENSITY_SQL,
+    "hospital_cohort_summary": HOSPITAL_COHORT_SUMMARY_SQL,
+    "conform_features": COHORT_FEATURES_SQL,
     "latest_procedure_per_patient": LATEST_PROCEDURE_PER_PATIENT_SQL,
     "cohort_features": COHORT_FEATURES_SQL,
     "cohort_clean": COHORT_CLEAN_SQL,

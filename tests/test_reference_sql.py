@@ -8,17 +8,40 @@ import datetime as dt
 import duckdb
 import pytest
 
-from cohortkit.plans import cohort
+from cohortkit.plans import audits, cohort
 from cohortkit.plans.cohort_sql import REFERENCE_SQL
 from tests.conftest import rows_equal
 
 TABLES = ["src_procedures", "src_readmissions", "src_patients", "column_mappings",
           "value_mappings", "contract_rules"]
 JOBS = {
+    "standardize_procedures": cohort.standardize_procedures_job,
+    "standardize_readmissions": cohort.standardize_readmissions_job,
+    "standardize_patients": cohort.standardize_patients_job,
     "latest_procedure_per_patient": cohort.latest_procedure_per_patient,
+    "dedup_audit": cohort.dedup_audit,
+    "preview_latest": cohort.preview_latest,
     "cohort_features": cohort.cohort_features,
+    "conform_features": cohort.conform_features,
     "cohort_clean": cohort.cohort_clean,
+    "cohort_quarantine": cohort.cohort_quarantine,
+    "cohort_imputed": cohort.cohort_imputed,
+    "cohort_ledger": cohort.cohort_ledger,
     "validation_counts": cohort.validation_counts,
+    "rule_failures": cohort.rule_failures,
+    "quarantine_reasons": cohort.quarantine_reasons,
+    "stratum_medians": cohort.stratum_medians,
+    "global_median": cohort.global_median,
+    "duration_outliers": cohort.duration_outliers,
+    "duration_fences": cohort.duration_fences,
+    "duration_quartiles_by_hospital": audits.duration_quartiles_by_hospital,
+    "join_type_ledger": cohort.join_type_ledger,
+    "procedures_without_patient": cohort.procedures_without_patient,
+    "readmit_label_counts": cohort.readmit_label_counts,
+    "bmi_box_stats": cohort.bmi_box_stats,
+    "age_duration_density": cohort.age_duration_density,
+    "hospital_cohort_summary": cohort.hospital_cohort_summary,
+    "cohort_share": cohort.cohort_share,
     "stratum_summary": cohort.stratum_summary,
     "flagship_summary": cohort.flagship_summary,
 }
@@ -41,6 +64,10 @@ def con(folder):
 def _plain(v):
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, list):
+        return tuple(v)
+    if isinstance(v, int) and not isinstance(v, bool):
+        return int(v)
     return v
 
 
