@@ -341,8 +341,48 @@ GROUP BY ALL
 
 HOSPITAL_COHORT_SUMMARY_SQL = summary_sql("hospital_id")
 
+COHORT_REPORT_SQL = f"""
+WITH s AS ({STRATUM_SUMMARY_SQL}),
+n AS (SELECT count(*) AS big_n FROM ({COHORT_CLEAN_SQL}) c),
+cells AS (
+  SELECT joint_type, 0 AS i,
+         printf('%d (%.1f%%)', n_count, round_even(n_count / big_n * 100 * 10, 0) / 10) AS cell
+  FROM s CROSS JOIN n
+  UNION ALL SELECT joint_type, 1, CASE WHEN age_mean IS NOT NULL AND age_std IS NOT NULL
+                                       THEN printf('%.1f (±%.1f)', age_mean, age_std) END FROM s
+  UNION ALL SELECT joint_type, 2, CASE WHEN bmi_median IS NOT NULL AND bmi_q25 IS NOT NULL AND bmi_q75 IS NOT NULL
+                                       THEN printf('%.1f [%.1f–%.1f]', bmi_median, bmi_q25, bmi_q75) END FROM s
+  UNION ALL SELECT joint_type, 3, CASE WHEN surg_mean IS NOT NULL AND surg_std IS NOT NULL
+                                       THEN printf('%.1f (±%.1f)', surg_mean, surg_std) END FROM s
+  UNION ALL SELECT joint_type, 4, CASE WHEN readmit_count IS NOT NULL AND readmit_pct IS NOT NULL
+                                       THEN printf('%d (%.1f%%)', readmit_count, readmit_pct) END FROM s),
+v AS (SELECT * FROM (VALUES
+        (0, 'Cohort Distribution, N (%)'),
+        (1, 'Age at Procedure (Years), Mean ± SD'),
+        (2, 'Body Mass Index (BMI), Median [IQR]'),
+        (3, 'Surgical Duration (Minutes), Mean ± SD'),
+        (4, '90-Day Readmission Rate, N (%)')) t(i, variable))
+SELECT v.variable,
+       coalesce((SELECT cell FROM cells WHERE cells.i = v.i AND joint_type = 'HIP'), '--') AS hip,
+       coalesce((SELECT cell FROM cells WHERE cells.i = v.i AND joint_type = 'KNEE'), '--') AS knee,
+       CASE WHEN v.i = 0 THEN printf('%d (100.0%%)', (SELECT big_n FROM n)) ELSE '--' END AS total
+FROM v
+"""
+
+BMI_AGE_REGRESSION_SQL = f"""
+SELECT joint_type, count(*) AS n_rows, regr_slope(bmi, age_at_procedure) AS slope,
+       coalesce(regr_intercept(bmi, age_at_procedure), avg(bmi)) AS intercept,
+       CASE WHEN var_pop(bmi) > 0 THEN regr_r2(bmi, age_at_procedure) END AS r_squared
+FROM ({COHORT_CLEAN_SQL}) c GROUP BY joint_type
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
+    "cohort_build": STRATUM_SUMMARY_SQL,
+    "cohort_incremental_refresh": STRATUM_SUMMARY_SQL,
+    "cohort_export": COHORT_CLEAN_SQL,
+    "cohort_report": COHORT_REPORT_SQL,
+    "bmi_age_regression": BMI_AGE_REGRESSION_SQL,
     "standardize_procedures": STANDARDIZED_PROCEDURES_SQL,
     "standardize_readmissions": STANDARDIZED_READMISSIONS_SQL,
     "standardize_patients": STANDARDIZED_PATIENTS_SQL,

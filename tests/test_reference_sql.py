@@ -8,13 +8,18 @@ import datetime as dt
 import duckdb
 import pytest
 
-from cohortkit.plans import audits, cohort
+from cohortkit.plans import audits, build, cohort, models
 from cohortkit.plans.cohort_sql import REFERENCE_SQL
 from tests.conftest import rows_equal
 
 TABLES = ["src_procedures", "src_readmissions", "src_patients", "column_mappings",
           "value_mappings", "contract_rules"]
 JOBS = {
+    "cohort_build": build.cohort_build,
+    "cohort_incremental_refresh": build.cohort_incremental_refresh,
+    "cohort_export": build.cohort_export,
+    "cohort_report": cohort.cohort_report,
+    "bmi_age_regression": models.bmi_age_regression,
     "standardize_procedures": cohort.standardize_procedures_job,
     "standardize_readmissions": cohort.standardize_readmissions_job,
     "standardize_patients": cohort.standardize_patients_job,
