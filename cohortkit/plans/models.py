@@ -150,7 +150,6 @@ def chained_imputation(spark: SparkSession, folder: str, rounds: int = IMPUTE_RO
     other two, fitted on all rows where the variable is observed (clean rows
     and the observed values of quarantined rows).  Starts from clean-cohort
     medians.  Returns the quarantined rows with ``*_imputed`` flags."""
-    work_root(spark)
     run = CohortRun.from_folder(spark, folder, materialize=True)
     cols = NUMERIC_FEATURES
 
@@ -161,9 +160,9 @@ def chained_imputation(spark: SparkSession, folder: str, rounds: int = IMPUTE_RO
     both = (run.clean.select("procedure_id", *cols).withColumn("_q", F.lit(False))
             .unionByName(run.quarantine.select("procedure_id", *cols).withColumn("_q", F.lit(True)))
             .withColumn("_rid", F.monotonically_increasing_id()))
-    both = both.select("_rid", "procedure_id", "_q",
-                       *[observed(c).alias(c) for c in cols],
-                       *[observed(c).isNull().alias(f"{c}_imputed") for c in cols]).checkpoint(eager=True)
+    both = materialize(both.select("_rid", "procedure_id", "_q",
+                                   *[observed(c).alias(c) for c in cols],
+                                   *[observed(c).isNull().alias(f"{c}_imputed") for c in cols]), "impute_input")
     med = exact_quantiles(both.where(~F.col("_q")), cols[0], [0.5], method="median", names=["m0"])
     meds = med.crossJoin(exact_quantiles(both.where(~F.col("_q")), cols[1], [0.5], method="median", names=["m1"])) \
         .crossJoin(exact_quantiles(both.where(~F.col("_q")), cols[2], [0.5], method="median", names=["m2"]))
@@ -180,5 +179,5 @@ def chained_imputation(spark: SparkSession, folder: str, rounds: int = IMPUTE_RO
             model = lr.fit(train)
             pred = model.transform(assembler.transform(cur)).withColumn(
                 target, F.when(F.col(f"{target}_imputed"), F.col("prediction")).otherwise(F.col(target)))
-            cur = pred.drop("_f", "prediction").checkpoint(eager=True)
+            cur = materialize(pred.drop("_f", "prediction"), "impute_round")
     return cur.where(F.col("_q")).select("procedure_id", *cols, *[f"{c}_imputed" for c in cols])

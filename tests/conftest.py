@@ -6,12 +6,17 @@ extracts; tests that need an extract are skipped when it is unset.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+TABLES = ["src_procedures", "src_readmissions", "src_patients", "column_mappings",
+          "value_mappings", "contract_rules"]
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -37,6 +42,31 @@ def data_dir():
     return root
 
 
+@pytest.fixture(scope="session")
+def folder(data_dir):
+    """The sf0.01 extract."""
+    return f"{data_dir}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def con(folder):
+    """DuckDB with one view per registry table of the sf0.01 extract."""
+    c = duckdb.connect()
+    c.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        c.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return c
+
+
+def plain(v):
+    """Python value of a DuckDB or Spark cell in a comparable form."""
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, list):
+        return tuple(v)
+    return v
+
+
 def rows_equal(actual, expected, tol=1e-9):
     """Compare two lists of tuples as multisets, floats within ``tol``."""
     def norm(v):

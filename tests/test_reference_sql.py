@@ -3,17 +3,12 @@ extract (sf0.01)."""
 
 from __future__ import annotations
 
-import datetime as dt
-
-import duckdb
 import pytest
 
 from cohortkit.plans import audits, build, cohort, models
 from cohortkit.plans.cohort_sql import REFERENCE_SQL
-from tests.conftest import rows_equal
+from tests.conftest import plain, rows_equal
 
-TABLES = ["src_procedures", "src_readmissions", "src_patients", "column_mappings",
-          "value_mappings", "contract_rules"]
 JOBS = {
     "cohort_build": build.cohort_build,
     "cohort_incremental_refresh": build.cohort_incremental_refresh,
@@ -52,33 +47,9 @@ JOBS = {
 }
 
 
-@pytest.fixture(scope="module")
-def folder(data_dir):
-    return f"{data_dir}/sf0.01"
-
-
-@pytest.fixture(scope="module")
-def con(folder):
-    c = duckdb.connect()
-    c.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        c.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return c
-
-
-def _plain(v):
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, list):
-        return tuple(v)
-    if isinstance(v, int) and not isinstance(v, bool):
-        return int(v)
-    return v
-
-
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql(spark, con, folder, name):
-    expected = [tuple(_plain(v) for v in r) for r in con.execute(REFERENCE_SQL[name]).fetchall()]
+    expected = [tuple(plain(v) for v in r) for r in con.execute(REFERENCE_SQL[name]).fetchall()]
     df = JOBS[name](spark, folder)
-    actual = [tuple(_plain(v) for v in r) for r in df.collect()]
+    actual = [tuple(plain(v) for v in r) for r in df.collect()]
     rows_equal(actual, expected, tol=1e-9)

@@ -8,8 +8,7 @@ import pytest
 from cohortkit.plans import analytics, audits, build
 from cohortkit.plans.analytics_sql import REFERENCE_SQL as ANALYTICS_SQL
 from cohortkit.plans.audits_sql import REFERENCE_SQL as AUDITS_SQL
-from tests.conftest import rows_equal
-from tests.test_reference_sql import _plain, con, folder  # shared fixtures
+from tests.conftest import plain, rows_equal
 
 JOBS = {
     "mapping_audit": audits.mapping_audit,
@@ -51,7 +50,7 @@ def test_every_statement_has_a_job():
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql(spark, con, folder, name):
-    expected = [tuple(_plain(v) for v in r) for r in con.execute(SQL[name]).fetchall()]
+    expected = [tuple(plain(v) for v in r) for r in con.execute(SQL[name]).fetchall()]
     df = JOBS[name](spark, folder)
-    actual = [tuple(_plain(v) for v in r) for r in df.collect()]
+    actual = [tuple(plain(v) for v in r) for r in df.collect()]
     rows_equal(actual, expected, tol=1e-9)
