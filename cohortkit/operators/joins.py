@@ -24,25 +24,46 @@ LEDGER_COLUMNS = ["step", "step_name", "join_type", "left_rows", "right_rows", "
 
 
 def join_keyed(left: DataFrame, right: DataFrame, on: str, how: str = "left",
-               suffix: str = "_right") -> DataFrame:
+               suffix: str = "_right", bypass_null_keys: bool | None = None) -> DataFrame:
     """Join on the shared column ``on``; NULL keys never match.
 
     Right columns whose names clash with left ones get ``suffix``.  A full
     join returns one key column (the left key, else the right one).  Spark
     chooses broadcast-hash or sort-merge from measured sizes.
+
+    Rows with a NULL key cannot match, and a shuffle would send all of them
+    to one task.  Non-preserved sides drop them before the shuffle.  With
+    ``bypass_null_keys`` the preserved sides keep them out of the shuffle
+    too and add them back with NULL partner columns; this is the default for
+    anti joins, where it costs one filter.  For outer joins it reads the
+    preserved input twice, so it is left to the caller; otherwise adaptive
+    execution splits an oversized NULL-key partition like any skewed one.
     """
     if how not in _SPARK_HOW:
         raise ValueError(f"unknown join type {how!r}")
+    if bypass_null_keys is None:
+        bypass_null_keys = how == "anti"
     r = right
     for c in right.columns:
         if c != on and c in left.columns:
             r = r.withColumnRenamed(c, c + suffix)
-    return left.join(r, on=on, how=_SPARK_HOW[how])
+    key = F.col(on)
+    keep_left_nulls = how in ("left", "full", "anti")
+    keep_right_nulls = how in ("right", "full")
+    lhs = left.where(key.isNotNull()) if (bypass_null_keys or not keep_left_nulls) else left
+    rhs = r.where(key.isNotNull()) if (bypass_null_keys or not keep_right_nulls) else r
+    joined = lhs.join(rhs, on=on, how=_SPARK_HOW[how])
+    if bypass_null_keys and keep_left_nulls:
+        joined = joined.unionByName(left.where(key.isNull()), allowMissingColumns=True)
+    if bypass_null_keys and keep_right_nulls:
+        joined = joined.unionByName(r.where(key.isNull()), allowMissingColumns=True)
+    return joined
 
 
 def join_unmatched(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
-    """Left rows whose key equals no right key (NULL keys included)."""
-    return left.join(right.select(on).where(F.col(on).isNotNull()), on=on, how="left_anti")
+    """Left rows whose key equals no right key (NULL keys included, without
+    shuffling them)."""
+    return join_keyed(left, right.select(on), on, "anti")
 
 
 def _key_counts(left: DataFrame, right: DataFrame, on: str) -> DataFrame:

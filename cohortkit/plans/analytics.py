@@ -17,6 +17,7 @@ from cohortkit.functions.columns import finite, pct, strict_date
 from cohortkit.functions.frames import join_null_safe
 from cohortkit.functions.sequences import with_previous, with_running_sum
 from cohortkit.operators import contract as ct
+from cohortkit.operators import joins as jn
 from cohortkit.operators import standardize as st
 from cohortkit.plans.cohort import PROCEDURE_COLUMNS, STRATUM, CohortRun
 
@@ -238,7 +239,7 @@ def flags_for(cur: DataFrame, readmissions: DataFrame) -> DataFrame:
     counted = (readmissions.where(F.col("procedure_id").isNotNull())
                .select("procedure_id", strict_date(F.col("readmission_date")).alias("_rd"),
                        F.lit(1).alias("_one")))
-    j = cur.select("procedure_id", "procedure_date").join(counted, "procedure_id", "left")
+    j = jn.join_keyed(cur.select("procedure_id", "procedure_date"), counted, "procedure_id", "left")
     gap = F.datediff(F.col("_rd"), F.col("procedure_date"))
     return (j.groupBy("procedure_id", "procedure_date")
             .agg(F.max(F.when(gap.between(0, 90), 1).otherwise(0)).cast("int").alias("readmit_90day"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortkit.config import load_config
 from cohortkit.functions.columns import strict_date
 from cohortkit.functions.quantiles import exact_quantiles
+from cohortkit.operators import joins as jn
 from cohortkit.operators import measures as ms
 from cohortkit.operators import standardize as st
 from cohortkit.plans.cohort import (JOINT_SOURCE_COLUMN, PATIENT_COLUMNS, READMISSION_COLUMNS,
@@ -187,7 +188,7 @@ def orphan_readmissions(spark: SparkSession, folder: str) -> DataFrame:
     run = CohortRun.from_folder(spark, folder)
     proc_ids = run.raw.procedures.select(F.col("raw_proc_id").alias("procedure_id")) \
         .where(F.col("procedure_id").isNotNull())
-    return run.readmissions.join(proc_ids, "procedure_id", "left_anti").select(*READMISSION_COLUMNS)
+    return jn.join_unmatched(run.readmissions, proc_ids, "procedure_id").select(*READMISSION_COLUMNS)
 
 
 def readmission_fanout(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,4 +251,4 @@ def patients_without_procedure(spark: SparkSession, folder: str) -> DataFrame:
     run = CohortRun.from_folder(spark, folder)
     ids = run.raw.procedures.select(F.col("raw_pt_id").alias("patient_id")) \
         .where(F.col("patient_id").isNotNull())
-    return current_patients(run).join(ids, "patient_id", "left_anti").select(*PATIENT_COLUMNS)
+    return jn.join_unmatched(current_patients(run), ids, "patient_id").select(*PATIENT_COLUMNS)

@@ -162,7 +162,8 @@ def test_ledger_matches_real_joins_for_every_type(spark):
     right = spark.createDataFrame([(1, "x"), (1, "y"), (None, "z"), (4, "w")], "k int, w string")
     ledger = {r["join_type"]: r for r in jn.join_type_ledger(left, right, "k").collect()}
     for how in jn.JOIN_TYPES:
-        real = jn.join_keyed(left, right, "k", how).count()
+        real = jn.join_keyed(left, right, "k", how, bypass_null_keys=False).count()
+        assert jn.join_keyed(left, right, "k", how, bypass_null_keys=True).count() == real, how
         r = ledger[how]
         assert r["output_rows"] == real, how
         assert (r["left_rows"], r["right_rows"], r["matched_both"], r["left_only"]) == (5, 4, 2, 3)
