@@ -35,3 +35,23 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
     rest_left = [left[c] for c in left.columns if c not in keys]
     rest_right = [r[c] for c in r.columns if c not in renamed.values()]
     return joined.select(*key_cols, *rest_left, *rest_right)
+
+
+DEFAULT_SALTS = 32
+
+
+def salted_lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str],
+                       salt_from: Sequence[str], salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Left-join ``rows`` to ``lookup`` (at most one row per key) without a
+    hot key landing in one task.
+
+    Each row gets a salt from a hash of ``salt_from`` (columns that differ
+    between rows of a key), and every lookup row is copied once per salt, so
+    a key holding a large share of ``rows`` is spread over ``salts`` tasks
+    while the lookup side grows only by a factor of ``salts``.  The salt is a
+    hash of the row, so a retried task salts its rows the same way.
+    """
+    keys = list(keys)
+    salted = rows.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), F.lit(salts)))
+    copies = lookup.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
+    return join_null_safe(salted, copies, keys + ["__salt"], "left").drop("__salt")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.config import CohortConfig, ConfigError, Contract, Rule
 from cohortkit.functions.columns import round_half_even, strict_date
+from cohortkit.functions.frames import salted_lookup_join
 from cohortkit.functions.quantiles import exact_quantiles
 from cohortkit.functions.sequences import with_previous, with_running_agg
 from cohortkit.operators import contract as ct
@@ -261,3 +262,12 @@ def test_top_by_count_keeps_ties(spark):
     counts = spark.createDataFrame([("a", 5), ("b", 4), ("c", 4), ("d", 3), ("e", 1)], "p string, n long")
     got = {r["p"]: r["rank"] for r in top_by_count(counts, "n", 2).collect()}
     assert got == {"a": 1, "b": 2, "c": 2}
+
+
+def test_salted_lookup_join_equals_plain_join(spark):
+    rows = spark.createDataFrame([("hot", i) for i in range(200)] + [("b", 1), (None, 2)], "k string, id int")
+    lookup = spark.createDataFrame([("hot", 10), ("b", 20), (None, 30)], "k string, v int")
+    got = sorted((tuple(r) for r in salted_lookup_join(rows, lookup, ["k"], ["id"], salts=7).collect()), key=repr)
+    want = sorted(((k, i, {"hot": 10, "b": 20, None: 30}[k]) for k, i in
+                   [("hot", i) for i in range(200)] + [("b", 1), (None, 2)]), key=repr)
+    assert got == want
