@@ -41,17 +41,24 @@ DEFAULT_SALTS = 32
 
 
 def salted_lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str],
-                       salt_from: Sequence[str], salts: int = DEFAULT_SALTS) -> DataFrame:
-    """Left-join ``rows`` to ``lookup`` (at most one row per key) without a
-    hot key landing in one task.
-
-    Each row gets a salt from a hash of ``salt_from`` (columns that differ
-    between rows of a key), and every lookup row is copied once per salt, so
-    a key holding a large share of ``rows`` is spread over ``salts`` tasks
-    while the lookup side grows only by a factor of ``salts``.  The salt is a
-    hash of the row, so a retried task salts its rows the same way.
+                       salt_from: Sequence[str] | None = None, salts: int = DEFAULT_SALTS,
+                       how: str = "left") -> DataFrame:
+    """Join ``rows`` to a small-per-key ``lookup`` without a hot key landing
+    in one task (NULL keys match NULL keys).
+
+    Each row gets one of ``salts`` salts and every lookup row is copied once
+    per salt, so a key holding a large share of ``rows`` is spread over
+    ``salts`` tasks while the lookup side grows only by a factor of
+    ``salts``.  The salt is a hash of ``salt_from`` (columns that differ
+    between rows of a key) or, without them, the row's position in its
+    partition.  Which salt a row takes never changes the result, so a
+    retried task may salt differently.
     """
     keys = list(keys)
-    salted = rows.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), F.lit(salts)))
+    if salt_from:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), F.lit(salts))
+    else:
+        salt = F.pmod(F.monotonically_increasing_id(), F.lit(salts))
+    salted = rows.withColumn("__salt", salt)
     copies = lookup.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
-    return join_null_safe(salted, copies, keys + ["__salt"], "left").drop("__salt")
+    return join_null_safe(salted, copies, keys + ["__salt"], how).drop("__salt")

@@ -62,8 +62,10 @@ def join_keyed(left: DataFrame, right: DataFrame, on: str, how: str = "left",
 
 def join_unmatched(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     """Left rows whose key equals no right key (NULL keys included, without
-    shuffling them)."""
-    return join_keyed(left, right.select(on), on, "anti")
+    shuffling them).  Only the right keys' existence matters, so they are
+    deduplicated first; partial aggregation collapses a hot key on the map
+    side instead of shuffling all its rows to one task."""
+    return join_keyed(left, right.select(on).where(F.col(on).isNotNull()).distinct(), on, "anti")
 
 
 def _key_counts(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
