@@ -89,3 +89,10 @@ def fence_counts(df: DataFrame, column: str, k: float = 1.5) -> DataFrame:
               .agg(F.count_if(x < F.col("lower_fence")).alias("n_below"),
                    F.count_if(x > F.col("upper_fence")).alias("n_above")))
     return fences.crossJoin(F.broadcast(beyond))
+
+
+def outlier_rows(df: DataFrame, column: str, flag: str | None = None) -> DataFrame:
+    """Rows whose outlier flag is true, projected to the flag and the value
+    (rows with a NULL flag are not listed)."""
+    flag = flag or f"{column}_outlier_iqr"
+    return df.where(F.col(flag)).select(*[c for c in ("procedure_id",) if c in df.columns], column, flag)

@@ -153,3 +153,9 @@ def cast_to_schema(df: DataFrame, types: Mapping[str, T.DataType], lenient: bool
 def text_of(c) -> Column:
     """The decimal text of a value (``as_col`` then cast)."""
     return as_col(c).cast("string")
+
+
+def conform_schema(df: DataFrame, contract) -> DataFrame:
+    """Cast the columns a data contract declares to their declared types
+    (a value that cannot be cast becomes NULL); other columns are kept."""
+    return cast_to_schema(df, contract.declared_types(), lenient=True)

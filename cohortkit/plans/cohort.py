@@ -291,9 +291,7 @@ def global_median(spark: SparkSession, folder: str) -> DataFrame:
 
 def duration_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Feature rows flagged as duration outliers, with value and flag."""
-    f = _run(spark, folder).features
-    flag = f"{DURATION}_outlier_iqr"
-    return f.where(F.col(flag)).select("procedure_id", DURATION, flag)
+    return ms.outlier_rows(_run(spark, folder).features, DURATION)
 
 
 def duration_fences(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,7 +305,7 @@ def duration_fences(spark: SparkSession, folder: str) -> DataFrame:
 def conform_features(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table cast to the contract's declared types."""
     run = _run(spark, folder)
-    return st.cast_to_schema(run.features, run.cfg.contract.declared_types(), lenient=True)
+    return st.conform_schema(run.features, run.cfg.contract)
 
 
 def join_type_ledger(spark: SparkSession, folder: str) -> DataFrame:
