@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortkit.config import load_config
 from cohortkit.functions.columns import strict_date
 from cohortkit.functions.quantiles import exact_quantiles
+from cohortkit.operators import contract as ct
 from cohortkit.operators import joins as jn
 from cohortkit.operators import measures as ms
 from cohortkit.operators import standardize as st
@@ -252,3 +253,40 @@ def patients_without_procedure(spark: SparkSession, folder: str) -> DataFrame:
     ids = run.raw.procedures.select(F.col("raw_pt_id").alias("patient_id")) \
         .where(F.col("patient_id").isNotNull())
     return jn.join_unmatched(current_patients(run), ids, "patient_id").select(*PATIENT_COLUMNS)
+
+
+PROCEDURE_RULE_COLUMNS = ("procedure_id", "patient_id", "hospital_id", "joint_type")
+
+
+def hospital_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hospital (exact text, NULL as one group): procedure rows, rows
+    failing a contract rule on procedure columns, missing and unparseable
+    dates, unusable durations (NULL, NaN, negative or the sentinel), loads
+    more than a week after the procedure date, and the share of rows with
+    any of these issues.  One aggregation over the raw feed."""
+    run = CohortRun.from_folder(spark, folder)
+    renamed = st.rename_columns(run.raw.procedures, run.cfg.mapping("procedures"))
+    vm = run.cfg.value_map_for(JOINT_SOURCE_COLUMN)
+    if vm is not None:
+        renamed = st.map_values(renamed, vm.source_column, vm.target_column, vm.as_dict())
+    contract = run.cfg.contract.restricted_to(PROCEDURE_RULE_COLUMNS)
+    text = F.col("procedure_date")
+    date = strict_date(text)
+    d = F.col("surgical_duration_min")
+    issues = {
+        "fails_contract": ~ct.verdict(contract),
+        "missing_date": text.isNull(),
+        "bad_date": text.isNotNull() & date.isNull(),
+        "bad_duration": d.isNull() | F.isnan(d) | (d < 0) | (d == F.lit(SENTINEL)),
+        "late_load": F.coalesce(F.datediff(utc_date(F.col("loaded_at")), date) > LATE_AFTER_DAYS, F.lit(False)),
+    }
+    flagged = renamed.select("hospital_id", *[c.alias(n) for n, c in issues.items()])
+    any_issue = F.lit(False)
+    for n in issues:
+        any_issue = any_issue | F.col(n)
+    return (flagged.groupBy("hospital_id")
+            .agg(F.count(F.lit(1)).alias("n_rows"),
+                 *[F.count_if(F.col(n)).alias(f"n_{n}") for n in issues],
+                 F.count_if(any_issue).alias("_any"))
+            .withColumn("issue_pct", F.col("_any").cast("double") / F.col("n_rows").cast("double") * F.lit(100.0))
+            .drop("_any"))

@@ -129,7 +129,34 @@ SELECT * FROM ({CURRENT_PATIENTS_SQL}) c
 WHERE NOT EXISTS (SELECT 1 FROM src_procedures p WHERE p.raw_pt_id = c.patient_id)
 """
 
+HOSPITAL_FEED_QUALITY_SQL = rf"""
+WITH f AS (
+  SELECT hosp_code AS hospital_id,
+         NOT (raw_proc_id IS NOT NULL AND regexp_matches(raw_proc_id, '^PRC_\d{{10}}\z')
+              AND raw_pt_id IS NOT NULL AND regexp_matches(raw_pt_id, '^PAT_\d{{9}}\z')
+              AND hosp_code IS NOT NULL
+              AND joint_cd IS NOT NULL AND CAST(joint_cd AS VARCHAR) IN ('10', '20')) AS fails_contract,
+         surg_dt IS NULL AS missing_date,
+         surg_dt IS NOT NULL AND NOT {_valid_date("surg_dt")} AS bad_date,
+         surg_time_min IS NULL OR isnan(surg_time_min) OR surg_time_min < 0 OR surg_time_min = 999.0
+           AS bad_duration,
+         coalesce(CASE WHEN {_valid_date("surg_dt")}
+                       THEN date_diff('day', CAST(try_strptime(surg_dt, '%Y-%m-%d') AS DATE),
+                                      CAST(timezone('UTC', loaded_at) AS DATE)) > 7 END, false) AS late_load
+  FROM src_procedures)
+SELECT hospital_id, count(*) AS n_rows,
+       count(*) FILTER (WHERE fails_contract) AS n_fails_contract,
+       count(*) FILTER (WHERE missing_date) AS n_missing_date,
+       count(*) FILTER (WHERE bad_date) AS n_bad_date,
+       count(*) FILTER (WHERE bad_duration) AS n_bad_duration,
+       count(*) FILTER (WHERE late_load) AS n_late_load,
+       count(*) FILTER (WHERE fails_contract OR missing_date OR bad_date OR bad_duration OR late_load)
+         / count(*) * 100 AS issue_pct
+FROM f GROUP BY hospital_id
+"""
+
 REFERENCE_SQL = {
+    "hospital_feed_quality": HOSPITAL_FEED_QUALITY_SQL,
     "mapping_audit": MAPPING_AUDIT_SQL,
     "unmapped_codes": UNMAPPED_CODES_SQL,
     "unparseable_dates": UNPARSEABLE_DATES_SQL,

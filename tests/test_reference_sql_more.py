@@ -11,6 +11,7 @@ from cohortkit.plans.audits_sql import REFERENCE_SQL as AUDITS_SQL
 from tests.conftest import plain, rows_equal
 
 JOBS = {
+    "hospital_feed_quality": audits.hospital_feed_quality,
     "mapping_audit": audits.mapping_audit,
     "unmapped_codes": audits.unmapped_codes,
     "unparseable_dates": audits.unparseable_dates,
