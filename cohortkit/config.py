@@ -196,13 +196,22 @@ def config_from_tables(column_mappings: DataFrame, value_mappings: DataFrame,
     return CohortConfig(mappings, vmaps, contract)
 
 
+_LOADED: dict[tuple[str, str, str], CohortConfig] = {}
+
+
 def load_config(spark: SparkSession, folder: str) -> CohortConfig:
-    """Read the configuration tables of ``folder`` and validate them."""
-    return config_from_tables(
-        feeds.read_table(spark, folder, feeds.COLUMN_MAPPINGS),
-        feeds.read_table(spark, folder, feeds.VALUE_MAPPINGS),
-        feeds.read_table(spark, folder, feeds.CONTRACT_RULES),
-    )
+    """Read the configuration tables of ``folder`` and validate them.
+
+    The validated configuration is kept per session and keyed by the
+    tables' file metadata (size and modification time), so jobs of one
+    session read it once and a changed table is read again."""
+    from cohortkit.sources import storage
+    names = (feeds.COLUMN_MAPPINGS, feeds.VALUE_MAPPINGS, feeds.CONTRACT_RULES)
+    key = (spark.sparkContext.applicationId, folder,
+           storage.fingerprint(spark, [feeds.table_path(folder, n) for n in names]))
+    if key not in _LOADED:
+        _LOADED[key] = config_from_tables(*[feeds.read_table(spark, folder, n) for n in names])
+    return _LOADED[key]
 
 
 def check_mappings_against(cfg: CohortConfig, schemas: dict[str, T.StructType]) -> None:

@@ -83,7 +83,10 @@ class CohortRun:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, materialize: bool = False) -> "CohortRun":
+        """Validate the configuration, check every mapped raw column against
+        the feeds' stored schemas, then read the feeds."""
         cfg = load_config(spark, folder)
+        check_mappings_against(cfg, feeds.stored_schemas(spark, folder))
         return cls(feeds.read_feeds(spark, folder), cfg, materialize)
 
     @classmethod

@@ -81,9 +81,26 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one registry table from ``folder`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+class SchemaMismatch(ValueError):
+    """A table's files lack a declared column or store it with another type."""
+
+
+def read_table(spark: SparkSession, folder: str, name: str, check: bool = True) -> DataFrame:
+    """Read one registry table from ``folder`` with its declared schema.
+
+    Reading with a declared schema would silently turn a column missing from
+    the files into NULLs, so the stored schema (file metadata only) is checked
+    first: every declared column must exist with the declared type."""
+    path = table_path(folder, name)
+    declared = SCHEMAS[name]
+    if check:
+        stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+        missing = [f.name for f in declared.fields if f.name not in stored]
+        wrong = [f"{f.name}: {stored[f.name].simpleString()}" for f in declared.fields
+                 if f.name in stored and stored[f.name] != f.dataType]
+        if missing or wrong:
+            raise SchemaMismatch(f"{path}: missing {missing}, mistyped {wrong}")
+    return spark.read.schema(declared).parquet(path)
 
 
 def read_schema_only(spark: SparkSession, folder: str, name: str) -> T.StructType:
@@ -91,6 +108,11 @@ def read_schema_only(spark: SparkSession, folder: str, name: str) -> T.StructTyp
     return spark.read.parquet(table_path(folder, name)).schema
 
 
+def stored_schemas(spark: SparkSession, folder: str) -> dict[str, T.StructType]:
+    """Stored schemas of the three raw feeds."""
+    return {name: read_schema_only(spark, folder, name) for name in RAW_FEEDS}
+
+
 @dataclass(frozen=True)
 class RawFeeds:
     """The three raw feeds of one registry extract."""

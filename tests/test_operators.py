@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 import random
 
 import pytest
@@ -271,3 +272,24 @@ def test_salted_lookup_join_equals_plain_join(spark):
     want = sorted(((k, i, {"hot": 10, "b": 20, None: 30}[k]) for k, i in
                    [("hot", i) for i in range(200)] + [("b", 1), (None, 2)]), key=repr)
     assert got == want
+
+
+def test_missing_mapped_column_fails_the_job(spark, tmp_path):
+    import shutil
+
+    from cohortkit.config import ConfigError
+    from cohortkit.plans import cohort as ch
+    from cohortkit.sources import feeds
+    src = os.environ.get("TEST_DATA_DIR")
+    if not src:
+        pytest.skip("TEST_DATA_DIR is not set")
+    folder = tmp_path / "extract"
+    folder.mkdir()
+    for t in (feeds.READMISSIONS, feeds.PATIENTS, feeds.COLUMN_MAPPINGS, feeds.VALUE_MAPPINGS,
+              feeds.CONTRACT_RULES):
+        shutil.copy(f"{src}/sf0.001/{t}.parquet", folder / f"{t}.parquet")
+    # A procedure feed that lost its surgery-date column.
+    spark.read.parquet(f"{src}/sf0.001/src_procedures.parquet").drop("surg_dt") \
+        .write.parquet(str(folder / "src_procedures.parquet"))
+    with pytest.raises((ConfigError, feeds.SchemaMismatch)):
+        ch.standardize_procedures_job(spark, str(folder)).collect()
