@@ -62,3 +62,19 @@ def salted_lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str],
     salted = rows.withColumn("__salt", salt)
     copies = lookup.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
     return join_null_safe(salted, copies, keys + ["__salt"], how).drop("__salt")
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows`` to a per-key ``lookup`` whose size is only known at run
+    time (one or a few rows per group).
+
+    With adaptive execution on, Spark measures the finished lookup and
+    broadcasts it when it is small, so the rows are never shuffled; a large
+    lookup keeps the shuffle join, whose oversized partitions adaptive
+    execution splits.  Without adaptive execution the join is salted, so a
+    hot key is still spread over many tasks.  NULL keys match NULL keys.
+    """
+    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+    if adaptive:
+        return join_null_safe(rows, lookup, keys, how)
+    return salted_lookup_join(rows, lookup, keys, how=how)

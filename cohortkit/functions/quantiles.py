@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import as_col, finite
-from cohortkit.functions.frames import join_null_safe, salted_lookup_join
+from cohortkit.functions.frames import join_null_safe, lookup_join
 
 DEFAULT_ACCURACY = 10_000
 _MARGIN = 3.0
@@ -113,9 +113,8 @@ def exact_quantiles(df: DataFrame, value, probs: Sequence[float] = (), by: Seque
                .select(*by, "_t.*"))
 
     if by:
-        # A few rows per group; salted so that a group holding most of the
-        # rows is still spread over many tasks.
-        joined = salted_lookup_join(vals.where(F.col("_x").isNotNull()), targets, by, how="inner")
+        # A few rows per group: broadcast once measured small, else salted.
+        joined = lookup_join(vals.where(F.col("_x").isNotNull()), targets, by, how="inner")
     else:
         # One row per wanted rank: a proven bound, so broadcasting is safe.
         joined = vals.where(F.col("_x").isNotNull()).crossJoin(F.broadcast(targets))

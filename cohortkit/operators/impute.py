@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.frames import salted_lookup_join
+from cohortkit.functions.frames import lookup_join
 from cohortkit.functions.quantiles import exact_quantiles
 
 SENTINEL = 999.0
@@ -60,8 +60,8 @@ def impute_tiered(clean: DataFrame, quarantine: DataFrame, target_cols: Sequence
         glob = global_median(fallback_df, c, sentinel, name="__global_med").drop("n_values")
         # Strata that are NULL never take a stratum median.
         med = med.where(F.col(stratum).isNotNull())
-        # One row per stratum; salted because one stratum may hold most rows.
-        joined = salted_lookup_join(out, med, [stratum]).crossJoin(F.broadcast(glob))
+        # One row per stratum: broadcast once measured small, else salted.
+        joined = lookup_join(out, med, [stratum]).crossJoin(F.broadcast(glob))
         missing = F.col(c).isNull() | (F.col(c) == F.lit(sentinel))
         filled = F.when(missing, F.coalesce(F.col("__stratum_med"), F.col("__global_med"))) \
             .otherwise(F.col(c)).cast("double")

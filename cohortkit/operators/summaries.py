@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import finite, pct, round_half_even
-from cohortkit.functions.frames import join_null_safe, salted_lookup_join
+from cohortkit.functions.frames import join_null_safe, lookup_join
 from cohortkit.functions.quantiles import exact_quantiles
 
 SUMMARY_COLUMNS = ["n_count", "age_mean", "age_std", "bmi_median", "bmi_q25", "bmi_q75",
@@ -128,7 +128,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str], whisker: float = 1.5
                       (F.col("q3") + F.lit(whisker) * iqr).alias("_hi"))
     x = finite(value)
     vals = df.select(*by, x.alias("_x")).where(F.col("_x").isNotNull())
-    j = salted_lookup_join(vals, fences.select(*by, "_lo", "_hi"), by, how="inner")
+    j = lookup_join(vals, fences.select(*by, "_lo", "_hi"), by, how="inner")
     # The smallest value not below the low fence is the low whisker, so the
     # values beyond the whiskers are exactly those beyond the fences.
     whiskers = j.groupBy(*by).agg(

@@ -293,3 +293,16 @@ def test_missing_mapped_column_fails_the_job(spark, tmp_path):
         .write.parquet(str(folder / "src_procedures.parquet"))
     with pytest.raises((ConfigError, feeds.SchemaMismatch)):
         ch.standardize_procedures_job(spark, str(folder)).collect()
+
+
+def test_quantiles_without_adaptive_execution_use_the_salted_join(spark):
+    rows = [("hot", float(i % 17)) for i in range(300)] + [("b", 1.0), ("b", 2.0), (None, 4.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    specs = [("q1", 0.25, "nearest"), ("m", 0.5, "median")]
+    with_aqe = sorted(tuple(r) for r in exact_quantiles(df, "x", by=["g"], specs=specs).collect() if r[0])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        without = sorted(tuple(r) for r in exact_quantiles(df, "x", by=["g"], specs=specs).collect() if r[0])
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert with_aqe == without
