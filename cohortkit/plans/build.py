@@ -86,8 +86,11 @@ def export_clean(spark: SparkSession, clean: DataFrame, root: str) -> str:
     one new version of ``root``."""
     def write(staging: str) -> None:
         clean.write.partitionBy(STRATUM).parquet(f"{staging}/parquet")
+        # Text is kept exactly: no trimming of blanks or line breaks (values
+        # with them are quoted).
         (clean.write.option("header", True).option("dateFormat", "yyyy-MM-dd")
-         .option("nullValue", "").csv(f"{staging}/csv"))
+         .option("nullValue", "").option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(f"{staging}/csv"))
     return storage.publish(spark, root, new_run_id(), write)
 
 

@@ -132,3 +132,21 @@ def test_chained_imputation_fills_only_missing(spark, folder):
         kept = out.where(~F.col(f"{c}_imputed")).select("procedure_id", c)
         seen = q.where(F.col(c).isNotNull() & ~F.isnan(c) & (F.col(c) != 999.0)).select("procedure_id", c)
         assert kept.exceptAll(seen).count() == 0 and seen.exceptAll(kept).count() == 0, c
+
+
+def test_export_round_trips(spark, folder):
+    from cohortkit.plans import build
+    from cohortkit.plans.cohort import FEATURE_COLUMNS
+    from cohortkit.sources import storage
+    clean = cohort.cohort_clean(spark, folder)
+    parquet = build.cohort_export(spark, folder)
+    assert parquet.columns == FEATURE_COLUMNS and parquet.schema == clean.schema
+    assert parquet.exceptAll(clean).count() == 0 and clean.exceptAll(parquet).count() == 0
+    root = build.output_root(spark, "cohort_export", folder)
+    published = storage.latest_version(spark, root)
+    csv = (spark.read.option("header", True).option("multiLine", True).option("nullValue", "")
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .csv(f"{published}/csv"))
+    as_text = clean.select(*[F.col(c).cast("string").alias(c) for c in clean.columns])
+    assert csv.columns == clean.columns
+    assert csv.exceptAll(as_text).count() == 0 and as_text.exceptAll(csv).count() == 0
