@@ -34,12 +34,16 @@ class KeyedTable:
     ``order`` wins."""
 
     def __init__(self, spark: SparkSession, root: str, key: str, order: Sequence[Column],
-                 columns: Sequence[str]):
+                 columns: Sequence[str], compact_every: int = 16):
+        """``compact_every``: fold the logs into a new snapshot once that many
+        batches have been merged since the last one, so reading the current
+        table never scans more than that many logs besides the snapshot."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.order = list(order)
         self.columns = list(columns)
+        self.compact_every = compact_every
 
     @property
     def _log(self) -> str:
@@ -60,6 +64,8 @@ class KeyedTable:
         staging = f"{self._log}/{storage.STAGING_PREFIX}{batch_id}-{uuid.uuid4().hex[:8]}"
         reduced.write.mode("errorifexists").parquet(staging)
         storage.rename(self.spark, staging, f"{self._log}/{BATCH_PREFIX}{batch_id}")
+        if self.compact_every and len(self._parts()[1]) >= self.compact_every:
+            self.compact()
         return True
 
     def _parts(self) -> tuple[str | None, list[str]]:

@@ -14,6 +14,7 @@ same code works on HDFS, object stores and local disks.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,11 +66,15 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
 def publish(spark: SparkSession, table_root: str, run_id: str,
             write: Callable[[str], None]) -> str:
-    """Run ``write(staging_path)`` and commit the result as a new version of
-    ``table_root``; returns the published path."""
-    staging = f"{table_root}/{STAGING_PREFIX}{run_id}"
-    write(staging)
+    """Run ``write(staging_path)`` and commit the result as version
+    ``run_id`` of ``table_root``; returns the published path.  A version that
+    is already published is kept as it is (publishing is idempotent), and
+    every attempt stages into a folder of its own."""
     final = f"{table_root}/{VERSION_PREFIX}{run_id}"
+    if exists(spark, final):
+        return final
+    staging = f"{table_root}/{STAGING_PREFIX}{run_id}-{uuid.uuid4().hex[:8]}"
+    write(staging)
     rename(spark, staging, final)
     return final
 

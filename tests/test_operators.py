@@ -306,3 +306,17 @@ def test_quantiles_without_adaptive_execution_use_the_salted_join(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert with_aqe == without
+
+
+def test_keyed_table_merges_are_idempotent_and_compaction_keeps_the_result(spark, tmp_path):
+    from cohortkit.operators.upsert import KeyedTable
+    rows = spark.createDataFrame(
+        [("a", 1, "x"), ("a", 3, "y"), ("b", 2, "z"), ("a", 2, "w"), ("c", 5, None), ("c", 5, None)],
+        "k string, t int, v string")
+    table = KeyedTable(spark, str(tmp_path / "t"), "k", [F.col("t").desc()], ["k", "t", "v"], compact_every=2)
+    for i, (lo, hi) in enumerate([(0, 2), (2, 3), (3, 6)]):
+        batch = rows.where((F.col("t") > lo) & (F.col("t") <= hi))
+        assert table.merge(f"{i:03d}", batch)
+        assert not table.merge(f"{i:03d}", batch)          # a second merge is a no-op
+    got = sorted(tuple(r) for r in table.current().collect())
+    assert got == [("a", 3, "y"), ("b", 2, "z"), ("c", 5, None)]
