@@ -108,9 +108,12 @@ def exact_quantiles(df: DataFrame, value, probs: Sequence[float] = (), by: Seque
             target_structs.append(F.struct(
                 F.lit(tid).alias("tid"), rank.cast("long").alias("k"),
                 bracket(p, -eps).alias("lo"), bracket(p, eps).alias("hi")))
-    targets = (stats.where(F.col("_n") > 0)
-               .select(*by, F.explode(F.array(*target_structs)).alias("_t"))
-               .select(*by, "_t.*"))
+    # Groups without values keep one row with a NULL target, so the result
+    # and the ranks derive from the same aggregate and share its shuffle.
+    all_targets = (stats.select(*by, "_n", F.explode_outer(
+        F.when(F.col("_n") > 0, F.array(*target_structs))).alias("_t"))
+        .select(*by, "_n", "_t.*"))
+    targets = all_targets.where(F.col("tid").isNotNull()).drop("_n")
 
     if by:
         # A few rows per group: broadcast once measured small, else salted.
@@ -148,9 +151,10 @@ def exact_quantiles(df: DataFrame, value, probs: Sequence[float] = (), by: Seque
             # exact at both ends of the interval.
             v = F.when(t >= F.lit(0.5), b - (b - a) * (F.lit(1.0) - t)).otherwise(a + (b - a) * t)
         out_cols.append(F.when(F.col("_n") > 0, v).cast("double").alias(name))
+    counts = all_targets.select(*by, "_n").distinct()
     if by:
-        result = join_null_safe(stats, picked, by, "left")
+        result = join_null_safe(counts, picked, by, "left")
     else:
         # Both sides are global aggregates: exactly one row each.
-        result = stats.crossJoin(F.broadcast(picked))
+        result = counts.crossJoin(F.broadcast(picked))
     return result.select(*out_cols)

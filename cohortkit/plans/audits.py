@@ -89,14 +89,16 @@ def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     for table in feeds.RAW_FEEDS:
         df = feeds.read_table(spark, folder, table)
         key = df.columns[0]
+        # One chain of partially aggregated shuffles: full rows, then keys,
+        # then the totals, so every row crosses the network once.
         distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
-        totals = distinct_rows.agg(F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("n_rows"),
-                                   F.count(F.lit(1)).alias("n_distinct_rows"))
-        versions = (distinct_rows.groupBy(key).agg(F.count(F.lit(1)).alias("_v"))
-                    .agg(F.count_if(F.col("_v") > 1).alias("n_keys_repeated")))
-        row = totals.crossJoin(versions).select(
-            F.lit(table).alias("source_table"), "n_rows", "n_distinct_rows",
-            (F.col("n_rows") - F.col("n_distinct_rows")).alias("n_repeats"), "n_keys_repeated")
+        per_key = distinct_rows.groupBy(key).agg(F.count(F.lit(1)).alias("_v"), F.sum("_c").alias("_r"))
+        row = per_key.agg(
+            F.coalesce(F.sum("_r"), F.lit(0)).cast("long").alias("n_rows"),
+            F.coalesce(F.sum("_v"), F.lit(0)).cast("long").alias("n_distinct_rows"),
+            F.count_if(F.col("_v") > 1).alias("n_keys_repeated"),
+        ).select(F.lit(table).alias("source_table"), "n_rows", "n_distinct_rows",
+                 (F.col("n_rows") - F.col("n_distinct_rows")).alias("n_repeats"), "n_keys_repeated")
         out = row if out is None else out.unionByName(row)
     return out
 
