@@ -29,8 +29,8 @@ from cohortkit.operators import joins as jn
 from cohortkit.operators import measures as ms
 from cohortkit.operators import standardize as st
 from cohortkit.operators import summaries as sm
-from cohortkit.session import materialize
-from cohortkit.sources import feeds
+from cohortkit.session import materialize, materialize_to
+from cohortkit.sources import feeds, storage
 
 PROCEDURE_COLUMNS = ["procedure_id", "patient_id", "hospital_id", "procedure_date", "joint_type",
                      "surgical_duration_min", "loaded_at"]
@@ -67,6 +67,13 @@ def standardize_patients(raw: DataFrame, cfg: CohortConfig) -> DataFrame:
     return st.rename_columns(raw, cfg.mapping("patients"))
 
 
+# Materialized feature tables of this process, by session and input
+# fingerprint (paths, sizes and modification times of the six input tables):
+# later jobs of the same session over unchanged inputs read the written table
+# instead of rebuilding it.
+_FEATURE_TABLES: dict[tuple, str] = {}
+
+
 class CohortRun:
     """All stages of one cohort run over one reading of the feeds."""
 
@@ -80,6 +87,7 @@ class CohortRun:
         self.raw = raw
         self.cfg = cfg
         self.materialize = materialize
+        self.source_key = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, materialize: bool = False) -> "CohortRun":
@@ -87,7 +95,11 @@ class CohortRun:
         the feeds' stored schemas, then read the feeds."""
         cfg = load_config(spark, folder)
         check_mappings_against(cfg, feeds.stored_schemas(spark, folder))
-        return cls(feeds.read_feeds(spark, folder), cfg, materialize)
+        run = cls(feeds.read_feeds(spark, folder), cfg, materialize)
+        names = (*feeds.RAW_FEEDS, feeds.COLUMN_MAPPINGS, feeds.VALUE_MAPPINGS, feeds.CONTRACT_RULES)
+        run.source_key = (spark.sparkContext.applicationId,
+                          storage.fingerprint(spark, [feeds.table_path(folder, n) for n in names]))
+        return run
 
     @classmethod
     def from_standardized(cls, procedures: DataFrame, readmissions: DataFrame, patients: DataFrame,
@@ -97,7 +109,7 @@ class CohortRun:
         by an earlier step), optionally with a maintained latest-procedure
         table."""
         run = cls.__new__(cls)
-        run.raw, run.cfg, run.materialize = None, cfg, materialize
+        run.raw, run.cfg, run.materialize, run.source_key = None, cfg, materialize, None
         run.__dict__.update(procedures=procedures, readmissions=readmissions, patients=patients)
         if latest is not None:
             run.__dict__["latest"] = latest
@@ -139,6 +151,11 @@ class CohortRun:
     # -- derive -----------------------------------------------------------
     @cached_property
     def features(self) -> DataFrame:
+        if self.materialize and self.source_key in _FEATURE_TABLES:
+            spark = self.raw.procedures.sparkSession
+            path = _FEATURE_TABLES[self.source_key]
+            if storage.exists(spark, path):
+                return spark.read.parquet(path).select(*FEATURE_COLUMNS)
         joined = ms.clinical_metrics(self._joined[0])
         if self.materialize:
             # The fences read the joined table several times; read it from
@@ -146,7 +163,9 @@ class CohortRun:
             joined = materialize(joined, "joined")
         features = ms.iqr_flag(joined, DURATION).select(*FEATURE_COLUMNS)
         if self.materialize:
-            features = materialize(features, "features")
+            features, path = materialize_to(features, "features")
+            if self.source_key is not None:
+                _FEATURE_TABLES[self.source_key] = path
         return features
 
     # -- validate -----------------------------------------------------------

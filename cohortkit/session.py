@@ -65,12 +65,18 @@ def new_run_id() -> str:
     return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
 
 
+def materialize_to(df, name: str = "stage"):
+    """Write ``df`` once as Parquet below the shared working folder; return
+    the table read back and its folder."""
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/cohortkit/materialized/{name}-{new_run_id()}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
 def materialize(df, name: str = "stage"):
     """Write ``df`` once as Parquet below the shared working folder and return
     it read back: lineage is cut (a lost executor re-reads the files instead
     of recomputing the plan) and later scans prune columns and push filters.
     Each call writes a new folder; callers own its retention."""
-    spark = df.sparkSession
-    path = f"{work_root(spark)}/cohortkit/materialized/{name}-{new_run_id()}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return materialize_to(df, name)[0]
