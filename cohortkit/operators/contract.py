@@ -1,4 +1,4 @@
-"""Data-contract validation: named rule columns, one verdict, two outputs.
+"""Data-contract validation: named rule columns, one validity column, two outputs.
 
 Each rule is a boolean ``Column`` that is never NULL:
 
@@ -8,7 +8,7 @@ Each rule is a boolean ``Column`` that is never NULL:
 * ``regex``     - Java regex ``find`` on the text (anchors only where written).
 
 Value checks pass on NULL, so only ``not_null`` rejects a NULL and every row
-lands in exactly one of the clean and quarantine outputs.  The verdict is one
+lands in exactly one of the clean and quarantine outputs.  Validity is one
 projection over the input; the split is two filters over it, which Catalyst
 fuses into the scan pipeline.
 """
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.config import Contract, Rule
 
-VERDICT = "__valid"
+VALID = "__valid"
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ def named_checks(contract: Contract) -> list[NamedCheck]:
     return checks
 
 
-def verdict(contract: Contract) -> Column:
+def all_rules_pass(contract: Contract) -> Column:
     """AND of every check; true for a contract without rules."""
     out = F.lit(True)
     for ch in named_checks(contract):
@@ -91,26 +91,26 @@ def verdict(contract: Contract) -> Column:
     return out
 
 
-def with_verdict(df: DataFrame, contract: Contract, name: str = VERDICT) -> DataFrame:
+def with_validity(df: DataFrame, contract: Contract, name: str = VALID) -> DataFrame:
     missing = sorted({r.column_name for r in contract.rules} - set(df.columns))
     if missing:
         raise ValueError(f"contract names columns the table lacks: {missing}")
-    return df.withColumn(name, verdict(contract))
+    return df.withColumn(name, all_rules_pass(contract))
 
 
 def validate_clean(df: DataFrame, contract: Contract) -> DataFrame:
     """Rows passing every rule, unchanged."""
-    return with_verdict(df, contract).where(F.col(VERDICT)).drop(VERDICT)
+    return with_validity(df, contract).where(F.col(VALID)).drop(VALID)
 
 
 def validate_quarantine(df: DataFrame, contract: Contract) -> DataFrame:
     """Rows failing at least one rule, unchanged and without a reason column."""
-    return with_verdict(df, contract).where(~F.col(VERDICT)).drop(VERDICT)
+    return with_validity(df, contract).where(~F.col(VALID)).drop(VALID)
 
 
 def validation_counts(df: DataFrame, contract: Contract) -> DataFrame:
     """One row: ``n_valid`` and ``n_invalid``."""
-    v = verdict(contract)
+    v = all_rules_pass(contract)
     return df.agg(F.count_if(v).alias("n_valid"), F.count_if(~v).alias("n_invalid"))
 
 

@@ -143,7 +143,7 @@ def hospital_outlier_share(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_by_hospital(spark: SparkSession, folder: str) -> DataFrame:
     """Per hospital: cohort rows, quarantined rows and their share."""
     run = CohortRun.from_folder(spark, folder, materialize=True)
-    v = ct.verdict(run.cfg.contract)
+    v = ct.all_rules_pass(run.cfg.contract)
     agg = run.features.groupBy("hospital_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(~v).alias("n_quarantined"))
     return agg.withColumn("quarantined_pct", pct(F.col("n_quarantined"), F.col("n_rows")))

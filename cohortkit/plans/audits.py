@@ -276,7 +276,7 @@ def hospital_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
     date = strict_date(text)
     d = F.col("surgical_duration_min")
     issues = {
-        "fails_contract": ~ct.verdict(contract),
+        "fails_contract": ~ct.all_rules_pass(contract),
         "missing_date": text.isNull(),
         "bad_date": text.isNotNull() & date.isNull(),
         "bad_duration": d.isNull() | F.isnan(d) | (d < 0) | (d == F.lit(SENTINEL)),

@@ -5,7 +5,7 @@
     raw feeds -> standardize -> latest procedure per patient
               -> audited left joins to patients and readmissions
               -> derived measures and the duration outlier flag
-              -> contract verdict -> clean | quarantine
+              -> contract validity -> clean | quarantine
               -> imputed quarantine, summaries, report
 
 Deduplication precedes the joins and validation, so a patient whose latest
@@ -171,9 +171,9 @@ class CohortRun:
     # -- validate -----------------------------------------------------------
     def split(self, features: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
         f = self.features if features is None else features
-        judged = ct.with_verdict(f, self.cfg.contract)
-        return (judged.where(F.col(ct.VERDICT)).drop(ct.VERDICT),
-                judged.where(~F.col(ct.VERDICT)).drop(ct.VERDICT))
+        judged = ct.with_validity(f, self.cfg.contract)
+        return (judged.where(F.col(ct.VALID)).drop(ct.VALID),
+                judged.where(~F.col(ct.VALID)).drop(ct.VALID))
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -347,7 +347,7 @@ def split_report(df: DataFrame, contract, planted: Column, column: str = "bmi",
     """One row describing how a table splits under the contract: rows where
     ``planted`` holds, valid and invalid rows, and invalid rows whose
     ``column`` imputation would fill (NULL or the sentinel)."""
-    v = ct.verdict(contract)
+    v = ct.all_rules_pass(contract)
     fillable = F.col(column).isNull() | (F.col(column) == F.lit(sentinel))
     return df.agg(
         F.count_if(F.coalesce(planted, F.lit(False))).alias("n_overridden"),

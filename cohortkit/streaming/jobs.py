@@ -104,10 +104,10 @@ PROCEDURE_RULE_COLUMNS = ("procedure_id", "patient_id", "hospital_id", "joint_ty
 
 def validate_procedures_stream(spark: SparkSession, landing: str, out: str, cfg: CohortConfig) -> DataFrame:
     """Route standardized rows to clean and quarantine sinks by the contract
-    rules on procedure columns; returns every row with its verdict."""
+    rules on procedure columns; returns every row with its validity."""
     contract = cfg.contract.restricted_to(PROCEDURE_RULE_COLUMNS)
     rows = ch.standardize_procedures(read_feed_stream(spark, landing, feeds.PROCEDURES), cfg) \
-        .select(*ch.PROCEDURE_COLUMNS).withColumn("valid", ct.verdict(contract))
+        .select(*ch.PROCEDURE_COLUMNS).withColumn("valid", ct.all_rules_pass(contract))
 
     def route(batch: DataFrame, epoch: int) -> None:
         _once(spark, f"{out}/clean", epoch, lambda p: batch.where("valid").write.parquet(p))
