@@ -1,5 +1,6 @@
 """Operators checked against brute-force Python on small tables the tests
-build, including NULLs, NaNs, repeated rows and repeated keys."""
+build, including NULLs, NaNs, repeated rows and repeated keys.  All ids,
+dates and measures in these tables are made up for the tests."""
 
 from __future__ import annotations
 
