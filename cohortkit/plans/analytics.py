@@ -19,12 +19,13 @@ from cohortkit.functions.sequences import with_previous, with_running_sum
 from cohortkit.operators import contract as ct
 from cohortkit.operators import joins as jn
 from cohortkit.operators import standardize as st
-from cohortkit.plans.cohort import PROCEDURE_COLUMNS, STRATUM, CohortRun
+from cohortkit.plans.cohort import STRATUM, CohortRun
+from cohortkit.session import materialize
 
 
 def current_procedures(run: CohortRun) -> DataFrame:
     """The newest loaded version of each procedure id (exact text)."""
-    return st.latest_load_per_key(run.procedures, "procedure_id").select(*PROCEDURE_COLUMNS)
+    return run.current
 
 
 def _month(c) -> F.Column:
@@ -33,7 +34,7 @@ def _month(c) -> F.Column:
 
 def patient_procedure_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per patient: current procedures, hospitals visited, first and last date."""
-    cur = current_procedures(CohortRun.from_folder(spark, folder))
+    cur = current_procedures(CohortRun.from_folder(spark, folder, materialize=True))
     return cur.groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("n_procedures"),
         F.count_distinct("hospital_id").alias("n_hospitals"),
@@ -54,7 +55,7 @@ def procedure_gaps_of(cur: DataFrame) -> DataFrame:
 def procedure_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """For each dated current procedure: the patient's previous procedure (by
     date, then id) and the days since it."""
-    return procedure_gaps_of(current_procedures(CohortRun.from_folder(spark, folder)))
+    return procedure_gaps_of(current_procedures(CohortRun.from_folder(spark, folder, materialize=True)))
 
 
 REVISION_WINDOW_DAYS = 365
@@ -77,7 +78,8 @@ EPISODE_GAP_DAYS = 90
 def episode_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Number each patient's procedures into care episodes; a gap of more than
     90 days starts a new episode."""
-    gaps = procedure_gaps(spark, folder)
+    # Written once: the running sum samples and reads its input several times.
+    gaps = materialize(procedure_gaps(spark, folder), "procedure_gaps")
     starts = F.when(F.col("gap_days") > EPISODE_GAP_DAYS, F.lit(1)).otherwise(F.lit(0))
     numbered = with_running_sum(gaps, "patient_id", ["procedure_date", "procedure_id"], starts,
                                 "_episode")
@@ -92,7 +94,7 @@ def episode_chains(spark: SparkSession, folder: str) -> DataFrame:
 
 def hospital_volume_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly volume per hospital: procedures, distinct patients, hips, knees."""
-    cur = current_procedures(CohortRun.from_folder(spark, folder)).where(F.col("procedure_date").isNotNull())
+    cur = current_procedures(CohortRun.from_folder(spark, folder, materialize=True)).where(F.col("procedure_date").isNotNull())
     return cur.groupBy("hospital_id", _month("procedure_date").alias("month")).agg(
         F.count(F.lit(1)).alias("n_procedures"),
         F.count_distinct("patient_id").alias("n_patients"),
@@ -123,7 +125,7 @@ def top_by_count(counts: DataFrame, count_col: str, k: int) -> DataFrame:
 
 def top_patients_by_procedures(spark: SparkSession, folder: str) -> DataFrame:
     """The patients ranked 20 or better by current procedure count, ties kept."""
-    cur = current_procedures(CohortRun.from_folder(spark, folder)).where(F.col("patient_id").isNotNull())
+    cur = current_procedures(CohortRun.from_folder(spark, folder, materialize=True)).where(F.col("patient_id").isNotNull())
     counts = cur.groupBy("patient_id").agg(F.count(F.lit(1)).alias("n_procedures"))
     return top_by_count(counts, "n_procedures", TOP_PATIENTS).select("patient_id", "n_procedures", "rank")
 
@@ -229,7 +231,7 @@ def days_to_readmission_histogram(spark: SparkSession, folder: str) -> DataFrame
 def readmission_window_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Per current procedure: whether a readmission followed within 90 days,
     the days to the first one and the number of readmission rows."""
-    run = CohortRun.from_folder(spark, folder)
+    run = CohortRun.from_folder(spark, folder, materialize=True)
     return flags_for(current_procedures(run), run.readmissions)
 
 

@@ -67,11 +67,11 @@ def standardize_patients(raw: DataFrame, cfg: CohortConfig) -> DataFrame:
     return st.rename_columns(raw, cfg.mapping("patients"))
 
 
-# Materialized feature tables of this process, by session and input
-# fingerprint (paths, sizes and modification times of the six input tables):
+# Materialized stage tables of this process, by session, input fingerprint
+# (paths, sizes and modification times of the six input tables) and stage:
 # later jobs of the same session over unchanged inputs read the written table
 # instead of rebuilding it.
-_FEATURE_TABLES: dict[tuple, str] = {}
+_STAGE_TABLES: dict[tuple, str] = {}
 
 
 class CohortRun:
@@ -149,13 +149,39 @@ class CohortRun:
         return self._joined[1]
 
     # -- derive -----------------------------------------------------------
+    def stage_table(self, name: str, build, columns) -> DataFrame:
+        """``build()`` written once as Parquet and read back; reused by later
+        jobs of the session while the inputs are unchanged."""
+        key = (self.source_key, name)
+        if self.source_key is not None and key in _STAGE_TABLES:
+            df = self._read_stage(_STAGE_TABLES[key], columns)
+            if df is not None:
+                return df
+        df, path = materialize_to(build(), name)
+        if self.source_key is not None:
+            _STAGE_TABLES[key] = path
+        return df.select(*columns)
+
+    def _read_stage(self, path: str, columns):
+        spark = self.procedures.sparkSession
+        if not storage.exists(spark, path):
+            return None
+        return spark.read.parquet(path).select(*columns)
+
+    @cached_property
+    def current(self) -> DataFrame:
+        """The newest loaded version of each procedure id (exact text)."""
+        newest = st.latest_load_per_key(self.procedures, "procedure_id").select(*PROCEDURE_COLUMNS)
+        if not self.materialize:
+            return newest
+        return self.stage_table("current", lambda: newest, PROCEDURE_COLUMNS)
+
     @cached_property
     def features(self) -> DataFrame:
-        if self.materialize and self.source_key in _FEATURE_TABLES:
-            spark = self.raw.procedures.sparkSession
-            path = _FEATURE_TABLES[self.source_key]
-            if storage.exists(spark, path):
-                return spark.read.parquet(path).select(*FEATURE_COLUMNS)
+        if self.materialize and (self.source_key, "features") in _STAGE_TABLES:
+            df = self._read_stage(_STAGE_TABLES[(self.source_key, "features")], FEATURE_COLUMNS)
+            if df is not None:
+                return df
         joined = ms.clinical_metrics(self._joined[0])
         if self.materialize:
             # The fences read the joined table several times; read it from
@@ -165,7 +191,7 @@ class CohortRun:
         if self.materialize:
             features, path = materialize_to(features, "features")
             if self.source_key is not None:
-                _FEATURE_TABLES[self.source_key] = path
+                _STAGE_TABLES[(self.source_key, "features")] = path
         return features
 
     # -- validate -----------------------------------------------------------
