@@ -1,14 +1,18 @@
-"""Ordered-sequence operations per key (previous row, running sums) that stay
-distributed when one key holds a large share of the rows.
+"""Ordered-sequence operations per key (previous row, running sums and
+maxima) that stay distributed when one key holds a large share of the rows.
 
 ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to one
 task; the registry's placeholder patient alone holds about a tenth of all
 procedures.  Here the rows are range-partitioned on ``(key, order)``
-instead, so a hot key is spread over many consecutive partitions.  Each
-partition computes its part locally, and a small summary with one row per
-(partition, key) carries what crosses a partition boundary: the last row of
-the key in earlier partitions and the key's running total before the
-partition.  The summary has at most ``partitions + keys`` rows.
+instead, so a hot key is spread over many consecutive partitions, and each
+partition computes its part locally.
+
+Only the first key of a partition can continue from earlier partitions, so
+what crosses partition boundaries fits in one row per partition: its first
+and last key and the last key's final value.  A window over that table
+(bounded by the number of partitions, not by the data) carries values across
+boundaries, and the table is broadcast back, so the rows are never shuffled
+a third time.
 
 Partitions are numbered after the range shuffle with ``spark_partition_id``;
 Spark's range partitioner samples its bounds deterministically, so a retried
@@ -31,6 +35,27 @@ def _ranged(df: DataFrame, key: str, order: Sequence[str], partitions: int | Non
     return df.repartitionByRange(n, *sort_cols).withColumn(_PID, F.spark_partition_id())
 
 
+def _position(key: str, order: Sequence[str]) -> Column:
+    """A struct ordered like the range partitioning (NULLs first)."""
+    return F.struct(F.col(key).isNotNull().alias("_nn"), F.col(key).alias("_k"),
+                    *[F.col(c).isNotNull().alias(f"_nn{i}") for i, c in enumerate(order)],
+                    *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)])
+
+
+def _boundaries(local: DataFrame, key: str, order: Sequence[str], last_values: Column) -> DataFrame:
+    """One row per partition: first key, last key and ``last_values`` on the
+    partition's last row, plus the previous partition's last key and values.
+    At most one row per partition, so it is safe to broadcast."""
+    pos = _position(key, order)
+    per_part = local.groupBy(_PID).agg(
+        F.min(pos).alias("_first"), F.max(pos).alias("_last"),
+        F.max_by(last_values, pos).alias("_vals"))
+    w = Window.orderBy(_PID)
+    return per_part.select(
+        _PID, F.col("_first._k").alias("_first_key"), F.col("_last._k").alias("_last_key"), "_vals",
+        F.lag(F.col("_last._k")).over(w).alias("_prev_key"), F.lag("_vals").over(w).alias("_prev_vals"))
+
+
 def with_previous(df: DataFrame, key: str, order: Sequence[str], columns: Sequence[str],
                   prefix: str = "prev_", partitions: int | None = None) -> DataFrame:
     """Add ``prefix + c`` for each of ``columns``: the value on the previous row
@@ -41,21 +66,16 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], columns: Sequen
     local_w = Window.partitionBy(_PID, key).orderBy(*order_cols)
     local = r.withColumns({f"{prefix}{c}": F.lag(F.col(c)).over(local_w) for c in columns}) \
         .withColumn("__pos", F.row_number().over(local_w))
-
-    # Last row of each (partition, key), then the previous such row of the key.
-    last = (r.groupBy(_PID, key)
-            .agg(F.max_by(F.struct(*[F.col(c) for c in columns]), F.struct(*order)).alias("__last")))
-    carry_w = Window.partitionBy(key).orderBy(_PID)
-    carry = last.select(_PID, key, F.lag("__last").over(carry_w).alias("__carry"))
-
-    fixed = local.alias("l").join(carry.alias("c"),
-                                  (F.col(f"l.{_PID}") == F.col(f"c.{_PID}"))
-                                  & F.col(f"l.{key}").eqNullSafe(F.col(f"c.{key}")), "left")
-    first = F.col("l.__pos") == F.lit(1)
-    out_cols = [F.col(f"l.{c}") for c in df.columns]
-    out_cols += [F.when(first, F.col(f"c.__carry.{c}")).otherwise(F.col(f"l.{prefix}{c}"))
-                 .alias(f"{prefix}{c}") for c in columns]
-    return fixed.select(*out_cols)
+    bounds = _boundaries(local, key, order, F.struct(*[F.col(c) for c in columns]))
+    joined = local.join(F.broadcast(bounds), _PID, "left")
+    # The first row of a partition's first key continues the previous
+    # partition when that partition ended with the same key.
+    continues = ((F.col("__pos") == 1) & F.col(key).eqNullSafe(F.col("_first_key"))
+                 & F.col("_prev_key").eqNullSafe(F.col(key)) & F.col("_prev_vals").isNotNull())
+    out = [F.col(c) for c in df.columns]
+    out += [F.when(continues, F.col(f"_prev_vals.{c}")).otherwise(F.col(f"{prefix}{c}")).alias(f"{prefix}{c}")
+            for c in columns]
+    return joined.select(*out)
 
 
 def with_running_sum(df: DataFrame, key: str, order: Sequence[str], value: Column,
@@ -70,24 +90,31 @@ def with_running_agg(df: DataFrame, key: str, order: Sequence[str], value: Colum
                      partitions: int | None = None) -> DataFrame:
     """Add ``name``: the running ``sum`` or ``max`` of ``value`` over the key's
     rows before this one in ``order`` (and this one if ``include_current``).
-    NULL where no row contributes to a ``max``."""
+    NULL where no row contributes to a ``max``; 0 for an empty ``sum``."""
     agg = {"sum": F.sum, "max": F.max}[how]
-    combine = (lambda a, b: a + b) if how == "sum" else (lambda a, b: F.greatest(a, b))
     r = _ranged(df.withColumn("__v", value), key, order, partitions)
     order_cols = [F.col(c).asc_nulls_first() for c in order]
-    end = Window.currentRow if include_current else -1
-    local_w = (Window.partitionBy(_PID, key).orderBy(*order_cols)
-               .rowsBetween(Window.unboundedPreceding, end))
-    local = r.withColumn("__local", agg("__v").over(local_w))
-    totals = r.groupBy(_PID, key).agg(agg("__v").alias("__t"))
-    before_w = (Window.partitionBy(key).orderBy(_PID)
-                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(_PID, key, agg("__t").over(before_w).alias("__off"))
-    joined = local.alias("l").join(offsets.alias("o"),
-                                   (F.col(f"l.{_PID}") == F.col(f"o.{_PID}"))
-                                   & F.col(f"l.{key}").eqNullSafe(F.col(f"o.{key}")), "left")
+    upto = (Window.partitionBy(_PID, key).orderBy(*order_cols)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = r.withColumn("__incl", agg("__v").over(upto))
+    if not include_current:
+        before = upto.rowsBetween(Window.unboundedPreceding, -1)
+        local = local.withColumn("__local", agg("__v").over(before))
+    else:
+        local = local.withColumn("__local", F.col("__incl"))
+    # The last row's inclusive value is the key's total within the partition;
+    # a key running on across partitions collects them in order.
+    bounds = _boundaries(local, key, order, F.col("__incl"))
+    block = Window.partitionBy("_last_key").orderBy(_PID).rowsBetween(Window.unboundedPreceding, 0)
+    bounds = bounds.withColumn("_carry", agg("_vals").over(block))
+    by_pid = Window.orderBy(_PID)
+    bounds = bounds.withColumn("_prev_carry", F.lag("_carry").over(by_pid)).select(
+        _PID, "_first_key", "_prev_key", "_prev_carry")
+    joined = local.join(F.broadcast(bounds), _PID, "left")
+    continues = F.col(key).eqNullSafe(F.col("_first_key")) & F.col("_prev_key").eqNullSafe(F.col(key))
+    offset = F.when(continues, F.col("_prev_carry"))
     if how == "sum":
-        total = F.coalesce(F.col("l.__local"), F.lit(0)) + F.coalesce(F.col("o.__off"), F.lit(0))
+        total = F.coalesce(F.col("__local"), F.lit(0)) + F.coalesce(offset, F.lit(0))
     else:
-        total = combine(F.col("l.__local"), F.col("o.__off"))
-    return joined.select(*[F.col(f"l.{c}") for c in df.columns], total.alias(name))
+        total = F.greatest(F.col("__local"), offset)
+    return joined.select(*[F.col(c) for c in df.columns], total.alias(name))
