@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import finite, pct, strict_date
-from cohortkit.functions.frames import join_null_safe, salted_lookup_join
+from cohortkit.functions.frames import join_null_safe, lookup_join
 from cohortkit.functions.sequences import with_previous, with_running_sum
 from cohortkit.operators import contract as ct
 from cohortkit.operators import joins as jn
@@ -87,8 +87,10 @@ def episode_chains(spark: SparkSession, folder: str) -> DataFrame:
     episodes = numbered.groupBy("patient_id", "episode_no").agg(
         F.min("procedure_date").alias("episode_start"),
         F.count(F.lit(1)).alias("episode_size"))
-    # A busy patient's single long episode is a hot key: salt the join back.
-    return salted_lookup_join(numbered, episodes, ["patient_id", "episode_no"], ["procedure_id"]).select(
+    # The episode table is nearly as large as the rows, so copying it per salt
+    # would multiply the shuffle; a busy patient's long episode is instead a
+    # skewed partition that adaptive execution splits (salted without it).
+    return lookup_join(numbered, episodes, ["patient_id", "episode_no"]).select(
         "procedure_id", "patient_id", "procedure_date", "episode_no", "episode_start", "episode_size")
 
 
