@@ -18,7 +18,6 @@ from cohortkit.functions.frames import join_null_safe, lookup_join
 from cohortkit.functions.sequences import with_previous, with_running_sum
 from cohortkit.operators import contract as ct
 from cohortkit.operators import joins as jn
-from cohortkit.operators import standardize as st
 from cohortkit.plans.cohort import STRATUM, CohortRun
 from cohortkit.session import materialize
 

@@ -74,6 +74,8 @@ def cohort_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_build(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A table of the newest published cohort build of ``folder``."""
+    if table not in BUILD_TABLES:
+        raise ValueError(f"a cohort build writes {BUILD_TABLES}, not {table!r}")
     path = storage.latest_version(spark, output_root(spark, "cohort_build", folder))
     if path is None:
         raise FileNotFoundError("no published cohort build")
