@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.config import load_config
-from cohortkit.functions.columns import strict_date
+from cohortkit.functions.columns import pct, strict_date
 from cohortkit.functions.quantiles import exact_quantiles
 from cohortkit.operators import contract as ct
 from cohortkit.operators import joins as jn
@@ -150,8 +150,7 @@ def column_completeness(spark: SparkSession, folder: str) -> DataFrame:
         one = df.agg(*aggs)
         rows = [{"source_table": F.lit(table), "column_name": F.lit(c), "n_rows": F.col("n_rows"),
                  "n_null": F.col(f"n{i}"), "n_blank": F.col(f"b{i}"),
-                 "missing_pct": (F.col(f"n{i}") + F.col(f"b{i}")).cast("double")
-                 / F.col("n_rows").cast("double") * F.lit(100.0)}
+                 "missing_pct": pct(F.col(f"n{i}") + F.col(f"b{i}"), F.col("n_rows"))}
                 for i, c in enumerate(df.columns)]
         part = _stack(one, rows, ["source_table", "column_name", "n_rows", "n_null", "n_blank",
                                   "missing_pct"])
@@ -290,5 +289,5 @@ def hospital_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  *[F.count_if(F.col(n)).alias(f"n_{n}") for n in issues],
                  F.count_if(any_issue).alias("_any"))
-            .withColumn("issue_pct", F.col("_any").cast("double") / F.col("n_rows").cast("double") * F.lit(100.0))
+            .withColumn("issue_pct", pct(F.col("_any"), F.col("n_rows")))
             .drop("_any"))
