@@ -172,6 +172,9 @@ def cohort_incremental_refresh(spark: SparkSession, folder: str, period: str = "
         published = storage.latest_version(spark, f"{root}/cohort")
         if applied_any or published is None:
             _publish_refresh(spark, root, cfg, feeds_std, latest)
+    if storage.latest_version(spark, f"{root}/cohort") is None:
+        # Feeds without any rows: publish the (empty) cohort once.
+        _publish_refresh(spark, root, cfg, feeds_std, latest)
     return spark.read.parquet(f"{storage.latest_version(spark, f'{root}/cohort')}/summary") \
         .orderBy(F.col(STRATUM).asc_nulls_last())
 

@@ -107,9 +107,13 @@ def readmission_risk_model(spark: SparkSession, folder: str) -> DataFrame:
         VectorAssembler(inputCols=["_num_s", "_joint_oh", "_hosp_oh"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ]
+    out_cols = ["procedure_id", "patient_id", "hospital_id", STRATUM, "readmit_90day"]
+    if data.isEmpty():
+        return data.select(*out_cols, F.lit(None).cast("double").alias("readmit_probability"),
+                           F.lit(None).cast("int").alias("predicted_readmit"))
     model = Pipeline(stages=stages).fit(data)
     scored = model.transform(data)
-    return scored.select("procedure_id", "patient_id", "hospital_id", STRATUM, "readmit_90day",
+    return scored.select(*out_cols,
                          vector_to_array("probability")[1].alias("readmit_probability"),
                          F.col("prediction").cast("int").alias("predicted_readmit"))
 
@@ -130,7 +134,10 @@ def patient_clusters(spark: SparkSession, folder: str) -> DataFrame:
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=N_CLUSTERS, seed=CLUSTER_SEED, featuresCol="features", predictionCol="cluster"),
     ])
-    assigned = pipe.fit(data).transform(data).drop("_raw", "features")
+    if data.isEmpty():
+        assigned = data.withColumn("cluster", F.lit(None).cast("int"))
+    else:
+        assigned = pipe.fit(data).transform(data).drop("_raw", "features")
     profile = assigned.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("cluster_size"),
         *[F.avg(c).alias(f"cluster_mean_{c}") for c in NUMERIC_FEATURES])
@@ -175,6 +182,8 @@ def chained_imputation(spark: SparkSession, folder: str, rounds: int = IMPUTE_RO
             others = [c for c in cols if c != target]
             assembler = VectorAssembler(inputCols=others, outputCol="_f", handleInvalid="skip")
             train = assembler.transform(cur.where(~F.col(f"{target}_imputed")))
+            if train.isEmpty():
+                continue
             lr = LinearRegression(featuresCol="_f", labelCol=target, regParam=0.0)
             model = lr.fit(train)
             pred = model.transform(assembler.transform(cur)).withColumn(
