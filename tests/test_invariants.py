@@ -48,3 +48,23 @@ def test_plans_have_no_python_udfs_and_building_runs_no_job(spark, folder):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "EvalPython" not in plan
     assert outputs[0].where(F.col("n_count") > 0).count() > 0
+
+
+def test_empty_feeds_give_empty_results(spark, data_dir, tmp_path):
+    from cohortkit.plans import audits, build
+    src = f"{data_dir}/sf0.001"
+    empty = str(tmp_path / "empty")
+    for t in ("column_mappings", "value_mappings", "contract_rules"):
+        spark.read.parquet(f"{src}/{t}.parquet").write.parquet(f"{empty}/{t}.parquet")
+    for t in ("src_procedures", "src_readmissions", "src_patients"):
+        spark.read.parquet(f"{src}/{t}.parquet").limit(0).write.parquet(f"{empty}/{t}.parquet")
+    assert cohort.flagship_summary(spark, empty).count() == 0
+    assert cohort.cohort_features(spark, empty).count() == 0
+    ledger = cohort.cohort_ledger(spark, empty).collect()
+    assert [(r["left_rows"], r["output_rows"], r["unmatched_pct"]) for r in ledger] == [(0, 0, 0.0), (0, 0, 0.0)]
+    report = cohort.cohort_report(spark, empty).collect()
+    assert len(report) == 5 and report[0]["total"] == "0 (100.0%)" and report[0]["hip"] == "--"
+    fences = cohort.duration_fences(spark, empty).first()
+    assert fences["n_values"] == 0 and fences["q1"] is None and fences["n_below"] == 0
+    assert audits.column_completeness(spark, empty).where("missing_pct IS NOT NULL").count() == 0
+    assert build.cohort_build(spark, empty).count() == 0
