@@ -97,7 +97,8 @@ def merge_copies(entries: pa.Table) -> pa.Table:
             same[1:] = [row_id, i]
         rows[best] += rows[other]
         stays[other] = False
-    entries = entries.set_column(entries.schema.get_field_index("rows"), "rows", pa.array(rows))
+    place = entries.schema.get_field_index("rows")
+    entries = entries.set_column(place, entries.schema.field(place), pa.array(rows))
     return entries.filter(pa.array(stays))
 
 

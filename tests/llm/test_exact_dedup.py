@@ -5,6 +5,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from cohortkit.llm import exact_dedup
+from cohortkit.llm.corpus import ARROW_ROWS
 
 SCHEMA = "doc_id long, text string, key string, rows long"
 
@@ -41,6 +42,18 @@ def test_colliding_keys_are_told_apart_by_their_bytes(spark):
     assert len(found) == len(expected_groups(rows))
 
 
+def test_chains_go_on_across_batches(spark):
+    rows, docs = sample(spark)
+    before = spark.conf.get(ARROW_ROWS)
+    spark.conf.set(ARROW_ROWS, 3)
+    try:
+        found = exact_dedup.distinct_texts(docs, ["key"], key=lambda t: F.length(t).cast("long")).collect()
+    finally:
+        spark.conf.set(ARROW_ROWS, before)
+    assert {r["text"]: (r["id"], r["rows"]) for r in found} == expected_groups(rows)
+    assert len(found) == len(expected_groups(rows))
+
+
 def test_survivors_keep_their_own_columns(spark):
     rows, docs = sample(spark)
     left = exact_dedup.drop_copies(docs)
