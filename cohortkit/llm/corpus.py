@@ -28,3 +28,14 @@ def id_remainder(column: str, modulus: int) -> Column:
     """CRC-32 of the id written as text, modulo ``modulus``: a fixed split of
     rows into folds.  A NULL id counts as empty text."""
     return F.pmod(F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")), F.lit(modulus))
+
+
+def bounded_sample(rows: DataFrame, order: Column, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` rows, the first by the 64-bit hash ``order``.
+
+    A count gives the range of hashes that holds them with a margin, so tasks
+    pass on few rows more than are kept, however many there are.
+    """
+    share = min(1.0, 1.2 * (max_rows + 100) / max(1, rows.count()))
+    highest = min((1 << 63) - 1, int(share * (1 << 64)) - (1 << 63))
+    return rows.where(order <= highest).orderBy(order).limit(max_rows)

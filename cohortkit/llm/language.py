@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.corpus import id_remainder, read_table
+from cohortkit.llm.corpus import bounded_sample, id_remainder, read_table
 from cohortkit.llm.shingles import scramble
 from cohortkit.session import materialize
 
@@ -108,7 +108,7 @@ def fit(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> LanguageModel
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
     idf = inverse_frequencies(labelled)
     order = F.xxhash64("text", "lang")
-    sample = materialize(labelled.orderBy(order).limit(max_rows).withColumn("spread", F.shiftrightunsigned(order, 8)),
+    sample = materialize(bounded_sample(labelled, order, max_rows).withColumn("spread", F.shiftrightunsigned(order, 8)),
                          "language-sample")
     languages = [r["lang"] for r in sample.select("lang").distinct().orderBy("lang").collect()]
     if not languages:

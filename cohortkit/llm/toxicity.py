@@ -19,7 +19,7 @@ import zstandard as zstd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.corpus import id_remainder, read_table, text_or_empty
+from cohortkit.llm.corpus import bounded_sample, id_remainder, read_table, text_or_empty
 from cohortkit.session import materialize
 
 MAX_TRAINING_ROWS = 20_000      # labelled documents the classifier is fitted on
@@ -110,8 +110,9 @@ def fit(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel
     """Fit on ``text`` and ``toxic`` (0 or 1).  At most ``max_rows`` rows are
     used, the first by a hash of their text; rows without a label are left
     out.  Without any labelled row, every text scores 0.5."""
-    sample = materialize(labelled.where("toxic is not null").select(text_or_empty().alias("text"), "toxic")
-                         .orderBy(F.xxhash64("text"), "toxic").limit(max_rows).repartition(SAMPLE_TASKS, "text"), "toxicity-sample")
+    labelled = labelled.where("toxic is not null").select(text_or_empty().alias("text"), "toxic")
+    sample = materialize(bounded_sample(labelled, F.xxhash64("text", "toxic"), max_rows)
+                         .repartition(SAMPLE_TASKS, "text"), "toxicity-sample")
     position = F.expr(f"""transform(sequence(1, {PASSAGES_PER_TEXT}), i ->
         substring(text, cast(1 + pmod(xxhash64(text, i), greatest(length(text) - {WINDOW}, 1)) as int), {WINDOW}))""")
     ordinary = [r["p"].lower().encode() for r in sample.where("toxic = 0").select(F.explode(position).alias("p"))
