@@ -115,18 +115,21 @@ def exact_quantiles(df: DataFrame, value, probs: Sequence[float] = (), by: Seque
         .select(*by, "_n", "_t.*"))
     targets = all_targets.where(F.col("tid").isNotNull()).drop("_n")
 
+    # Equal values are counted before anything is joined: the shuffle spreads a
+    # large group by value, and only distinct values meet the wanted ranks.
+    counted = vals.where(F.col("_x").isNotNull()).groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_w"))
     if by:
         # A few rows per group: broadcast once measured small, else salted.
-        joined = lookup_join(vals.where(F.col("_x").isNotNull()), targets, by, how="inner")
+        joined = lookup_join(counted, targets, by, how="inner")
     else:
         # One row per wanted rank: a proven bound, so broadcasting is safe.
-        joined = vals.where(F.col("_x").isNotNull()).crossJoin(F.broadcast(targets))
+        joined = counted.crossJoin(F.broadcast(targets))
 
     below = F.col("lo").isNotNull() & (F.col("_x") < F.col("lo"))
     in_range = F.col("hi").isNull() | (F.col("_x") <= F.col("hi"))
     hist = (joined.where(in_range)
             .groupBy(*by, "tid", "k", F.when(~below, F.col("_x")).alias("_v"))
-            .agg(F.count(F.lit(1)).alias("_c")))
+            .agg(F.sum("_w").alias("_c")))
     w = (Window.partitionBy(*by, "tid").orderBy(F.col("_v").asc_nulls_first())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     located = (hist.withColumn("_cum", F.sum("_c").over(w))
@@ -150,7 +153,8 @@ def exact_quantiles(df: DataFrame, value, probs: Sequence[float] = (), by: Seque
             # Interpolate from the nearer neighbour, which keeps the result
             # exact at both ends of the interval.
             v = F.when(t >= F.lit(0.5), b - (b - a) * (F.lit(1.0) - t)).otherwise(a + (b - a) * t)
-        out_cols.append(F.when(F.col("_n") > 0, v).cast("double").alias(name))
+        missed = F.raise_error(F.lit(f"no value found at the rank of {name}")).cast("double")
+        out_cols.append(F.when(F.col("_n") > 0, F.coalesce(v.cast("double"), missed)).alias(name))
     counts = all_targets.select(*by, "_n").distinct()
     if by:
         result = join_null_safe(counts, picked, by, "left")

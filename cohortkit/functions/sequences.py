@@ -14,9 +14,9 @@ and last key and the last key's final value.  A window over that table
 boundaries, and the table is broadcast back, so the rows are never shuffled
 a third time.
 
-Partitions are numbered after the range shuffle with ``spark_partition_id``;
-Spark's range partitioner samples its bounds deterministically, so a retried
-task lands the same rows in the same partition.
+Rows are written once together with the number of their range partition, and
+every later step reads that copy.  Planning the range shuffle again could
+sample other bounds and number the rows differently.
 """
 
 from __future__ import annotations
@@ -26,13 +26,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortkit.session import materialize
+
 _PID = "__pid"
 
 
 def _ranged(df: DataFrame, key: str, order: Sequence[str], partitions: int | None) -> DataFrame:
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(key).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order]
-    return df.repartitionByRange(n, *sort_cols).withColumn(_PID, F.spark_partition_id())
+    return materialize(df.repartitionByRange(n, *sort_cols).withColumn(_PID, F.spark_partition_id()), "ranged")
 
 
 def _position(key: str, order: Sequence[str]) -> Column:

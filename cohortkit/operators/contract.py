@@ -48,7 +48,8 @@ def check_range(c: Column, lo: float | None, hi: float | None) -> Column:
 
 
 def check_isin(c: Column, allowed) -> Column:
-    return c.isNull() | c.cast("string").isin(list(allowed))
+    """NULL elements of ``allowed`` allow nothing more: a NULL value passes anyway."""
+    return c.isNull() | c.cast("string").isin([a for a in allowed if a is not None])
 
 
 def check_regex(c: Column, pattern: str) -> Column:

@@ -7,11 +7,11 @@ The current table is kept as a log-structured pair:
   and published atomically.  A batch id that is already present is skipped,
   so merging a batch twice is a no-op and a restarted job resumes after the
   last committed batch.
-* ``snapshot/version=<id>`` - an occasional compaction of the snapshot and
-  the logs before it.
+* ``snapshot/version=<id>`` - an occasional compaction of the last snapshot and
+  the logs since, with the ids of all batches it contains.
 
 ``current()`` is the newest row per key over the latest snapshot and the
-logs after it: one partial-then-final top-1 per key, so the cost of a merge
+logs it lacks: one partial-then-final top-1 per key, so the cost of a merge
 is the size of the batch, not of the table.
 """
 
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators.standardize import latest_per_key
+from cohortkit.session import new_run_id
 from cohortkit.sources import storage
 
 BATCH_PREFIX = "batch="
@@ -69,10 +70,13 @@ class KeyedTable:
         return True
 
     def _parts(self) -> tuple[str | None, list[str]]:
+        """The newest snapshot's rows and the batches it does not contain, in
+        whatever order their ids sort."""
         snap = storage.latest_version(self.spark, self._snapshot)
-        upto = snap.rsplit(storage.VERSION_PREFIX, 1)[1] if snap else None
-        logs = [b for b in self.committed_batches() if upto is None or b > upto]
-        return snap, logs
+        if snap is None:
+            return None, self.committed_batches()
+        inside = {r["batch"] for r in self.spark.read.schema("batch string").parquet(f"{snap}/batches").collect()}
+        return f"{snap}/rows", [b for b in self.committed_batches() if b not in inside]
 
     def current(self, schema=None) -> DataFrame:
         """The newest row per key over everything merged so far."""
@@ -87,24 +91,38 @@ class KeyedTable:
         return latest_per_key(merged, [self.key], self.order)
 
     def compact(self) -> str | None:
-        """Fold the logs into a new snapshot named after the last batch."""
-        _, logs = self._parts()
-        if not logs:
+        """Fold the logs into a new snapshot."""
+        if not self._parts()[1]:
             return None
-        return storage.publish(self.spark, self._snapshot, logs[-1],
-                               storage.write_parquet(self.current()))
+        inside, rows = [(b,) for b in self.committed_batches()], self.current()
 
+        def write(staging: str) -> None:
+            rows.write.parquet(f"{staging}/rows")
+            self.spark.createDataFrame(inside, "batch string").coalesce(1).write.parquet(f"{staging}/batches")
 
-def load_batches(df: DataFrame, loaded_at: str = "loaded_at", period: str = "year") -> list[tuple[str, DataFrame]]:
+        return storage.publish(self.spark, self._snapshot, new_run_id(), write)
+
+
+def load_batches(df: DataFrame, loaded_at: str = "loaded_at", period: str = "year",
+                 after: int | None = None) -> list[tuple[str, DataFrame]]:
     """Split a feed into its loads by calendar ``period`` of the load instant
-    (``year``, ``quarter`` or ``month``), in load order.  Only the distinct
-    period labels reach the driver."""
-    fmt = {"year": "yyyy", "month": "yyyy-MM"}.get(period)
-    if period == "quarter":
-        label = F.concat(F.year(loaded_at).cast("string"), F.lit("-Q"), F.quarter(loaded_at).cast("string"))
-    elif fmt:
-        label = F.date_format(loaded_at, fmt)
-    else:
+    (``year``, ``quarter`` or ``month``), in load order.  With ``after`` (an
+    instant in microseconds), only later loads count.
+
+    Each batch is named by its period and last instant and filtered by a range
+    of instants, which Parquet scans can use.  Only one row per period reaches
+    the driver."""
+    if period not in ("year", "quarter", "month"):
         raise ValueError(f"unknown period {period!r}")
-    labels = sorted(r[0] for r in df.select(label.alias("_b")).distinct().collect() if r[0] is not None)
-    return [(b, df.where(label == F.lit(b))) for b in labels]
+    micros = F.unix_micros(loaded_at)
+    if after is not None:
+        df = df.where(F.col(loaded_at) > F.timestamp_micros(F.lit(after)))
+    spans = (df.where(F.col(loaded_at).isNotNull()).groupBy(F.date_trunc(period, loaded_at).alias("_b"))
+             .agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).orderBy("_b").collect())
+    return [(f"{r['_b']:%Y-%m}-{r['hi']:017d}", df.where(F.col(loaded_at).between(
+        F.timestamp_micros(F.lit(r["lo"])), F.timestamp_micros(F.lit(r["hi"]))))) for r in spans]
+
+
+def last_instant(batch_id: str) -> int:
+    """The last load instant, in microseconds, of a batch of ``load_batches``."""
+    return int(batch_id.rsplit("-", 1)[1])

@@ -61,8 +61,13 @@ SAMPLE_SEED = 20240101
 def stratified_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each row independently with probability ``fraction``; repeated
     rows are drawn separately, and every stratum is sampled at the same rate.
-    The same seed and input give the same sample."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    The same seed and rows give the same sample, however they are partitioned:
+    identical rows are numbered, and a hash of the whole row, its number and the
+    seed decides."""
+    row = F.xxhash64(*[F.col(c) for c in df.columns])
+    number = F.row_number().over(Window.partitionBy(*df.columns).orderBy(F.lit(0)))
+    draw = F.pmod(F.xxhash64(row, "_number", F.lit(seed)), F.lit(1 << 40))
+    return df.withColumn("_number", number).where(draw < int(fraction * (1 << 40))).drop("_number")
 
 
 def stratified_cohort_sample(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,27 +10,23 @@ publishes a complete new version.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.config import load_config
+from cohortkit.operators import contract as ct
 from cohortkit.operators import standardize as st
-from cohortkit.operators.upsert import KeyedTable, load_batches
+from cohortkit.operators.upsert import BATCH_PREFIX, KeyedTable, last_instant, load_batches
 from cohortkit.plans.cohort import (FEATURE_COLUMNS, PATIENT_COLUMNS, PROCEDURE_COLUMNS,
-                                    READMISSION_COLUMNS, STRATUM, CohortRun)
+                                    READMISSION_COLUMNS, STRATUM, CohortRun, output_root)
 from cohortkit.session import new_run_id, work_root
 from cohortkit.sources import feeds, storage
 
 # Output tables of a cohort build, in the order they are written.
 BUILD_TABLES = ("procedures", "readmissions", "patients", "latest", "clean", "quarantine",
-                "imputed", "ledger", "summary", "report")
-
-
-def output_root(spark: SparkSession, job: str, folder: str) -> str:
-    """Where ``job`` keeps its outputs for the feeds of ``folder``."""
-    paths = [feeds.table_path(folder, t) for t in (*feeds.RAW_FEEDS, feeds.COLUMN_MAPPINGS,
-                                                   feeds.VALUE_MAPPINGS, feeds.CONTRACT_RULES)]
-    return f"{work_root(spark)}/cohortkit/{job}/{storage.fingerprint(spark, paths)}"
+                "reasons", "imputed", "ledger", "summary", "report")
 
 
 def write_cohort(run: CohortRun, staging: str) -> None:
@@ -41,6 +37,7 @@ def write_cohort(run: CohortRun, staging: str) -> None:
         "latest": run.latest.select(*PROCEDURE_COLUMNS),
         "clean": run.clean,
         "quarantine": run.quarantine,
+        "reasons": ct.quarantine_reasons(run.features, run.cfg.contract),
         "imputed": run.imputed,
         "ledger": run.ledger,
         "summary": run.summary,
@@ -133,62 +130,69 @@ def patient_upsert(spark: SparkSession, folder: str, period: str = "year") -> Da
 
 
 def cohort_incremental_refresh(spark: SparkSession, folder: str, period: str = "year") -> DataFrame:
-    """Apply the three feeds' loads in batches and refresh the cohort after
-    each, ending equal to a full build on everything loaded.
-
-    Standardized feeds grow by appending each new batch once; the latest
-    procedure per patient is maintained as a keyed table (a new batch only
-    touches its own patients).  Joins, fences, medians and summaries depend
-    on every row, so they are rebuilt from the maintained tables and the
-    cohort tables are published as a new version after each refresh.
-    Applied batches are recorded per feed, so a repeated or resumed refresh
-    skips them.
+    """Apply the loads that landed since the last call and refresh the cohort,
+    ending equal to a full build on everything loaded.
+
+    The state belongs to the folder, so new rows continue it.  Only rows loaded
+    after a feed's last applied instant are read; they are appended as batches,
+    each committed by one rename.  The latest procedure per patient is a keyed
+    table that merges every committed batch it lacks.  Joins, fences, medians
+    and summaries depend on every row, so they are rebuilt once, and published
+    together with the batches they contain.  Each step compares its own record
+    with the one before it, so a run that stopped anywhere is completed by the
+    next.
     """
     cfg = load_config(spark, folder)
-    raw = feeds.read_feeds(spark, folder)
-    base = CohortRun(raw, cfg)
-    root = output_root(spark, "cohort_incremental_refresh", folder)
-    feeds_std = {"procedures": (base.procedures.select(*PROCEDURE_COLUMNS), PROCEDURE_COLUMNS),
-                 "readmissions": (base.readmissions.select(*READMISSION_COLUMNS), READMISSION_COLUMNS),
-                 "patients": (base.patients.select(*PATIENT_COLUMNS), PATIENT_COLUMNS)}
-    latest = KeyedTable(spark, f"{root}/latest", "patient_id", st.latest_procedure_order(),
-                        PROCEDURE_COLUMNS)
-    batches = {name: dict(load_batches(df, "loaded_at", period)) for name, (df, _) in feeds_std.items()}
-    labels = sorted({b for bs in batches.values() for b in bs})
-    for label in labels:
-        applied_any = False
-        for name, (df, cols) in feeds_std.items():
-            batch = batches[name].get(label)
-            log_root = f"{root}/feeds/{name}"
-            done = set(storage.list_dirs(spark, log_root, "batch="))
-            if batch is None or f"batch={label}" in done:
-                continue
-            stage = f"{log_root}/{storage.STAGING_PREFIX}{label}-{new_run_id()}"
-            batch.select(*cols).write.parquet(stage)
-            storage.rename(spark, stage, f"{log_root}/batch={label}")
-            applied_any = True
-            if name == "procedures":
-                latest.merge(label, spark.read.parquet(f"{log_root}/batch={label}"))
-        published = storage.latest_version(spark, f"{root}/cohort")
-        if applied_any or published is None:
-            _publish_refresh(spark, root, cfg, feeds_std, latest)
-    if storage.latest_version(spark, f"{root}/cohort") is None:
-        # Feeds without any rows: publish the (empty) cohort once.
-        _publish_refresh(spark, root, cfg, feeds_std, latest)
-    return spark.read.parquet(f"{storage.latest_version(spark, f'{root}/cohort')}/summary") \
-        .orderBy(F.col(STRATUM).asc_nulls_last())
-
-
-def _publish_refresh(spark, root, cfg, feeds_std, latest: KeyedTable) -> None:
-    def read_feed(name, cols, schema):
-        log_root = f"{root}/feeds/{name}"
-        parts = [f"{log_root}/{d}" for d in storage.list_dirs(spark, log_root, "batch=")]
-        if not parts:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(*parts).select(*cols)
-    frames = {n: read_feed(n, cols, df.select(*cols).schema) for n, (df, cols) in feeds_std.items()}
-    run = CohortRun.from_standardized(frames["procedures"], frames["readmissions"], frames["patients"],
-                                      cfg, materialize=True,
-                                      latest=latest.current(schema=frames["procedures"].schema))
-    storage.publish(spark, f"{root}/cohort", new_run_id(), lambda staging: write_cohort(run, staging))
+    base = CohortRun(feeds.read_feeds(spark, folder), cfg)
+    root = f"{work_root(spark)}/cohortkit/cohort_incremental_refresh/{hashlib.sha1(folder.encode()).hexdigest()[:16]}"
+    standardized = {"procedures": base.procedures.select(*PROCEDURE_COLUMNS),
+                    "readmissions": base.readmissions.select(*READMISSION_COLUMNS),
+                    "patients": base.patients.select(*PATIENT_COLUMNS)}
+    applied = {name: append_new_loads(df, f"{root}/feeds/{name}", period) for name, df in standardized.items()}
+
+    latest = KeyedTable(spark, f"{root}/latest", "patient_id", st.latest_procedure_order(), PROCEDURE_COLUMNS)
+    merged = set(latest.committed_batches())
+    for batch in applied["procedures"]:
+        if batch not in merged:
+            latest.merge(batch, spark.read.parquet(f"{root}/feeds/procedures/{BATCH_PREFIX}{batch}"))
+
+    rules = storage.fingerprint(spark, [feeds.table_path(folder, t) for t in (
+        feeds.COLUMN_MAPPINGS, feeds.VALUE_MAPPINGS, feeds.CONTRACT_RULES)])
+    contents = {("configuration", rules), *((name, b) for name, batches in applied.items() for b in batches)}
+    published = storage.latest_version(spark, f"{root}/cohort")
+    if published is None or contents != {tuple(r) for r in spark.read.parquet(f"{published}/contents").collect()}:
+        published = _publish_refresh(spark, root, cfg, standardized, applied, latest, contents)
+    return spark.read.parquet(f"{published}/summary").orderBy(F.col(STRATUM).asc_nulls_last())
+
+
+def append_new_loads(feed: DataFrame, log: str, period: str) -> list[str]:
+    """Append the rows loaded after the last batch of ``log``; returns the ids
+    of all batches, in load order."""
+    spark = feed.sparkSession
+
+    def committed() -> list[str]:
+        return [d.removeprefix(BATCH_PREFIX) for d in storage.list_dirs(spark, log, BATCH_PREFIX)]
+
+    after = max(map(last_instant, committed()), default=None)
+    for batch, rows in load_batches(feed, "loaded_at", period, after):
+        staging = f"{log}/{storage.STAGING_PREFIX}{batch}-{new_run_id()}"
+        rows.write.parquet(staging)
+        storage.rename(spark, staging, f"{log}/{BATCH_PREFIX}{batch}")
+    return sorted(committed(), key=last_instant)
+
+
+def _publish_refresh(spark, root, cfg, standardized, applied, latest: KeyedTable, contents: set) -> str:
+    def read_feed(name: str) -> DataFrame:
+        schema = standardized[name].schema
+        paths = [f"{root}/feeds/{name}/{BATCH_PREFIX}{b}" for b in applied[name]]
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+    frames = {name: read_feed(name) for name in standardized}
+    run = CohortRun.from_standardized(frames["procedures"], frames["readmissions"], frames["patients"], cfg,
+                                      materialize=True, latest=latest.current(schema=frames["procedures"].schema))
+
+    def write(staging: str) -> None:
+        write_cohort(run, staging)
+        spark.createDataFrame(sorted(contents), "part string, batch string").coalesce(1).write.parquet(f"{staging}/contents")
 
+    return storage.publish(spark, f"{root}/cohort", new_run_id(), write)

@@ -29,7 +29,7 @@ from cohortkit.operators import joins as jn
 from cohortkit.operators import measures as ms
 from cohortkit.operators import standardize as st
 from cohortkit.operators import summaries as sm
-from cohortkit.session import materialize, materialize_to
+from cohortkit.session import materialize, materialize_to, new_run_id, work_root
 from cohortkit.sources import feeds, storage
 
 PROCEDURE_COLUMNS = ["procedure_id", "patient_id", "hospital_id", "procedure_date", "joint_type",
@@ -232,19 +232,31 @@ def _run(spark: SparkSession, folder: str, materialize: bool = True) -> CohortRu
     return CohortRun.from_folder(spark, folder, materialize)
 
 
+def output_root(spark: SparkSession, job: str, folder: str) -> str:
+    """Where ``job`` keeps its outputs for the feeds of ``folder``."""
+    paths = [feeds.table_path(folder, t) for t in (*feeds.RAW_FEEDS, feeds.COLUMN_MAPPINGS,
+                                                   feeds.VALUE_MAPPINGS, feeds.CONTRACT_RULES)]
+    return f"{work_root(spark)}/cohortkit/{job}/{storage.fingerprint(spark, paths)}"
+
+
+def _published(spark: SparkSession, folder: str, table: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as a new version of ``table`` and return it read back."""
+    return storage.publish_table(df, f"{output_root(spark, 'tables', folder)}/{table}", new_run_id())
+
+
 def standardize_procedures_job(spark: SparkSession, folder: str) -> DataFrame:
     """The procedure feed renamed, joint codes labelled, dates parsed."""
-    return _run(spark, folder).procedures.select(*PROCEDURE_COLUMNS)
+    return _published(spark, folder, "procedures", _run(spark, folder).procedures.select(*PROCEDURE_COLUMNS))
 
 
 def standardize_readmissions_job(spark: SparkSession, folder: str) -> DataFrame:
     """The readmission feed renamed; values copied exactly."""
-    return _run(spark, folder).readmissions.select(*READMISSION_COLUMNS)
+    return _published(spark, folder, "readmissions", _run(spark, folder).readmissions.select(*READMISSION_COLUMNS))
 
 
 def standardize_patients_job(spark: SparkSession, folder: str) -> DataFrame:
     """The patient baseline feed renamed; values copied exactly."""
-    return _run(spark, folder).patients.select(*PATIENT_COLUMNS)
+    return _published(spark, folder, "patients", _run(spark, folder).patients.select(*PATIENT_COLUMNS))
 
 
 def latest_procedure_per_patient(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,22 +282,22 @@ def cohort_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Feature rows passing every contract rule."""
-    return _run(spark, folder).clean
+    return _published(spark, folder, "clean", _run(spark, folder).clean)
 
 
 def cohort_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Feature rows failing at least one contract rule."""
-    return _run(spark, folder).quarantine
+    return _published(spark, folder, "quarantine", _run(spark, folder).quarantine)
 
 
 def cohort_imputed(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined rows with missing or sentinel BMI filled from clean medians."""
-    return _run(spark, folder).imputed
+    return _published(spark, folder, "imputed", _run(spark, folder).imputed)
 
 
 def cohort_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Audit rows of the two cohort joins."""
-    return _run(spark, folder).ledger
+    return _published(spark, folder, "ledger", _run(spark, folder).ledger)
 
 
 def stratum_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,7 +313,7 @@ def flagship_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_report(spark: SparkSession, folder: str) -> DataFrame:
     """The formatted descriptive table of the clean cohort."""
-    return _run(spark, folder).report
+    return _published(spark, folder, "report", _run(spark, folder).report)
 
 
 def cohort_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,7 +336,7 @@ def rule_failures(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """The checks each quarantined row fails."""
     run = _run(spark, folder)
-    return ct.quarantine_reasons(run.features, run.cfg.contract)
+    return _published(spark, folder, "reasons", ct.quarantine_reasons(run.features, run.cfg.contract))
 
 
 def stratum_medians(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,8 @@ scales with the cluster rather than with one machine.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -50,8 +52,7 @@ def bmi_age_regression(spark: SparkSession, folder: str) -> DataFrame:
     return least_squares_by_group(clean, "bmi", "age_at_procedure", [STRATUM])
 
 
-def iterated_iqr_trimming(spark: SparkSession, folder: str, k: float = 1.5,
-                          max_rounds: int = 100) -> DataFrame:
+def iterated_iqr_trimming(spark: SparkSession, folder: str, k: float = 1.5) -> DataFrame:
     """Repeat IQR fencing of duration, removing values outside the fences each
     round, until a round removes nothing (that round included).
 
@@ -63,7 +64,7 @@ def iterated_iqr_trimming(spark: SparkSession, folder: str, k: float = 1.5,
     values = materialize(procs.select(finite(DURATION).alias("v")).where(F.col("v").isNotNull()), "durations")
     rounds = []
     keep = F.lit(True)
-    for rnd in range(1, max_rounds + 1):
+    for rnd in itertools.count(1):      # every other round removes a value, so this ends
         current = values.where(keep)
         q = exact_quantiles(current, "v", [0.25, 0.75], names=["q1", "q3"])
         iqr = F.col("q3") - F.col("q1")

@@ -9,6 +9,7 @@ ABFS, ...), so every executor and a restarted driver can see it.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -60,9 +61,9 @@ def work_root(spark: SparkSession) -> str:
 
 
 def new_run_id() -> str:
-    """A sortable, unique id for one run of a job."""
-    import time
-    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    """A unique id that sorts by time for one run of a job."""
+    now = time.time_ns()
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime(now // 10**9))}.{now % 10**9:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def materialize_to(df, name: str = "stage"):

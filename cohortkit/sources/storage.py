@@ -53,14 +53,18 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short id of input files from their paths, sizes and modification
-    times (metadata only), to key outputs derived from them."""
+    times (metadata only; a folder counts by all files in it), to key outputs derived from them."""
     h = hashlib.sha1()
     for path in paths:
         fs, p = _fs(spark, path)
         h.update(path.encode())
         if fs.exists(p):
-            s = fs.getFileStatus(p)
-            h.update(f"{s.getLen()}:{s.getModificationTime()}".encode())
+            files = fs.listFiles(p, True)
+            found = []
+            while files.hasNext():
+                s = files.next()
+                found.append(f"{s.getPath()}:{s.getLen()}:{s.getModificationTime()}")
+            h.update("\n".join(sorted(found)).encode())
     return h.hexdigest()[:16]
 
 
@@ -88,6 +92,12 @@ def write_parquet(df: DataFrame) -> Callable[[str], None]:
     return lambda path: df.write.mode("errorifexists").parquet(path)
 
 
+def publish_table(df: DataFrame, table_root: str, run_id: str) -> DataFrame:
+    """Publish ``df`` as a version of ``table_root`` and return it read back."""
+    path = publish(df.sparkSession, table_root, run_id, write_parquet(df))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_latest(spark: SparkSession, table_root: str, schema=None) -> DataFrame:
     path = latest_version(spark, table_root)
     if path is None:

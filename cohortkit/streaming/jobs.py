@@ -84,16 +84,12 @@ def standardize_procedures_stream(spark: SparkSession, landing: str, out: str,
     return spark.read.schema(rows.schema).parquet(f"{out}/sink")
 
 
-DEDUP_HORIZON = "1 day"
-
-
 def dedup_procedures_stream(spark: SparkSession, landing: str, out: str, cfg: CohortConfig) -> DataFrame:
-    """Keep each (procedure id, load instant) once.  Copies share their load
-    instant and the feed arrives in load order, so seen keys older than the
-    event-time watermark on ``loaded_at`` can be dropped from state."""
+    """Keep each (procedure id, load instant) once, however late a file lands.
+    The seen keys stay in the state store; no watermark drops late rows."""
     rows = ch.standardize_procedures(read_feed_stream(spark, landing, feeds.PROCEDURES), cfg) \
         .select(*ch.PROCEDURE_COLUMNS)
-    deduped = rows.withWatermark("loaded_at", DEDUP_HORIZON).dropDuplicates(["procedure_id", "loaded_at"])
+    deduped = rows.dropDuplicates(["procedure_id", "loaded_at"])
     run_available(deduped.writeStream.format("parquet").option("path", f"{out}/sink"),
                   f"{out}/checkpoint")
     return spark.read.schema(rows.schema).parquet(f"{out}/sink")
@@ -155,16 +151,20 @@ def latest_per_patient_stream(spark: SparkSession, landing: str, out: str, cfg:
 LATE_AFTER_DAYS = 7
 
 
-def late_flags(rows: DataFrame, prior_max: DataFrame | None = None) -> DataFrame:
+def latest_by_instant(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("loaded_at").agg(F.max("procedure_date").alias("_d"))
+
+
+def late_flags(rows: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Each row's watermark (the latest procedure date among rows loaded
-    strictly earlier, minus seven days; ``prior_max`` carries that date from
-    earlier batches) and whether its date is before it."""
-    instants = rows.groupBy("loaded_at").agg(F.max("procedure_date").alias("_d"))
+    strictly earlier, minus seven days) and whether its date is before it.
+    ``earlier`` has the latest date of every load instant of earlier batches;
+    an instant may go on in this one."""
+    instants = latest_by_instant(rows)
+    if earlier is not None:
+        instants = instants.union(earlier.select("loaded_at", "_d")).groupBy("loaded_at").agg(F.max("_d").alias("_d"))
     running = with_running_agg(instants.withColumn("_all", F.lit(0)), "_all", ["loaded_at"],
                                F.col("_d"), "_before", "max", include_current=False)
-    if prior_max is not None:
-        running = running.crossJoin(F.broadcast(prior_max)).withColumn(
-            "_before", F.greatest("_before", "_prior")).drop("_prior")
     marks = running.select("loaded_at", F.date_sub("_before", LATE_AFTER_DAYS).alias("watermark"))
     # One row per load instant; joined back on it.
     out = rows.join(marks, "loaded_at", "left")
@@ -174,21 +174,20 @@ def late_flags(rows: DataFrame, prior_max: DataFrame | None = None) -> DataFrame
 
 def late_rows_stream(spark: SparkSession, landing: str, out: str, cfg: CohortConfig) -> DataFrame:
     """Split rows into on-time and late against the seven-day watermark;
-    late rows go to their own sink.  The latest date seen so far is kept
-    per micro-batch, so restarts resume with it."""
+    late rows go to their own sink.  The latest date of each load instant is
+    kept per micro-batch, so restarts resume with it."""
     rows = ch.standardize_procedures(read_feed_stream(spark, landing, feeds.PROCEDURES), cfg)
     schema = "procedure_id string, patient_id string, procedure_date date, loaded_at timestamp, " \
              "watermark date, late boolean"
 
     def split(batch: DataFrame, epoch: int) -> None:
-        prior = _read_epochs(spark, f"{out}/maxdate", "_prior date, _epoch long") \
-            .where(F.col("_epoch") < epoch).agg(F.max("_prior").alias("_prior"))
+        prior = _read_epochs(spark, f"{out}/maxdate", "loaded_at timestamp, _d date, _epoch long") \
+            .where(F.col("_epoch") < epoch)
         flagged = late_flags(batch, prior).persist()
         _once(spark, f"{out}/on_time", epoch, lambda p: flagged.where(~F.col("late")).write.parquet(p))
         _once(spark, f"{out}/late", epoch, lambda p: flagged.where(F.col("late")).write.parquet(p))
-        _once(spark, f"{out}/maxdate", epoch, lambda p: batch.agg(
-            F.max("procedure_date").alias("_prior"), F.lit(epoch).cast("long").alias("_epoch"))
-            .write.parquet(p))
+        _once(spark, f"{out}/maxdate", epoch, lambda p: latest_by_instant(batch)
+              .withColumn("_epoch", F.lit(epoch).cast("long")).write.parquet(p))
         flagged.unpersist()
 
     run_available(rows.writeStream.foreachBatch(split), f"{out}/checkpoint")
