@@ -74,21 +74,23 @@ class TemplateIndex:
                 block = 1 << int(len(shingles) - 1).bit_length()
                 for value in permuted(shingles, slice(None)).min(axis=1).tolist():
                     self.bands[block][value].add(n)
-        self.values = {block: np.array(sorted(at), dtype=np.uint64) for block, at in sorted(self.bands.items())}
+        self.blocks = sorted(self.bands)
+        self.endings = {block: np.zeros(1 << 16, dtype=bool) for block in self.blocks}    # last 16 bits of band values
+        for block, at in self.bands.items():
+            self.endings[block][np.array(list(at), dtype=np.uint64).astype(np.uint16)] = True
 
     def retrieve(self, shingles: np.ndarray) -> set[tuple[int, int, int]]:
         """(template, first shingle, end) of every window that shares a band."""
         found, together = set(), max(1, (1 << 20) // len(shingles))
         for band in range(0, BANDS, together):
             low, size = permuted(shingles, slice(band, band + together)), 1
-            for block, values in self.values.items():
+            for block in self.blocks:
                 if block > size and low.shape[1] > 1:
                     low = np.minimum.reduceat(low, np.arange(0, low.shape[1], block // size), axis=1)
                     size = block
                 windows = np.minimum(low[:, :-1], low[:, 1:]) if low.shape[1] > 1 else low
-                at = np.minimum(np.searchsorted(values, windows), len(values) - 1)
-                for b, w in zip(*np.nonzero(values[at] == windows)):
-                    for n in self.bands[block][int(windows[b, w])]:
+                for b, w in zip(*np.nonzero(self.endings[block][windows.astype(np.uint16)])):
+                    for n in self.bands[block].get(int(windows[b, w]), ()):
                         found.add((n, int(w) * size, (int(w) + 2) * size))
         return found
 
