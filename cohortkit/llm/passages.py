@@ -60,9 +60,12 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     texts = docs.select("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"), "text").where("text != ''")
     units = materialize(texts.mapInPandas(
         _units, "doc_id long, text_hash long, place int, start int, end int, words int, digest long"), "text-units")
-    rank = F.struct(F.col("doc_id").isNull().alias("last"), *DOCUMENT, "place")
-    first = (units.groupBy("digest").agg(F.min(rank).alias("first"), F.max(rank).alias("latest"))
-             .where("first != latest").select("digest", "first"))
+    # Two numbers that sort by id (NULL last), text and place.
+    high = F.col("text_hash").bitwiseAND(F.lit(-(1 << 32)))
+    rank = F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), high.bitwiseOR(F.col("place")).alias("rest"))
+    # Written before the join, so that adaptive execution can split hot digests.
+    first = materialize(units.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
+                        .where("n > 1").drop("n"), "repeated-units")
     later = units.join(first, "digest").where(rank != F.col("first")).drop("digest", "first").distinct()
     run = F.col("place") - F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy("place"))
     spans = (later.withColumn("run", run).groupBy(*DOCUMENT, "run")
