@@ -35,12 +35,11 @@ def site(url: Column) -> Column:
     return F.regexp_replace(F.lower(F.regexp_extract(url, r"^[^/]*//([^/:?#]+)", 1)), r"^www\.", "")
 
 
-def page_lines(pages: DataFrame) -> DataFrame:
-    """One row per line with words, in page order: ``page``, ``site``, ``place``,
-    ``line`` and ``digest``."""
-    lines = F.split(page_text(F.coalesce("html", F.lit(""))), "\n")
-    return (pages.select("page", site(F.coalesce("url", F.lit(""))).alias("site"), F.posexplode(lines).alias("place", "line"))
-            .withColumn("line", F.trim("line")).where("line != ''").withColumn("digest", F.xxhash64(F.lower("line"))))
+def page_lines(parsed: DataFrame) -> DataFrame:
+    """One row per line of the parsed pages: ``page``, ``site``, ``place`` and
+    ``digest``."""
+    return parsed.select("page", site(F.coalesce("url", F.lit(""))).alias("site"), F.posexplode("lines").alias(
+        "place", "line")).withColumn("digest", F.xxhash64(F.lower("line"))).drop("line")
 
 
 def widespread(lines: DataFrame, max_sites: int = MAX_SITES) -> DataFrame:
@@ -62,15 +61,17 @@ def remove_boilerplate(pages: DataFrame, max_sites: int = MAX_SITES) -> DataFram
     Repeated rows stay apart.  A page without visible lines has an empty text,
     and pages without a URL count as one site.
     """
-    pages = materialize(pages.select("page_id", "url", "html").withColumn("page", F.monotonically_increasing_id()), "pages")
-    lines = materialize(page_lines(pages), "page-lines")
-    marked = lines.join(widespread(lines, max_sites), "digest", "left")
-    kept = F.sort_array(F.collect_list(F.when(F.col("sites").isNull(), F.struct("place", "line"))))
-    texts = marked.groupBy("page").agg(F.array_join(kept["line"], "\n").alias("text"), F.count("*").alias("lines"),
-                                       F.count("sites").alias("removed_lines"))
-    return pages.select("page", "page_id", "url").join(texts, "page", "left").select(
-        "page_id", "url", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lines", F.lit(0)).alias("lines"),
-        F.coalesce("removed_lines", F.lit(0)).alias("removed_lines"))
+    lines = F.transform(F.split(page_text(F.coalesce("html", F.lit(""))), "\n"), lambda line: F.trim(line))
+    parsed = materialize(pages.select(F.monotonically_increasing_id().alias("page"), "page_id", "url", F.filter(
+        lines, lambda line: line != "").alias("lines")), "parsed-pages")
+    shown = page_lines(parsed)
+    removed = (shown.join(widespread(shown, max_sites), "digest").groupBy("page")
+               .agg(F.collect_list("place").alias("removed")))
+    gone = F.coalesce("removed", F.array().cast("array<int>"))
+    kept = F.filter("lines", lambda line, place: ~F.array_contains(gone, place))
+    return parsed.join(removed, "page", "left").select(
+        "page_id", "url", F.array_join(kept, "\n").alias("text"), F.size("lines").alias("lines"),
+        F.size(gone).alias("removed_lines"))
 
 
 def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
