@@ -53,10 +53,10 @@ def branch_paths(messages: DataFrame) -> DataFrame:
     while covered < largest and paths.where("up is not null").take(1):
         above = paths.select("tree_id", F.col("node_id").alias("up"), F.col("up").alias("next"),
                              F.col("path").alias("rest"), F.col("total").alias("more"))
-        paths = materialize(join_null_safe(paths, above, ["tree_id", "up"], "left").select(
-            "tree_id", "node_id", F.col("next").alias("up"),
-            F.when(F.col("rest").isNull(), F.col("path")).otherwise(F.concat("path", "rest")).alias("path"),
-            (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total")), "reply-paths")
+        further = join_null_safe(paths.where("up is not null"), above, ["tree_id", "up"]).select(
+            "tree_id", "node_id", F.col("next").alias("up"), F.concat("path", "rest").alias("path"),
+            (F.col("total") + F.col("more")).alias("total"))
+        paths = materialize(further.union(paths.where("up is null")), "reply-paths")
         covered *= 2
     return join_null_safe(paths.where("up is null").drop("up"), parents, ["tree_id", "node_id"], "left_anti")
 
