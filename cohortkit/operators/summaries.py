@@ -117,15 +117,29 @@ def summary_table(summary: DataFrame, clean: DataFrame, strata: Sequence[tuple[s
          .otherwise(F.lit(MISSING_CELL)).alias("total"))
 
 
-def box_stats(df: DataFrame, value: str, by: Sequence[str], whisker: float = 1.5) -> DataFrame:
-    """Box-plot numbers per group: linear quartiles, whiskers at the furthest
-    values within ``whisker`` IQRs of the box, and the count beyond them."""
+def _box_fences(df: DataFrame, value: str, by: Sequence[str], whisker: float) -> DataFrame:
+    """Linear quartiles per group and the bounds ``whisker`` IQRs off the box."""
     q = exact_quantiles(df, value, [0.25, 0.5, 0.75], by=by, method="linear",
                         names=["q1", "median", "q3"])
     iqr = F.col("q3") - F.col("q1")
-    fences = q.select(*by, "n_values", "q1", "median", "q3",
-                      (F.col("q1") - F.lit(whisker) * iqr).alias("_lo"),
-                      (F.col("q3") + F.lit(whisker) * iqr).alias("_hi"))
+    return q.select(*by, "n_values", "q1", "median", "q3",
+                    (F.col("q1") - F.lit(whisker) * iqr).alias("_lo"),
+                    (F.col("q3") + F.lit(whisker) * iqr).alias("_hi"))
+
+
+def box_fliers(df: DataFrame, value: str, by: Sequence[str], whisker: float = 1.5) -> DataFrame:
+    """The rows of ``df`` whose value lies beyond the whiskers of its group's
+    box plot; ``box_stats`` counts them.  NULL and NaN lie nowhere."""
+    x = finite(value)
+    fences = _box_fences(df, value, by, whisker).select(*by, "_lo", "_hi")
+    return (lookup_join(df.where(x.isNotNull()), fences, by, how="inner")
+            .where((x < F.col("_lo")) | (x > F.col("_hi"))).select(*df.columns))
+
+
+def box_stats(df: DataFrame, value: str, by: Sequence[str], whisker: float = 1.5) -> DataFrame:
+    """Box-plot numbers per group: linear quartiles, whiskers at the furthest
+    values within ``whisker`` IQRs of the box, and the count beyond them."""
+    fences = _box_fences(df, value, by, whisker)
     x = finite(value)
     vals = df.select(*by, x.alias("_x")).where(F.col("_x").isNotNull())
     j = lookup_join(vals, fences.select(*by, "_lo", "_hi"), by, how="inner")

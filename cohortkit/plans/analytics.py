@@ -18,6 +18,7 @@ from cohortkit.functions.frames import join_null_safe, lookup_join
 from cohortkit.functions.sequences import with_previous, with_running_sum
 from cohortkit.operators import contract as ct
 from cohortkit.operators import joins as jn
+from cohortkit.operators.standardize import latest_per_key
 from cohortkit.plans.cohort import STRATUM, CohortRun
 from cohortkit.session import materialize
 
@@ -249,3 +250,26 @@ def flags_for(cur: DataFrame, readmissions: DataFrame) -> DataFrame:
             .agg(F.max(F.when(gap.between(0, 90), 1).otherwise(0)).cast("int").alias("readmit_90day"),
                  F.min(F.when(gap >= 0, gap)).cast("int").alias("days_to_readmission"),
                  F.count("_one").alias("n_readmissions")))
+
+
+def readmission_history_of(cur: DataFrame, readmissions: DataFrame) -> DataFrame:
+    """Readmissions of known patients' procedures, numbered per patient by date
+    (undated last), then procedure id.  Records of one procedure and date are
+    one readmission, described by the newest load."""
+    dated = readmissions.where(F.col("procedure_id").isNotNull()).withColumn(
+        "readmission_date", strict_date(F.col("readmission_date")))
+    newest = latest_per_key(dated, ["procedure_id", "readmission_date"], [F.col("loaded_at").desc_nulls_last()])
+    index = cur.where(F.col("patient_id").isNotNull()).select("procedure_id", "patient_id", "procedure_date")
+    rows = newest.drop("loaded_at").join(index, "procedure_id").withColumn("undated", F.col("readmission_date").isNull())
+    numbered = with_running_sum(rows, "patient_id", ["undated", "readmission_date", "procedure_id"], F.lit(1),
+                                "readmission_no")
+    return numbered.select(
+        "patient_id", F.col("readmission_no").cast("long"), "procedure_id", "procedure_date", "readmission_date",
+        "readmit_icd10", F.datediff("readmission_date", "procedure_date").alias("days_since_procedure"))
+
+
+def patient_readmission_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All readmissions of each patient with the days since the procedure they
+    follow, to follow patients with several episodes."""
+    run = CohortRun.from_folder(spark, folder, materialize=True)
+    return readmission_history_of(current_procedures(run), run.readmissions)

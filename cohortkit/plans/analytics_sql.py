@@ -138,7 +138,22 @@ FROM ({CURRENT_PROCEDURES_SQL}) c LEFT JOIN r ON r.case_ref_id = c.procedure_id
 GROUP BY c.procedure_id, c.procedure_date
 """
 
+PATIENT_READMISSION_HISTORY_SQL = rf"""
+WITH r AS (SELECT case_ref_id, diag_cd, loaded_at,
+                  CASE WHEN regexp_full_match(re_dt, '\d{{4}}-\d{{2}}-\d{{2}}')
+                       THEN CAST(try_strptime(re_dt, '%Y-%m-%d') AS DATE) END AS rd
+           FROM src_readmissions WHERE case_ref_id IS NOT NULL),
+n AS (SELECT DISTINCT ON (case_ref_id, rd) * FROM r ORDER BY case_ref_id, rd, loaded_at DESC)
+SELECT c.patient_id,
+       row_number() OVER (PARTITION BY c.patient_id ORDER BY n.rd NULLS LAST, c.procedure_id) AS readmission_no,
+       c.procedure_id, c.procedure_date, n.rd AS readmission_date, n.diag_cd AS readmit_icd10,
+       CAST(date_diff('day', c.procedure_date, n.rd) AS INTEGER) AS days_since_procedure
+FROM ({CURRENT_PROCEDURES_SQL}) c JOIN n ON n.case_ref_id = c.procedure_id
+WHERE c.patient_id IS NOT NULL
+"""
+
 REFERENCE_SQL = {
+    "patient_readmission_history": PATIENT_READMISSION_HISTORY_SQL,
     "procedure_upsert": CURRENT_PROCEDURES_SQL,
     "patient_procedure_counts": PATIENT_PROCEDURE_COUNTS_SQL,
     "procedure_gaps": PROCEDURE_GAPS_SQL,

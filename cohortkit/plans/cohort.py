@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.config import CohortConfig, check_mappings_against, load_config
+from cohortkit.functions.columns import finite
 from cohortkit.operators import contract as ct
 from cohortkit.operators import impute as im
 from cohortkit.operators import joins as jn
@@ -406,6 +407,19 @@ def bmi_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     return sm.box_stats(labelled, "bmi", [STRATUM, "readmit_label"])
 
 
+def bmi_box_fliers(spark: SparkSession, folder: str) -> DataFrame:
+    """The single BMI values beyond the whiskers of ``bmi_box_stats``."""
+    labelled = st.label_outcome(_run(spark, folder).clean, "readmit_90day", "readmit_label")
+    return sm.box_fliers(labelled.select(STRATUM, "readmit_label", "procedure_id", "bmi"), "bmi",
+                         [STRATUM, "readmit_label"])
+
+
+def age_duration_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clean row with both an age and a duration, as points of a scatter plot."""
+    known = finite("age_at_procedure").isNotNull() & finite(DURATION).isNotNull()
+    return _run(spark, folder).clean.where(known).select("procedure_id", STRATUM, "age_at_procedure", DURATION)
+
+
 def age_duration_density(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rows per 5-year by 10-minute cell of age and duration."""
     return sm.density_grid(_run(spark, folder).clean, "age_at_procedure", DURATION, 5.0, 10.0,

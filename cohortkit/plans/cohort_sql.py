@@ -330,6 +330,19 @@ FROM q LEFT JOIN c ON q.joint_type IS NOT DISTINCT FROM c.joint_type
 GROUP BY q.joint_type, q.readmit_label, n_values, q1, median, q3
 """
 
+BMI_BOX_FLIERS_SQL = f"""
+SELECT c.joint_type, c.readmit_label, c.procedure_id, c.bmi
+FROM ({_LABELLED_CLEAN_SQL}) c JOIN ({BMI_BOX_STATS_SQL}) b
+  ON b.joint_type IS NOT DISTINCT FROM c.joint_type AND b.readmit_label IS NOT DISTINCT FROM c.readmit_label
+WHERE NOT isnan(c.bmi) AND (c.bmi < b.whisker_low OR c.bmi > b.whisker_high)
+"""
+
+AGE_DURATION_POINTS_SQL = f"""
+SELECT procedure_id, joint_type, age_at_procedure, surgical_duration_min
+FROM ({COHORT_CLEAN_SQL}) c
+WHERE NOT isnan(age_at_procedure) AND NOT isnan(surgical_duration_min)
+"""
+
 AGE_DURATION_DENSITY_SQL = f"""
 SELECT joint_type, 5 * floor(age_at_procedure / 5) AS age_bin,
        10 * floor(surgical_duration_min / 10) AS duration_bin, count(*) AS n_points
@@ -378,6 +391,8 @@ FROM ({COHORT_CLEAN_SQL}) c GROUP BY joint_type
 
 # Query name -> reference SQL.
 REFERENCE_SQL = {
+    "bmi_box_fliers": BMI_BOX_FLIERS_SQL,
+    "age_duration_points": AGE_DURATION_POINTS_SQL,
     "cohort_build": STRATUM_SUMMARY_SQL,
     "cohort_incremental_refresh": STRATUM_SUMMARY_SQL,
     "cohort_export": COHORT_CLEAN_SQL,

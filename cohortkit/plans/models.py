@@ -10,6 +10,7 @@ scales with the cluster rather than with one machine.
 from __future__ import annotations
 
 import itertools
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import finite
 from cohortkit.functions.quantiles import exact_quantiles
+from cohortkit.functions.sequences import with_running_sum
 from cohortkit.plans.cohort import DURATION, STRATUM, CohortRun
 from cohortkit.session import materialize
 
@@ -89,16 +91,22 @@ def iterated_iqr_trimming(spark: SparkSession, folder: str, k: float = 1.5) -> D
 NUMERIC_FEATURES = ["age_at_procedure", "bmi", DURATION]
 
 
-def readmission_risk_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit a logistic model of 90-day readmission on age, BMI, duration,
-    joint type and hospital over the clean cohort, and score every clean
-    row with its predicted probability."""
-    clean = CohortRun.from_folder(spark, folder, materialize=True).clean
-    data = clean.select("procedure_id", "patient_id", "hospital_id", STRATUM, "readmit_90day",
-                        *[finite(c).alias(c) for c in NUMERIC_FEATURES]) \
-        .fillna({DURATION: 0.0}) \
-        .withColumn("label", F.col("readmit_90day").cast("double"))
-    stages = [
+RISK_FOLDS = 5
+RISK_GROUPS = 10
+
+
+def _risk_inputs(clean: DataFrame) -> DataFrame:
+    return clean.select("procedure_id", "patient_id", "hospital_id", STRATUM, "readmit_90day",
+                        *[finite(c).alias(c) for c in NUMERIC_FEATURES],
+                        F.col("readmit_90day").cast("double").alias("label"))
+
+
+def risk_scores(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with ``readmit_probability`` and ``prediction`` of a logistic
+    model fitted on ``train``.  Missing numbers count as the training mean."""
+    means = train.agg(*[F.avg(c).alias(c) for c in NUMERIC_FEATURES]).first().asDict()
+    known = {c: 0.0 if mean is None else mean for c, mean in means.items()}
+    model = Pipeline(stages=[
         StringIndexer(inputCols=[STRATUM, "hospital_id"], outputCols=["_joint_ix", "_hosp_ix"],
                       handleInvalid="keep"),
         OneHotEncoder(inputCols=["_joint_ix", "_hosp_ix"], outputCols=["_joint_oh", "_hosp_oh"],
@@ -107,16 +115,57 @@ def readmission_risk_model(spark: SparkSession, folder: str) -> DataFrame:
         StandardScaler(inputCol="_num", outputCol="_num_s", withMean=True, withStd=True),
         VectorAssembler(inputCols=["_num_s", "_joint_oh", "_hosp_oh"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
-    ]
+    ]).fit(train.fillna(known))
+    return model.transform(rows.fillna(known)).withColumn("readmit_probability", vector_to_array("probability")[1])
+
+
+def readmission_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit a logistic model of 90-day readmission on age, BMI, duration,
+    joint type and hospital over the clean cohort, and score every clean
+    row with its predicted probability."""
+    data = _risk_inputs(CohortRun.from_folder(spark, folder, materialize=True).clean)
     out_cols = ["procedure_id", "patient_id", "hospital_id", STRATUM, "readmit_90day"]
     if data.isEmpty():
         return data.select(*out_cols, F.lit(None).cast("double").alias("readmit_probability"),
                            F.lit(None).cast("int").alias("predicted_readmit"))
-    model = Pipeline(stages=stages).fit(data)
-    scored = model.transform(data)
-    return scored.select(*out_cols,
-                         vector_to_array("probability")[1].alias("readmit_probability"),
-                         F.col("prediction").cast("int").alias("predicted_readmit"))
+    return risk_scores(data, data).select(*out_cols, "readmit_probability",
+                                          F.col("prediction").cast("int").alias("predicted_readmit"))
+
+
+def scores_of_unseen_patients(rows: DataFrame, folds: int = RISK_FOLDS) -> DataFrame:
+    """``readmit_90day`` and ``readmit_probability`` of all rows, each scored by
+    a model fitted without any row of its patient.  Where no other patient
+    exists, the probability is 0.5."""
+    fold = F.pmod(F.xxhash64("patient_id"), F.lit(folds))
+    rows = materialize(rows.withColumn("fold", fold), "risk_inputs")
+    parts = []
+    for n in range(folds):
+        train, unseen = rows.where(F.col("fold") != n), rows.where(F.col("fold") == n)
+        scored = (unseen.withColumn("readmit_probability", F.lit(0.5)) if train.isEmpty() or unseen.isEmpty()
+                  else risk_scores(train, unseen))
+        parts.append(scored.select("readmit_90day", "readmit_probability"))
+    return reduce(DataFrame.union, parts)
+
+
+def calibration_table(scored: DataFrame, groups: int = RISK_GROUPS) -> DataFrame:
+    """Predicted and observed rates of ``groups`` equally large groups of rows
+    in the order of their predictions."""
+    scored = materialize(scored.withColumns({"all": F.lit(0), "row": F.monotonically_increasing_id()}), "risk_scores")
+    placed = with_running_sum(scored, "all", ["readmit_probability", "row"], F.lit(1), "place")
+    n, p = max(1, scored.count()), F.col("readmit_probability")
+    # Rounding must not push a group's mean out of the range of its values.
+    mean = F.greatest(F.min(p), F.least(F.max(p), F.avg(p)))
+    return (placed.groupBy(F.expr(f"cast((place - 1) * {groups} div {n} + 1 as int)").alias("decile"))
+            .agg(F.count(F.lit(1)).alias("n_rows"), mean.alias("predicted_rate"),
+                 F.coalesce(F.sum("readmit_90day"), F.lit(0)).cast("long").alias("readmit_count"))
+            .withColumn("observed_rate", F.col("readmit_count") / F.col("n_rows")))
+
+
+def readmission_risk_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted against observed 90-day readmission by risk decile, on patients
+    the model has not seen."""
+    return calibration_table(scores_of_unseen_patients(
+        _risk_inputs(CohortRun.from_folder(spark, folder, materialize=True).clean)))
 
 
 N_CLUSTERS = 4

@@ -111,6 +111,29 @@ def test_risk_model_scores_every_clean_row(spark, folder):
     assert stats["mean_p"] == pytest.approx(stats["rate"], abs=0.02)
 
 
+def test_calibration_covers_every_clean_row(spark, con, folder):
+    got = sorted(models.readmission_risk_calibration(spark, folder).collect())
+    n, readmitted = con.execute(f"SELECT count(*), sum(readmit_90day) FROM ({COHORT_CLEAN_SQL}) c").fetchone()
+    assert [r["decile"] for r in got] == list(range(1, 11))
+    assert sum(r["n_rows"] for r in got) == n and sum(r["readmit_count"] for r in got) == readmitted
+    assert max(r["n_rows"] for r in got) - min(r["n_rows"] for r in got) <= 1
+    predicted = [r["predicted_rate"] for r in got]
+    assert predicted == sorted(predicted) and 0 <= predicted[0] and predicted[-1] <= 1
+    assert sum(r["predicted_rate"] * r["n_rows"] for r in got) / n == pytest.approx(readmitted / n, abs=0.05)
+
+
+def test_calibration_groups_of_few_equal_and_no_rows(spark):
+    scored = spark.createDataFrame([(i % 2, 0.1) for i in range(13)], "readmit_90day long, readmit_probability double")
+    got = models.calibration_table(scored).collect()
+    assert sorted(r["n_rows"] for r in got) == [1] * 7 + [2] * 3 and {r["predicted_rate"] for r in got} == {0.1}
+    assert models.calibration_table(scored.limit(0)).collect() == []
+
+
+def test_a_single_patient_is_never_scored_by_its_own_rows(spark):
+    rows = spark.createDataFrame([("a", 1)] * 3, "patient_id string, readmit_90day long")
+    assert {r["readmit_probability"] for r in models.scores_of_unseen_patients(rows).collect()} == {0.5}
+
+
 def test_clusters_cover_complete_rows(spark, folder):
     out = models.patient_clusters(spark, folder)
     clean = cohort.cohort_clean(spark, folder).dropna(subset=models.NUMERIC_FEATURES)

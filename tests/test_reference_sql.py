@@ -40,6 +40,8 @@ JOBS = {
     "readmit_label_counts": cohort.readmit_label_counts,
     "bmi_box_stats": cohort.bmi_box_stats,
     "age_duration_density": cohort.age_duration_density,
+    "bmi_box_fliers": cohort.bmi_box_fliers,
+    "age_duration_points": cohort.age_duration_points,
     "hospital_cohort_summary": cohort.hospital_cohort_summary,
     "cohort_share": cohort.cohort_share,
     "stratum_summary": cohort.stratum_summary,

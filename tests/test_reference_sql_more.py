@@ -41,6 +41,7 @@ JOBS = {
     "readmission_diagnosis_mix": analytics.readmission_diagnosis_mix,
     "days_to_readmission_histogram": analytics.days_to_readmission_histogram,
     "readmission_window_flags": analytics.readmission_window_flags,
+    "patient_readmission_history": analytics.patient_readmission_history,
 }
 SQL = {**AUDITS_SQL, **ANALYTICS_SQL}
 
