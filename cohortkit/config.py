@@ -51,7 +51,7 @@ class ValueMap:
 class Rule:
     """One contract row: a declared type, nullability and an optional check.
 
-    A ``range`` check with one bound missing is open on that side."""
+    A missing bound leaves a ``range`` check open on that side."""
 
     column_name: str
     dtype: str
@@ -69,8 +69,6 @@ class Rule:
             return
         if self.check_name not in CHECKS:
             raise ConfigError(f"unknown check {self.check_name!r} for {self.column_name}")
-        if self.check_name == "range" and self.range_min is None and self.range_max is None:
-            raise ConfigError(f"range check on {self.column_name} needs a bound")
         if self.check_name == "isin" and self.allowed is None:
             raise ConfigError(f"isin check on {self.column_name} needs allowed values")
         if self.check_name == "regex" and not self.pattern:

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cohortkit.config import Rule
 from cohortkit.functions.sequences import with_previous, with_running_sum
-from cohortkit.operators.contract import check_isin
+from cohortkit.operators.contract import check_isin, check_range
 from cohortkit.operators.upsert import KeyedTable
 from cohortkit.plans import approx, build, cohort
 from cohortkit.session import work_root
@@ -112,3 +113,10 @@ def test_refresh_continues_after_any_stop(spark, growing, monkeypatch):
     land("2100-01-01")
     assert rows(build.cohort_incremental_refresh(spark, folder)) == rows(build.cohort_build(spark, folder))
     assert before < batches()
+
+
+def test_a_range_without_bounds_only_rejects_nan(spark):
+    rule = Rule("x", "Float64", True, "range")
+    rule.validate()
+    rows = spark.createDataFrame([(1.0,), (None,), (float("nan"),)], "x double")
+    assert [r[0] for r in rows.select(check_range(rows.x, rule.range_min, rule.range_max)).collect()] == [True, True, False]
