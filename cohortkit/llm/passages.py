@@ -2,10 +2,12 @@
 
 Texts are cut into small units: lines, and the sentences inside them.  A cut is
 also made before a capital letter, so a passage pasted into the middle of a
-sentence still starts a unit.  Digests of the normalised units are grouped over
-all documents, and the earliest occurrence, by document id and place, stays.
-Later ones are removed where they follow each other for at least ``MIN_WORDS``
-words; a lone short phrase that others use too is left alone.
+sentence still starts a unit.  Neighbouring units form groups of at least
+``MIN_WORDS`` words: the shortest one from every unit on, and the shortest one up
+to every unit, so that together they reach both ends of any longer passage.
+Digests of the groups are compared over all documents.  The earliest occurrence,
+by document id and place, stays and later ones are removed.  Units repeated
+singly, in another order, are left alone.
 """
 
 from __future__ import annotations
@@ -35,42 +37,57 @@ def unit_ends(text: str) -> list[int]:
     return ends if ends and ends[-1] == len(text) else [*ends, len(text)]
 
 
-def _units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        counts, start, end, words, digest = [], [], [], [], []
-        for text in batch["text"]:
-            ends = unit_ends(text)
-            starts = [0, *ends[:-1]]
-            units = [text[a:b].strip().lower() for a, b in zip(starts, ends)]
-            counts.append(len(ends))
-            start += starts
-            end += ends
-            words += [u.count(" ") + 1 if u else 0 for u in units]
-            digest += [xxhash.xxh3_64_intdigest(u) for u in units]
-        rows = np.repeat(np.arange(len(batch)), counts)
-        yield pd.DataFrame({
-            "doc_id": pd.array(batch["doc_id"], dtype="Int64")[rows], "text_hash": batch["text_hash"].to_numpy()[rows],
-            "place": np.concatenate([np.arange(0), *map(np.arange, counts)]), "start": start, "end": end, "words": words,
-            "digest": np.array(digest, dtype=np.uint64).view(np.int64)})
+def unit_groups(words: np.ndarray, min_words: int) -> np.ndarray:
+    """First and last unit of every group, one row each, for units of
+    ``words`` words (none of them empty)."""
+    units, after = np.arange(len(words)), np.cumsum(words)
+    before = after - words
+    last = np.searchsorted(after, before + min_words)
+    first = np.searchsorted(before, after - min_words, side="right") - 1
+    onward, back = last < len(words), first >= 0
+    return np.unique(np.concatenate([np.stack([units[onward], last[onward]], axis=1),
+                                     np.stack([first[back], units[back]], axis=1)]), axis=0)
+
+
+def text_groups(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Starts and ends, in characters, and digests of the groups of a text."""
+    ends = unit_ends(text)
+    units = [(a, b, u) for a, b in zip([0, *ends[:-1]], ends) if (u := text[a:b].strip().lower())]
+    groups = unit_groups(np.array([u.count(" ") + 1 for _, _, u in units], dtype=np.int64), min_words)
+    digests = b"".join(xxhash.xxh3_64_digest(u) for _, _, u in units)
+    start, end = np.array([(a, b) for a, b, _ in units], dtype=np.int64).reshape(-1, 2).T
+    return start[groups[:, 0]], end[groups[:, 1]], [
+        xxhash.xxh3_64_intdigest(digests[8 * i:8 * k + 8]) for i, k in groups.tolist()]
 
 
 def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``removed``, the spans to take out, for
     every document that repeats passages of earlier ones or of its own."""
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [text_groups(text, min_words) for text in batch["text"]]
+            rows = np.repeat(np.arange(len(batch)), [len(digests) for _, _, digests in found])
+            yield pd.DataFrame({
+                "doc_id": pd.array(batch["doc_id"], dtype="Int64")[rows], "text_hash": batch["text_hash"].to_numpy()[rows],
+                "start": np.concatenate([np.arange(0), *(start for start, _, _ in found)]),
+                "end": np.concatenate([np.arange(0), *(end for _, end, _ in found)]),
+                "digest": np.array([d for _, _, digests in found for d in digests], dtype=np.uint64).view(np.int64)})
+
     texts = docs.select("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"), "text").where("text != ''")
-    units = materialize(texts.mapInPandas(
-        _units, "doc_id long, text_hash long, place int, start int, end int, words int, digest long"), "text-units")
+    groups = materialize(texts.mapInPandas(split, "doc_id long, text_hash long, start int, end int, digest long"), "text-groups")
     # Two numbers that sort by id (NULL last), text and place.
     high = F.col("text_hash").bitwiseAND(F.lit(-(1 << 32)))
-    rank = F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), high.bitwiseOR(F.col("place")).alias("rest"))
+    rank = F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), high.bitwiseOR(F.col("start")).alias("rest"))
     # Written before the join, so that adaptive execution can split hot digests.
-    first = materialize(units.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
-                        .where("n > 1").drop("n"), "repeated-units")
-    later = units.join(first, "digest").where(rank != F.col("first")).drop("digest", "first").distinct()
-    run = F.col("place") - F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy("place"))
-    spans = (later.withColumn("run", run).groupBy(*DOCUMENT, "run")
-             .agg(F.sum("words").alias("words"), F.min("start").alias("start"), F.max("end").alias("end"))
-             .where(F.col("words") >= min_words))
+    first = materialize(groups.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
+                        .where("n > 1").drop("n"), "repeated-groups")
+    later = groups.join(first, "digest").where(rank != F.col("first")).select(*DOCUMENT, "start", "end")
+    # Groups that overlap or touch are one span.
+    ordered = Window.partitionBy(*DOCUMENT).orderBy("start", "end")
+    reached = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    spans = (later.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1))
+             .withColumn("span", F.sum("opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+             .groupBy(*DOCUMENT, "span").agg(F.min("start").alias("start"), F.max("end").alias("end")))
     return spans.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
 
 

@@ -47,6 +47,27 @@ def test_passages_stay_once(spark):
     assert passages.remove_repeats(docs.limit(0), column="spans").count() == 0
 
 
+def test_words_seen_apart_stay(spark):
+    """Made-up text in capitals: all its words were seen before, but never together."""
+    rng = random.Random(2)
+    names = [words(rng, 1).upper() for _ in range(60)]
+    mixed = " ".join(rng.sample(names, 60))
+    rows = [(i, f"{words(rng, 5)} {name} {words(rng, 5)}") for i, name in enumerate(names)]
+    rows += [(100, mixed), (101, f"{words(rng, 9)} {mixed}")]
+    found = dict(passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "text").collect())
+    assert found.pop(101) == rows[-1][1].removesuffix(mixed)
+    assert found == dict(rows[:-1])
+
+
+def test_passage_ends_go_too(spark):
+    """Made-up passage of one long sentence and short ones after it."""
+    rng = random.Random(3)
+    passage = f"{words(rng, 40).capitalize()}. {words(rng, 7).capitalize()}. {words(rng, 3).capitalize()}. "
+    rows = [(i, f"{words(rng, 9)} {passage}{words(rng, 9).capitalize()}") for i in range(2)]
+    found = dict(passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "text").collect())
+    assert found == {0: rows[0][1], 1: rows[1][1].replace(passage, "")}
+
+
 def test_lines_on_many_sites_go(spark):
     rng, rows = random.Random(2), []
     lines = {f"line {k}": k for k in range(1, 60, 2)}
