@@ -5,9 +5,10 @@ also made before a capital letter, so a passage pasted into the middle of a
 sentence still starts a unit.  Neighbouring units form groups of at least
 ``MIN_WORDS`` words: the shortest one from every unit on, and the shortest one up
 to every unit, so that together they reach both ends of any longer passage.
+A whole line of at least ``MIN_LINE_WORDS`` words is a group too, however short.
 Digests of the groups are compared over all documents.  The earliest occurrence,
 by document id and place, stays and later ones are removed.  Units repeated
-singly, in another order, are left alone.
+singly, in another order, and lines of a few words are left alone.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from cohortkit.llm.corpus import read_table, text_or_empty
 from cohortkit.session import materialize
 
 MIN_WORDS = 30
+MIN_LINE_WORDS = 5
 DOCUMENT = ["doc_id", "text_hash"]
 SPANS = "array<struct<start:int,end:int>>"
 
@@ -37,27 +39,33 @@ def unit_ends(text: str) -> list[int]:
     return ends if ends and ends[-1] == len(text) else [*ends, len(text)]
 
 
-def unit_groups(words: np.ndarray, min_words: int) -> np.ndarray:
+def unit_groups(words: np.ndarray, lines: np.ndarray, min_words: int) -> np.ndarray:
     """First and last unit of every group, one row each, for units of
-    ``words`` words (none of them empty)."""
+    ``words`` words (none of them empty) in ``lines``, numbered in order."""
     units, after = np.arange(len(words)), np.cumsum(words)
     before = after - words
     last = np.searchsorted(after, before + min_words)
     first = np.searchsorted(before, after - min_words, side="right") - 1
     onward, back = last < len(words), first >= 0
+    opens, closes = np.flatnonzero(np.diff(lines, prepend=-1)), np.flatnonzero(np.diff(lines, append=-1))
+    length = after[closes] - before[opens]
+    whole = (length >= MIN_LINE_WORDS) & (length < min_words)       # longer lines consist of groups
     return np.unique(np.concatenate([np.stack([units[onward], last[onward]], axis=1),
-                                     np.stack([first[back], units[back]], axis=1)]), axis=0)
+                                     np.stack([first[back], units[back]], axis=1),
+                                     np.stack([opens[whole], closes[whole]], axis=1)]), axis=0)
 
 
 def text_groups(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
     """Starts and ends, in characters, and digests of the groups of a text."""
     ends = unit_ends(text)
     units = [(a, b, u) for a, b in zip([0, *ends[:-1]], ends) if (u := text[a:b].strip().lower())]
-    groups = unit_groups(np.array([u.count(" ") + 1 for _, _, u in units], dtype=np.int64), min_words)
-    digests = b"".join(xxhash.xxh3_64_digest(u) for _, _, u in units)
+    normal = [u for _, _, u in units]
+    breaks = [b for b in ends if text[b - 1:b] == "\n"]
+    lines = np.searchsorted(breaks, [b for _, b, _ in units])
+    groups = unit_groups(np.array([u.count(" ") + 1 for u in normal], dtype=np.int64), lines, min_words)
     start, end = np.array([(a, b) for a, b, _ in units], dtype=np.int64).reshape(-1, 2).T
     return start[groups[:, 0]], end[groups[:, 1]], [
-        xxhash.xxh3_64_intdigest(digests[8 * i:8 * k + 8]) for i, k in groups.tolist()]
+        xxhash.xxh3_64_intdigest(" ".join(normal[i:k + 1])) for i, k in groups.tolist()]
 
 
 def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

@@ -68,6 +68,17 @@ def test_passage_ends_go_too(spark):
     assert found == {0: rows[0][1], 1: rows[1][1].replace(passage, "")}
 
 
+def test_repeated_lines_go(spark):
+    """Made-up lines of a few and of more words between lines of their own."""
+    rng = random.Random(4)
+    notice, short = "Follow us for More News from Here.", "Read more here"
+    rows = [(i, f"{words(rng, 9)}\n{notice}\n{words(rng, 8)}\n{short}\n{words(rng, 3)} {notice}") for i in range(3)]
+    rows.append((3, f"{words(rng, 6)}\n\n{notice.upper()}"))
+    found = dict(passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "text").collect())
+    assert found == {0: rows[0][1], 1: rows[1][1].replace(notice + "\n", ""), 2: rows[2][1].replace(notice + "\n", ""),
+                     3: rows[3][1].removesuffix(notice.upper())}
+
+
 def test_lines_on_many_sites_go(spark):
     rng, rows = random.Random(2), []
     lines = {f"line {k}": k for k in range(1, 60, 2)}
