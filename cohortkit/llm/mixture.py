@@ -66,7 +66,7 @@ def leaf_shares(leaves: DataFrame, budget: float, weights: dict[str, dict[str, f
 
 def epoch_cuts(rows: DataFrame, leaves: DataFrame, order) -> DataFrame:
     """For every leaf, ``full_epochs`` and ``cut``: the last place in the order
-    of the next epoch that still fits its share.
+    of the next epoch that still fits its share, NULL if nothing does.
 
     Tokens are summed by slices of the order first.  Only the slice in which the
     share ends is ranked row by row, so a leaf of any size spreads over tasks.
@@ -75,18 +75,20 @@ def epoch_cuts(rows: DataFrame, leaves: DataFrame, order) -> DataFrame:
         "rest", F.col("share") - F.col("full_epochs") * F.col("tokens"))
     placed = lookup_join(rows, leaves.select(*LEVELS, "full_epochs", "rest"), LEVELS, "inner").withColumn(
         "place", order(F.col("full_epochs"))).withColumn("slice", F.shiftright("place", 64 - SLICE_BITS))
-    slices = placed.groupBy(*LEVELS, "slice").agg(F.sum("tokens").alias("n"), F.first("rest").alias("rest"))
-    so_far = F.sum("n").over(Window.partitionBy(*LEVELS).orderBy("slice"))
-    ends = (slices.withColumn("before", so_far - F.col("n")).where("before <= rest and before + n > rest")
-            .select(*LEVELS, "slice", "before"))
+    slices = placed.groupBy(*LEVELS, "slice").agg(F.sum("tokens").alias("n"), F.first("rest").alias("rest"),
+                                                   F.max("place").alias("last"))
+    ordered = Window.partitionBy(*LEVELS).orderBy("slice")
+    earlier = F.max("last").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    ends = (slices.withColumns({"before": F.sum("n").over(ordered) - F.col("n"), "earlier": earlier})
+            .where("before <= rest and before + n > rest").select(*LEVELS, "slice", "before", "earlier"))
     inside = F.sum("tokens").over(Window.partitionBy(*LEVELS, "slice").orderBy("place")
                                   .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     last = (lookup_join(placed, ends, [*LEVELS, "slice"], "inner").withColumn("after", F.col("before") + inside)
             .groupBy(*LEVELS).agg(
                 F.max(F.when(F.col("after") <= F.col("rest"), F.col("place"))).alias("fits"),
-                (F.shiftleft(F.first("slice"), 64 - SLICE_BITS) - 1).alias("none")))
+                F.first("earlier").alias("earlier")))
     cuts = lookup_join(leaves, last, LEVELS)
-    return cuts.select(*LEVELS, "full_epochs", F.coalesce("fits", "none").alias("cut"))
+    return cuts.select(*LEVELS, "full_epochs", F.coalesce("fits", "earlier").alias("cut"))
 
 
 def mix(docs: DataFrame, budget_share: float = BUDGET_SHARE, weights: dict[str, dict[str, float]] | None = None,

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortkit.llm import mixture
 
@@ -73,3 +74,12 @@ def test_selection_spends_each_share(spark):
         longest = max(len((r[1] or "").split()) for r in rows if (r[2], r[3]) == leaf)
         assert share - longest - 1e-6 <= spent[leaf] <= share + 1e-6
     assert mixture.mix(docs.limit(0)).count() == 0
+
+
+def test_used_up_leaf_with_the_lowest_place(spark):
+    """A source read in all epochs whose document comes in the first slice of the order."""
+    place = F.xxhash64(F.lit(mixture.SEED), F.lit(2).cast("long"), "id", F.xxhash64(F.lit("a b")))
+    lowest = spark.range(100_000).where(F.shiftright(place, 64 - mixture.SLICE_BITS) == -(1 << mixture.SLICE_BITS - 1)).first()[0]
+    rows = [(lowest, "a b", "en", "rare", "x"), *((-i, "c d e", "en", "web", "x") for i in range(1, 50))]
+    found = mixture.mix(spark.createDataFrame(rows, SCHEMA), max_epochs=2).where("source = 'rare'").collect()
+    assert sorted(r["mix_epoch"] for r in found) == [0, 1]
