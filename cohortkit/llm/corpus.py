@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 ROWS_PER_BATCH = 1000
@@ -30,12 +31,19 @@ def id_remainder(column: str, modulus: int) -> Column:
     return F.pmod(F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")), F.lit(modulus))
 
 
-def bounded_sample(rows: DataFrame, order: Column, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows, the first by the 64-bit hash ``order``.
+def bounded_sample(rows: DataFrame, label: str, max_rows: int) -> DataFrame:
+    """Different texts of ``rows``, which have ``text`` and ``label``: all if there
+    are at most ``max_rows``, else about so many, those with the lowest hashes.
 
-    A count gives the range of hashes that holds them with a margin, so tasks
-    pass on few rows more than are kept, however many there are.
+    A tenth of the sample is dealt evenly over the labels, so rare ones stay in it
+    at any size; the rest follows their frequency.
     """
-    share = min(1.0, 1.2 * (max_rows + 100) / max(1, rows.count()))
-    highest = min((1 << 63) - 1, int(share * (1 << 64)) - (1 << 63))
-    return rows.where(order <= highest).orderBy(order).limit(max_rows)
+    order = F.xxhash64("text", label)
+    counts = {r[label]: r["n"] for r in rows.select(label, order.alias("order")).distinct()
+              .groupBy(label).agg(F.count("*").alias("n")).collect()}
+    total, highest = sum(counts.values()), []
+    for value, n in counts.items():
+        share = 1.0 if total <= max_rows else min(1.0, max_rows * (0.1 / len(counts) / n + 0.9 / total))
+        highest.append((value, min((1 << 63) - 1, int(share * (1 << 64)) - (1 << 63))))
+    limits = rows.sparkSession.createDataFrame(highest, StructType([rows.schema[label], StructField("highest", LongType())]))
+    return rows.join(F.broadcast(limits), label).where(order <= F.col("highest")).select("text", label).distinct()

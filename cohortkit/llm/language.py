@@ -104,12 +104,12 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
 
 def fit(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> LanguageModel:
     """Fit on ``text`` and ``lang``; rows with a NULL in either are left out.
-    The regression uses at most ``max_rows`` rows, the first by a hash."""
+    The regression uses about ``max_rows`` different texts at most, with some of
+    every language."""
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
     idf = inverse_frequencies(labelled)
-    order = F.xxhash64("text", "lang")
-    sample = materialize(bounded_sample(labelled, order, max_rows).withColumn("spread", F.shiftrightunsigned(order, 8)),
-                         "language-sample")
+    sample = materialize(bounded_sample(labelled, "lang", max_rows).withColumn(
+        "spread", F.shiftrightunsigned(F.xxhash64("text", "lang"), 8)), "language-sample")
     languages = [r["lang"] for r in sample.select("lang").distinct().orderBy("lang").collect()]
     if not languages:
         return LanguageModel([], idf, np.zeros((BUCKETS, 0)), 1.0)

@@ -107,11 +107,11 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def fit(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
-    """Fit on ``text`` and ``toxic`` (0 or 1).  At most ``max_rows`` rows are
-    used, the first by a hash of their text; rows without a label are left
-    out.  Without any labelled row, every text scores 0.5."""
+    """Fit on ``text`` and ``toxic`` (0 or 1).  About ``max_rows`` different
+    texts are used at most, with some of either label; rows without a label are
+    left out.  Without any labelled row, every text scores 0.5."""
     labelled = labelled.where("toxic is not null").select(text_or_empty().alias("text"), "toxic")
-    sample = materialize(bounded_sample(labelled, F.xxhash64("text", "toxic"), max_rows)
+    sample = materialize(bounded_sample(labelled, "toxic", max_rows)
                          .repartition(SAMPLE_TASKS, "text"), "toxicity-sample")
     position = F.expr(f"""transform(sequence(1, {PASSAGES_PER_TEXT}), i ->
         substring(text, cast(1 + pmod(xxhash64(text, i), greatest(length(text) - {WINDOW}, 1)) as int), {WINDOW}))""")

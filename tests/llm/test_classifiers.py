@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from cohortkit.llm import language, toxicity
+from cohortkit.llm import corpus, language, toxicity
 
 SYLLABLES = {"aa": "ka lo mi ne ru ta", "bb": "sch ung ein ver lich zu", "cc": "eau oir que les ou é"}
 
@@ -54,3 +54,14 @@ def test_language_of_unseen_texts(spark, rows):
     assert sum(r["lang_pred"] == r["lang"] for r in found) >= 0.99 * len(found)
     assert all(r["lang_pred"] == "und" and r["score"] == 0 for r in found if r["doc_id"] < 0)
     assert language.predict(docs, language.fit(docs.limit(0))).where("lang_pred = 'und'").count() == len(rows)
+
+
+def test_samples_keep_rare_labels_and_no_copies(spark):
+    """One text fills most rows, and one label has few."""
+    rows = [("copied", "en")] * 5000 + [(f"text {i}", "en") for i in range(5000)] + [(f"rare {i}", "is") for i in range(20)]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    found = [tuple(r) for r in corpus.bounded_sample(labelled, "lang", 500).collect()]
+    assert len(set(found)) == len(found) and 400 < len(found) < 600
+    assert sum(lang == "is" for _, lang in found) == 20
+    assert corpus.bounded_sample(labelled, "lang", 6000).count() == 5021
+    assert corpus.bounded_sample(labelled.limit(0), "lang", 500).count() == 0
