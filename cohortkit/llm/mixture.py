@@ -6,6 +6,11 @@ what a child cannot use, because its documents would have to be repeated too
 often, goes to its siblings.  Only when a whole subtree is used up does the rest
 reach the siblings of its parent.  A leaf reads its documents in a seeded order,
 new for every epoch, until its share is spent.
+
+Only whole documents are read, so a leaf can have tokens left.  They are pooled
+with those of its siblings and spent on further documents of all of them, then
+what is left with the siblings of the parent, and so on up to the root.  No pool
+waits for a document longer than itself.
 """
 
 from __future__ import annotations
@@ -64,31 +69,70 @@ def leaf_shares(leaves: DataFrame, budget: float, weights: dict[str, dict[str, f
     return lookup_join(leaves, shares, LEVELS, "inner").withColumnRenamed("budget", "share")
 
 
-def epoch_cuts(rows: DataFrame, leaves: DataFrame, order) -> DataFrame:
-    """For every leaf, ``full_epochs`` and ``cut``: the last place in the order
-    of the next epoch that still fits its share, NULL if nothing does.
+def pool_cuts(placed: DataFrame, levels: list[str]) -> DataFrame:
+    """For every node of ``levels`` with ``placed`` rows, ``cut``, the last place
+    in their order that still fits its ``pool`` (NULL if nothing does), and
+    ``used``, the tokens up to there.
 
     Tokens are summed by slices of the order first.  Only the slice in which the
-    share ends is ranked row by row, so a leaf of any size spreads over tasks.
+    pool ends is ranked row by row, so a node of any size spreads over tasks.
     """
-    leaves = leaves.withColumn("full_epochs", F.floor(F.col("share") / F.col("tokens"))).withColumn(
-        "rest", F.col("share") - F.col("full_epochs") * F.col("tokens"))
-    placed = lookup_join(rows, leaves.select(*LEVELS, "full_epochs", "rest"), LEVELS, "inner").withColumn(
-        "place", order(F.col("full_epochs"))).withColumn("slice", F.shiftright("place", 64 - SLICE_BITS))
-    slices = placed.groupBy(*LEVELS, "slice").agg(F.sum("tokens").alias("n"), F.first("rest").alias("rest"),
-                                                   F.max("place").alias("last"))
-    ordered = Window.partitionBy(*LEVELS).orderBy("slice")
+    placed = placed.withColumn("slice", F.shiftright("place", 64 - SLICE_BITS))
+    slices = placed.groupBy(*levels, "slice").agg(F.sum("tokens").alias("n"), F.first("pool").alias("pool"),
+                                                  F.max("place").alias("last"))
+    ordered = Window.partitionBy(*levels).orderBy("slice")
     earlier = F.max("last").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    ends = (slices.withColumns({"before": F.sum("n").over(ordered) - F.col("n"), "earlier": earlier})
-            .where("before <= rest and before + n > rest").select(*LEVELS, "slice", "before", "earlier"))
-    inside = F.sum("tokens").over(Window.partitionBy(*LEVELS, "slice").orderBy("place")
+    slices = slices.withColumns({"before": F.sum("n").over(ordered) - F.col("n"), "earlier": earlier})
+    ends = slices.where("before <= pool and before + n > pool").select(*levels, "slice", "before", "earlier")
+    inside = F.sum("tokens").over(Window.partitionBy(*levels, "slice").orderBy("place")
                                   .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    last = (lookup_join(placed, ends, [*LEVELS, "slice"], "inner").withColumn("after", F.col("before") + inside)
-            .groupBy(*LEVELS).agg(
-                F.max(F.when(F.col("after") <= F.col("rest"), F.col("place"))).alias("fits"),
-                F.first("earlier").alias("earlier")))
-    cuts = lookup_join(leaves, last, LEVELS)
-    return cuts.select(*LEVELS, "full_epochs", F.coalesce("fits", "earlier").alias("cut"))
+    fits = F.col("after") <= F.col("pool")
+    ended = (lookup_join(placed, ends, [*levels, "slice"], "inner").withColumn("after", F.col("before") + inside)
+             .groupBy(*levels).agg(
+                 F.coalesce(F.max(F.when(fits, F.col("place"))), F.first("earlier")).alias("cut"),
+                 F.coalesce(F.max(F.when(fits, F.col("after"))), F.first("before")).alias("used")))
+    whole = slices.groupBy(*levels).agg(F.max("last").alias("cut"), F.sum("n").alias("used"), F.first("pool").alias("pool"))
+    return ended.where("used is not null").union(whole.where("used <= pool").drop("pool"))
+
+
+def by_node(rows: DataFrame, nodes: DataFrame, levels: list[str]) -> DataFrame:
+    """``rows`` with the columns of their node; the root is a single row."""
+    return lookup_join(rows, nodes, levels) if levels else rows.join(F.broadcast(nodes), how="left")
+
+
+def place(seed: int, depth: int, prefix: str = "") -> Column:
+    """Place of a document in the order of a pool."""
+    return F.xxhash64(F.lit(seed + len(LEVELS) - depth), f"{prefix}full_epochs", "doc_id", f"{prefix}text_hash")
+
+
+def in_next_epoch(seed: int, depths: range, prefix: str = "") -> Column:
+    """Whether a pool of ``depths`` takes a document in the epoch after the full
+    ones of its leaf."""
+    taken = F.lit(False)
+    for d in depths:
+        fits = (F.col(f"{prefix}tokens") <= F.col(f"{prefix}pool_{d}")) & (place(seed, d, prefix) <= F.col(f"{prefix}cut_{d}"))
+        taken = taken | F.coalesce(fits, F.lit(False))
+    return taken
+
+
+def epoch_cuts(rows: DataFrame, leaves: DataFrame, max_epochs: int, seed: int) -> DataFrame:
+    """For every leaf, ``full_epochs``, and for the pool of each of its nodes,
+    from the leaf (the deepest) up to the root (0), ``pool_N`` and ``cut_N``:
+    its tokens and the last place in its order that they reach.  Leaves that are
+    used up have no pools."""
+    cuts = leaves.withColumn("full_epochs", F.floor(F.col("share") / F.col("tokens")))
+    nodes = cuts.select(*LEVELS, (F.col("share") - F.col("full_epochs") * F.col("tokens")).alias("pool"))
+    cuts = cuts.select(*LEVELS, "full_epochs")
+    for depth in range(len(LEVELS), -1, -1):
+        levels = LEVELS[:depth]
+        placed = (lookup_join(rows, by_node(cuts, nodes, levels), LEVELS, "inner")
+                  .where((F.col("full_epochs") < max_epochs) & (F.col("tokens") <= F.col("pool")))
+                  .where(~in_next_epoch(seed, range(depth + 1, len(LEVELS) + 1))).withColumn("place", place(seed, depth)))
+        spent = materialize(by_node(nodes, pool_cuts(placed, levels), levels), f"mixture-pools-{depth}")
+        cuts = by_node(cuts, spent.select(*levels, F.col("pool").alias(f"pool_{depth}"), F.col("cut").alias(f"cut_{depth}")), levels)
+        cuts = cuts.withColumn(f"pool_{depth}", F.when(F.col("full_epochs") < max_epochs, F.col(f"pool_{depth}")))
+        nodes = spent.groupBy(*levels[:-1]).agg(F.sum(F.col("pool") - F.coalesce("used", F.lit(0))).alias("pool"))
+    return cuts
 
 
 def mix(docs: DataFrame, budget_share: float = BUDGET_SHARE, weights: dict[str, dict[str, float]] | None = None,
@@ -98,7 +142,8 @@ def mix(docs: DataFrame, budget_share: float = BUDGET_SHARE, weights: dict[str,
 
     Tokens are runs of non-blanks.  The budget is ``budget_share`` of all of
     them; NULL and empty texts have none and are not selected.  Rows alike in id
-    and text are taken together.  A leaf never exceeds its share.
+    and text are taken together.  The budget is never exceeded; what stays unspent
+    is less than the longest document, unless all are read ``max_epochs`` times.
     """
     weights = weights or {"language": LANGUAGE_WEIGHTS}
     text_hash = F.xxhash64(text_or_empty())
@@ -107,16 +152,14 @@ def mix(docs: DataFrame, budget_share: float = BUDGET_SHARE, weights: dict[str,
         *[c.alias(name) for name, c in tree_columns().items()]).where("tokens > 0"), "mixture-rows")
     leaves = materialize(rows.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens")), "mixture-leaves")
     budget = budget_share * (leaves.agg(F.sum("tokens")).first()[0] or 0)
-    cuts = materialize(epoch_cuts(rows, leaf_shares(leaves, budget, weights, max_epochs),
-                                  lambda epoch: F.xxhash64(F.lit(seed), epoch, "doc_id", "text_hash")), "mixture-cuts")
-    names = {name: f"mix_{name}" for name in LEVELS}
+    shares = materialize(leaf_shares(leaves, budget, weights, max_epochs), "mixture-shares")
+    cuts = materialize(epoch_cuts(rows, shares, max_epochs, seed), "mixture-cuts")
     marked = docs.withColumns({
-        **{names[name]: c for name, c in tree_columns().items()},
+        **{f"mix_{name}": c for name, c in tree_columns().items()}, "mix_text_hash": text_hash,
         "mix_tokens": F.regexp_count(text_or_empty(), F.lit(r"\S+")).cast("long")}).where("mix_tokens > 0")
-    found = lookup_join(marked, cuts.select(*[F.col(a).alias(b) for a, b in names.items()], F.col("full_epochs").alias(
-        "mix_full"), F.col("cut").alias("mix_cut")), list(names.values()), "inner")
-    place = F.xxhash64(F.lit(seed), F.col("mix_full"), F.col("doc_id"), text_hash)
-    last = F.when(place <= F.col("mix_cut"), F.col("mix_full")).otherwise(F.col("mix_full") - 1)
+    found = lookup_join(marked, cuts.select(*[F.col(c).alias(f"mix_{c}") for c in cuts.columns]),
+                        [f"mix_{name}" for name in LEVELS], "inner")
+    last = F.col("mix_full_epochs") - F.when(in_next_epoch(seed, range(len(LEVELS) + 1), "mix_"), 0).otherwise(1)
     found = found.withColumn("mix_last", last).where("mix_last >= 0").withColumn(
         "mix_epoch", F.explode(F.sequence(F.lit(0).cast("long"), "mix_last")))
     return found.select(*docs.columns, "mix_epoch", "mix_tokens")

@@ -72,7 +72,12 @@ def test_selection_spends_each_share(spark):
     assert max(seen.values()) == 1 and max(e for _, e in seen) <= 2
     for leaf, share in want.items():
         longest = max(len((r[1] or "").split()) for r in rows if (r[2], r[3]) == leaf)
-        assert share - longest - 1e-6 <= spent[leaf] <= share + 1e-6
+        assert share - longest - 1e-6 <= spent[leaf]
+    # What a leaf spends above its share is what others cannot spend on whole documents.
+    longest = max(r["mix_tokens"] for r in found.collect())
+    assert sum(want.values()) - longest < sum(spent.values()) <= sum(want.values()) + 1e-6
+    over = {leaf: spent[leaf] - share for leaf, share in want.items() if spent[leaf] > share + 1e-6}
+    assert sum(over.values()) <= sum(max(0, share - spent[leaf]) for leaf, share in want.items()) + 1e-6
     assert mixture.mix(docs.limit(0)).count() == 0
 
 
@@ -83,3 +88,21 @@ def test_used_up_leaf_with_the_lowest_place(spark):
     rows = [(lowest, "a b", "en", "rare", "x"), *((-i, "c d e", "en", "web", "x") for i in range(1, 50))]
     found = mixture.mix(spark.createDataFrame(rows, SCHEMA), max_epochs=2).where("source = 'rare'").collect()
     assert sorted(r["mix_epoch"] for r in found) == [0, 1]
+
+
+def test_sources_of_one_document_spend_the_budget(spark):
+    """No source's share holds its only document, and one document is longer than most budgets."""
+    rng = random.Random(7)
+    rows = [(i, "w " * rng.randrange(20, 40), "en" if i % 2 else "de", f"host{i}", "x") for i in range(300)]
+    rows.append((300, "long " * 3000, "en", "host300", "x"))
+    total = sum(len(r[1].split()) for r in rows)
+    for share in (0.1, 0.5):
+        found = mixture.mix(spark.createDataFrame(rows, SCHEMA), share, {"language": {"en": 1.0}}, max_epochs=1).collect()
+        spent = Counter()
+        for r in found:
+            spent[r["lang"]] += r["mix_tokens"]
+        assert len({r["doc_id"] for r in found}) == len(found)
+        longest = max(r["mix_tokens"] for r in found)
+        assert share * total - longest < sum(spent.values()) <= share * total
+        if share == 0.1:
+            assert abs(spent["en"] - spent["de"]) <= 2 * longest
