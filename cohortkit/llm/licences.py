@@ -31,14 +31,32 @@ TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
                    "in compliance with the License. You may obtain a copy of the License at"],
-    "MIT": ["Released under the MIT License.",
+    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction"],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
                 "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                 "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
                 "(at your option) any later version."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    **{spdx: [f"This work is licensed under the GNU {name}, version {version}.",
+              f"This {work} is free software{mark} you can redistribute it and/or modify it under the terms of the GNU {name} as "
+              f"published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
+              "later version."]
+       for spdx, name, version, work, mark in [
+           ("GPL-2.0", "General Public License", "2", "program", ";"),
+           ("LGPL-2.1", "Lesser General Public License", "2.1", "library", ";"),
+           ("LGPL-3.0", "Lesser General Public License", "3", "program", ":"),
+           ("AGPL-3.0", "Affero General Public License", "3", "program", ":")]},
+    **{f"CC-{kind}-4.0": [f"Licensed under CC {kind} 4.0.", f"This work is licensed under a Creative Commons {name} 4.0 "
+                          "International License."]
+       for kind, name in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                          ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                          ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]},
+    "CC0-1.0": ["Licensed under CC0 1.0 Universal.", "To the extent possible under law, the author has waived all copyright "
+                "and related or neighboring rights to this work."],
+    "ISC": ["Licensed under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met"],
@@ -105,7 +123,9 @@ class TemplateIndex:
             if share >= CONTAINMENT and share > best.get(name, (0,))[0]:
                 last = min(inside[-1] + 4, len(ends) - 1)
                 best[name] = share, *(len(data[:k].decode(errors="ignore")) for k in (starts[inside[0]], ends[last]))
-        return [dict(zip(("licence", "containment", "start", "end"), (name, *b))) for name, b in sorted(best.items())]
+        # Notices of one family share most words; the one that fits a place best counts there.
+        return [dict(zip(("licence", "containment", "start", "end"), (name, *b))) for name, b in sorted(best.items())
+                if not any(o[0] > b[0] and o[1] < b[2] and b[1] < o[2] for o in best.values())]
 
 
 def find_licences(docs: DataFrame, templates: dict[str, list[str]] | None = None, column: str = "licences") -> DataFrame:

@@ -113,3 +113,11 @@ def test_licence_notices(spark):
         name, start = want.get(r["doc_id"], (None, None))
         assert [f["licence"] for f in r["found"]] == ([name] if name else [])
         assert not name or start is None or r["found"][0]["start"] == start
+
+
+def test_each_notice_names_its_own_licence():
+    rng, index = random.Random(8), licences.TemplateIndex(licences.TEMPLATES)
+    for name, notices in licences.TEMPLATES.items():
+        for notice in notices:
+            assert [f["licence"] for f in index.licences(f"{words(rng, 50)} {notice} {words(rng, 50)}")] == [name]
+    assert {"GPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC0-1.0", "ISC"} <= set(licences.TEMPLATES)
