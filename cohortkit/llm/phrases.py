@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import chain, islice
 
 import numpy as np
@@ -93,14 +93,35 @@ class PhraseTrie:
         self.languages: dict[str, Container] = defaultdict(Container)
         self.ids: dict[bytes, int] = defaultdict()
         self.ids.default_factory = self.ids.__len__
+        self.hashes = np.zeros(0, dtype=np.int64)       # by word id
         self.entries = 0
 
-    def count(self, language: str, runs: Iterable[list[bytes]], shortest: int, longest: int) -> None:
-        """Count all phrases with ``shortest`` to ``longest`` words inside each of ``runs``."""
-        root, ids = self.languages[language], self.ids
-        coded = [[ids[word] for word in run] for run in runs]
-        for size in range(shortest, longest + 1):
-            root.update(chain.from_iterable(zip(*[run[i:] for i in range(size)]) for run in coded))
+    def _hashes_of(self, words: np.ndarray) -> np.ndarray:
+        if len(self.ids) > len(self.hashes):
+            new = [zlib.crc32(word) for word in islice(self.ids, len(self.hashes), None)]
+            self.hashes = np.concatenate((self.hashes, np.array(new, dtype=np.int64)))
+        return self.hashes[words]
+
+    def count(self, language: str, some: list[list[bytes]], shortest: int, longest: int,
+              frequent: np.ndarray | None = None, width: int = 0) -> None:
+        """Count all phrases with ``shortest`` to ``longest`` words inside the pieces
+        ``some``, if their parts of ``width`` words (1 or 2) have their bit in ``frequent``."""
+        words = np.fromiter(map(self.ids.__getitem__, chain.from_iterable(some)), dtype=np.int64)
+        linked = np.ones(len(words), dtype=bool)        # whether a phrase may go on after a word
+        linked[np.cumsum([len(piece) for piece in some]) - 1] = False
+        if width:
+            place = next_place(zlib.crc32(language.encode()), self._hashes_of(words))
+            if width == 2:
+                place = next_place(place[:-1], self._hashes_of(words)[1:])
+            possible = (frequent[place >> 3] >> (place & 7) & 1).astype(bool)
+            linked[:-1] &= possible if width == 2 else possible[:-1] & possible[1:]
+        root, whole = self.languages[language], np.ones(len(words), dtype=bool)
+        for size in range(1, min(longest, len(words)) + 1):
+            if size > 1:
+                whole = whole[:-1] & linked[size - 2:-1]
+            if size >= shortest:
+                starts = np.flatnonzero(whole)
+                root.update(zip(*[words[starts + i].tolist() for i in range(size)]))
         if len(root) > root.limit:
             root.burst()
             self.entries = sum(root.size() for root in self.languages.values())
@@ -142,27 +163,20 @@ class PhraseTrie:
                                               pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
 
 
-class FrequentParts(dict):
-    """Whether a word or word pair of a language can be frequent, by one bit for
-    each hash.  Remembers what it was asked, up to ``MAX_ENTRIES`` answers."""
-
-    def __init__(self, bits: np.ndarray, language: str):
-        super().__init__()
-        self.bits, self.language = bits, language.encode()
-
-    def __missing__(self, part: bytes | tuple[bytes, bytes]) -> bool:
-        if len(self) >= MAX_ENTRIES:
-            self.clear()
-        words = part if isinstance(part, tuple) else (part,)
-        place = zlib.crc32(b" ".join((self.language, *words))) & ((1 << FILTER_BITS) - 1)
-        found = self[part] = bool(self.bits[place >> 3] >> (place & 7) & 1)
-        return found
+def next_place(place, word_hash):
+    """The bit of a phrase from the bit of its start and the CRC-32 of its last
+    word.  A phrase starts with the CRC-32 of its language."""
+    return (place * 40503 + word_hash) & ((1 << FILTER_BITS) - 1)
 
 
 def filter_bits(phrases: DataFrame) -> np.ndarray:
     """The bit table of ``phrases``.  It reaches the driver in parts of 4 KiB, at
     most ``2 ** FILTER_BITS`` bits together."""
-    place = F.crc32(F.concat_ws(" ", "lang", "phrase").cast("binary")).bitwiseAND((1 << FILTER_BITS) - 1) + 1
+    def crc(text: Column) -> Column:
+        return F.crc32(text.cast("binary"))
+
+    place = 1 + F.aggregate(F.split("phrase", " "), crc(F.col("lang")),
+                            lambda at, word: (at * 40503 + crc(word)).bitwiseAND((1 << FILTER_BITS) - 1))
     parts = phrases.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     bits = np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8)
@@ -172,18 +186,6 @@ def filter_bits(phrases: DataFrame) -> np.ndarray:
     return bits
 
 
-def runs_of_frequent(words: list[bytes], width: int, frequent: FrequentParts) -> Iterator[list[bytes]]:
-    """The longest parts of ``words`` in which all ``width`` (1 or 2) neighbours
-    can be frequent, if longer than that."""
-    passed = [frequent[part] for part in (words if width == 1 else zip(words, words[1:]))]
-    start = 0
-    while start < len(passed):
-        stop = passed.index(False, start) if False in passed[start:] else len(passed)
-        if stop > start + 1:
-            yield words[start:stop + width - 1]
-        start = stop + 1
-
-
 def count_phrases(docs: DataFrame, shortest: int, longest: int, parts: DataFrame | None = None,
                   width: int = 0) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` of phrases with ``shortest`` to ``longest``
@@ -192,16 +194,15 @@ def count_phrases(docs: DataFrame, shortest: int, longest: int, parts: DataFrame
     bits = None if parts is None else filter_bits(parts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, filters = PhraseTrie(), {}
+        trie = PhraseTrie()
         for batch in batches:
+            texts = defaultdict(list)
             for language, text in zip(batch["lang"].to_pylist(), batch["text"]):
-                if bits is not None and language not in filters:
-                    filters = {language: FrequentParts(bits, language), **dict(list(filters.items())[:7])}
-                runs = pieces(text.as_py())
-                if bits is not None:
-                    runs = (run for words in runs for run in runs_of_frequent(words, width, filters[language]))
-                while some := list(islice(runs, PIECES_AT_ONCE)):
-                    trie.count(language, some, shortest, longest)
+                texts[language].append(text)
+            for language, own in texts.items():
+                of_all = chain.from_iterable(pieces(text.as_py()) for text in own)
+                while some := list(islice(of_all, PIECES_AT_ONCE)):
+                    trie.count(language, some, shortest, longest, bits, width)
                     if trie.entries > MAX_ENTRIES:
                         yield from trie.spill(MAX_ENTRIES // 2)
                     if len(trie.ids) > MAX_ENTRIES:
