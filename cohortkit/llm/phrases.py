@@ -21,6 +21,7 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,8 +33,8 @@ MAX_WORDS = 5
 TOP = 2000
 SUBSUMED_PERCENT = 100          # of a phrase's occurrences inside one longer phrase
 
-BURST = 1 << 14                 # entries of a container
-BRANCH = 1 << 8                 # phrases of one word that move deeper
+BURST = 1 << 16                 # entries of a container
+BRANCH = 1 << 10                # phrases of one word that move deeper
 RUN_ROWS = 1 << 16
 PIECES_AT_ONCE = 1 << 14
 MAX_ENTRIES = 400_000           # entries and words that a task holds
@@ -77,10 +78,16 @@ class Container(Counter):
     def size(self) -> int:
         return len(self) + sum(child.size() for child in self.deeper.values())
 
-    def phrases(self, path: tuple[int, ...] = ()) -> Iterator[tuple[tuple[int, ...], int]]:
-        yield from ((path + rest, n) for rest, n in self.items())
+    def phrases(self, names: pa.Array, start: list[pa.Scalar]) -> Iterator[pa.Table]:
+        """Texts and counts of all phrases, after the text in ``start``, if any."""
+        for size in set(map(len, self)):
+            rests = {rest: n for rest, n in self.items() if len(rest) == size}
+            ids = np.fromiter(chain.from_iterable(rests), dtype=np.int64, count=size * len(rests)).reshape(-1, size)
+            words = [names.take(pa.array(ids[:, i])) for i in range(size)]
+            texts = pc.binary_join_element_wise(*start, *words, b" ")
+            yield pa.table({"phrase": texts, "n": np.fromiter(rests.values(), dtype=np.int64, count=len(rests))})
         for word, child in self.deeper.items():
-            yield from child.phrases(path + (word,))
+            yield from child.phrases(names, [pc.binary_join_element_wise(*start, names[word], b" ")])
 
 
 class PhraseTrie:
@@ -128,7 +135,7 @@ class PhraseTrie:
 
     def spill(self, keep: int) -> Iterator[pa.RecordBatch]:
         """Take out whole subtrees, the largest first, until at most ``keep``
-        entries stay.  Each comes as one run sorted by phrase."""
+        entries stay.  Those of a language come as one run sorted by phrase."""
         subtrees = []
         for language, root in self.languages.items():
             subtrees += [(child.size(), language, word, child) for word, child in root.deeper.items()]
@@ -137,15 +144,14 @@ class PhraseTrie:
         subtrees.sort(key=lambda s: -s[0])
         self.languages = defaultdict(Container)
         self.entries = sum(s[0] for s in subtrees)
-        names, left = list(self.ids), []
-        for subtree in subtrees:
-            size, language, word, container = subtree
+        names, left, runs = pa.array(list(self.ids), pa.binary()), [], defaultdict(list)
+        for size, language, word, container in subtrees:
             if self.entries > keep:
                 self.entries -= size
-                yield from self._run(language, container.phrases(() if word is None else (word,)), names)
+                runs[language] += container.phrases(names, [] if word is None else [names[word]])
             else:
-                left.append(subtree)
-        for _, language, word, container in left:
+                left.append((language, word, container))
+        for language, word, container in left:
             if word is None:
                 container.deeper = self.languages[language].deeper
                 self.languages[language] = container
@@ -153,14 +159,11 @@ class PhraseTrie:
                 self.languages[language].deeper[word] = container
         if not self.entries:
             self.clear()
-
-    @staticmethod
-    def _run(language: str, phrases: Iterator[tuple[tuple[int, ...], int]], names: list[bytes]) -> Iterator[pa.RecordBatch]:
-        run = sorted((b" ".join([names[w] for w in path]), n) for path, n in phrases)
-        for start in range(0, len(run), RUN_ROWS):
-            texts, counts = zip(*run[start:start + RUN_ROWS])
-            yield pa.RecordBatch.from_arrays([pa.array([language] * len(texts), pa.string()), pa.array(texts, pa.string()),
-                                              pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
+        for language, tables in runs.items():
+            run = pa.concat_tables(tables).sort_by("phrase")
+            for batch in run.to_batches(max_chunksize=RUN_ROWS):
+                yield pa.RecordBatch.from_arrays([pa.array([language] * len(batch)), batch["phrase"].cast(pa.string()), batch["n"]],
+                                                 ["lang", "phrase", "n"])
 
 
 def next_place(place, word_hash):

@@ -17,7 +17,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from heapq import heappop, heappush
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pandas as pd
@@ -29,10 +29,12 @@ from cohortkit.functions.sequences import with_running_sum
 from cohortkit.session import materialize
 
 BLOCK = 256                     # turns
+ROWS_AT_ONCE = 10_000
 CHANGE_ROLE, DELETE, INSERT, TRUNCATED = 2, 3, 2, 1
 
 # Role written last ("" at the start) and the roles that may follow.
 FOLLOWS = {"": "su", "s": "u", "u": "a", "a": "u"}
+COMES_AFTER = {last: [before for before in FOLLOWS if last and last in FOLLOWS[before]] for last in FOLLOWS}
 COMPLETE = ("", "a")
 ROLES = {"u": "user", "a": "assistant"}
 BLANKS = r"[\x20\x09-\x0D]"
@@ -59,11 +61,19 @@ def steps_from(node: Node, turns: list[tuple[str, str]]) -> Iterator[tuple[int,
 def steps_to(node: Node, turns: list[tuple[str, str]]) -> Iterator[tuple[int, str, Node]]:
     """Cost, edit and previous node of every edit that ends in ``node``."""
     at, last = node
-    for before in FOLLOWS:
-        for place in {at, max(at - 1, 0)}:
-            for cost, edit, reached in steps_from((place, before), turns):
-                if reached == node:
-                    yield cost, edit, (place, before)
+    for before in COMES_AFTER[last]:
+        if last == FOLLOWS[before][-1]:
+            yield INSERT, "I", (at, before)
+    if at:
+        role, fault = turns[at - 1]
+        yield DELETE, "D", (at - 1, last)
+        if fault not in ("b", "d"):
+            kept = TRUNCATED if fault == "t" else 0
+            for before in COMES_AFTER[last]:
+                if last == FOLLOWS[before][-1]:
+                    yield CHANGE_ROLE + kept, "R", (at - 1, before)
+                if role == last:
+                    yield kept, "K", (at - 1, before)
 
 
 def cheapest_edits(turns: list[tuple[str, str]], start: str, ends: tuple[str, ...]) -> tuple[int, str] | None:
@@ -105,51 +115,69 @@ def sorted_groups(batches: Iterator[pd.DataFrame], keys: int) -> Iterator[tuple[
         yield key if keys > 1 else (key,), list(group)
 
 
+def in_batches(rows: Iterator[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    while some := list(islice(rows, ROWS_AT_ONCE)):
+        yield pd.DataFrame(some, columns=columns)
+
+
 def search_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """All cheapest ways through each block of turns."""
-    for (conversation, block), rows in sorted_groups(batches, 2):
-        turns, last = [(row[3], row[4]) for row in rows], rows[-1][2] == rows[-1][5]
-        ways = []
-        for start in FOLLOWS if block else [""]:
-            for ends in [COMPLETE] if last else [(end,) for end in FOLLOWS]:
-                if way := cheapest_edits(turns, start, ends):
-                    ways.append({"start": start, "end": "" if last else ends[0], "cost": way[0], "edits": way[1]})
-        yield pd.DataFrame({"conversation": [conversation], "block": [block], "ways": [ways],
-                            "roles": ["".join(role or "-" for role, _ in turns)]})
+    def blocks() -> Iterator[tuple]:
+        for (conversation, block), rows in sorted_groups(batches, 2):
+            turns, last, ways = [(row[3], row[4]) for row in rows], rows[-1][2] == rows[-1][5], []
+            for start in FOLLOWS if block else [""]:
+                for ends in [COMPLETE] if last else [(end,) for end in FOLLOWS]:
+                    if way := cheapest_edits(turns, start, ends):
+                        ways.append({"start": start, "end": "" if last else ends[0], "cost": way[0], "edits": way[1]})
+            yield conversation, block, ways, "".join(role or "-" for role, _ in turns)
+
+    yield from in_batches(blocks(), ["conversation", "block", "ways", "roles"])
+
+
+def chain_ways(blocks: list[list[dict]]) -> Iterator[tuple[str, str]]:
+    """The role before each block and its edits, on the cheapest way through all."""
+    after: dict[str, tuple] = {"": (0,)}
+    chosen = []
+    for ways in reversed(blocks):
+        # At equal cost the edits of this block decide: one way's can only begin
+        # another's where what follows is no greater.
+        best: dict[str, tuple] = {}
+        for way in ways:
+            if way["end"] in after:
+                total = way["cost"] + after[way["end"]][0], way["edits"], way["end"]
+                best[way["start"]] = min(best.get(way["start"], total), total)
+        chosen.append(best)
+        after = best
+    start = ""
+    for best in reversed(chosen):
+        _, edits, end = best[start]
+        yield start, edits
+        start = end
+
+
+def edits_by_turn(start: str, edits: str, roles: str) -> Iterator[tuple[str, str]]:
+    """Edits of a block cut after each turn, with the initials they write.  What
+    is inserted after the last turn counts to it."""
+    own, written, turn, last = "", "", 0, start
+    for edit in edits:
+        if own.strip("I") and turn + 1 < len(roles):
+            yield own, written
+            own, written, turn = "", "", turn + 1
+        if edit != "D":
+            last = roles[turn] if edit == "K" else FOLLOWS[last][-1]
+        own, written = own + edit, written + ("-" if edit == "D" else last)
+    yield own, written
 
 
 def chain_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The edits of every turn on the cheapest way through all blocks, with the
-    initials of the roles they write, ``-`` for none."""
-    for (conversation,), blocks in sorted_groups(batches, 1):
-        after: dict[str, tuple] = {"": (0,)}
-        chosen = []
-        for _, _, ways, _ in reversed(blocks):
-            # At equal cost the edits of this block decide: one way's can only begin
-            # another's where what follows is no greater.
-            best: dict[str, tuple] = {}
-            for way in ways:
-                if way["end"] in after:
-                    total = way["cost"] + after[way["end"]][0], way["edits"], way["end"]
-                    best[way["start"]] = min(best.get(way["start"], total), total)
-            chosen.append(best)
-            after = best
-        last, out = "", []
-        for (_, block, _, roles), best in zip(blocks, reversed(chosen)):
-            _, edits, _ = best[last]
-            turn, begun = 0, 0
-            for i, edit in enumerate(edits):
-                if edit == "I":
-                    continue
-                own = edits[begun:i + 1] if turn + 1 < len(roles) else edits[begun:]
-                written = ""
-                for e in own:
-                    if e != "D":
-                        last = roles[turn] if e == "K" else FOLLOWS[last][-1]
-                    written += "-" if e == "D" else last
-                out.append((conversation, block * BLOCK + turn + 1, own, written))
-                turn, begun = turn + 1, i + 1
-        yield pd.DataFrame(out, columns=["conversation", "position", "edits", "written"])
+    """The edits of every turn, with the initials of the roles they write (``-`` for none)."""
+    def turns() -> Iterator[tuple]:
+        for (conversation,), blocks in sorted_groups(batches, 1):
+            for (_, block, _, roles), (start, edits) in zip(blocks, chain_ways([ways for _, _, ways, _ in blocks])):
+                for i, (own, written) in enumerate(edits_by_turn(start, edits, roles), 1):
+                    yield conversation, block * BLOCK + i, own, written
+
+    yield from in_batches(turns(), ["conversation", "position", "edits", "written"])
 
 
 def find_faults(turns: DataFrame) -> DataFrame:
