@@ -1,113 +1,68 @@
-"""Keyed upserts of batch loads into a current table, without a table format
-that supports MERGE.
+"""Keyed upserts of batch loads into a current table of plain Parquet.
 
-The current table is kept as a log-structured pair:
-
-* ``log/batch=<id>``  - each merged batch, reduced to its newest row per key
-  and published atomically.  A batch id that is already present is skipped,
-  so merging a batch twice is a no-op and a restarted job resumes after the
-  last committed batch.
-* ``snapshot/version=<id>`` - an occasional compaction of the last snapshot and
-  the logs since, with the ids of all batches it contains.
-
-``current()`` is the newest row per key over the latest snapshot and the
-logs it lacks: one partial-then-final top-1 per key, so the cost of a merge
-is the size of the batch, not of the table.
+Merging a batch unions it with the current version, keeps the newest row of each
+key and publishes the next version, named after the batch.  A batch that was
+merged before is skipped, and merging it again would change nothing.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators.standardize import latest_per_key
-from cohortkit.session import new_run_id
 from cohortkit.sources import storage
 
-BATCH_PREFIX = "batch="
 
+class CurrentTable:
+    """The newest row per ``key`` of all merged batches: of rows of a key the first
+    by ``order``.
 
-class KeyedTable:
-    """A current table keyed by ``key``; among rows of a key the first by
-    ``order`` wins."""
+    Every merge writes the whole table, so batches should be large.  Of the
+    versions that this object writes, the last two keep their files.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, order: Sequence[Column],
-                 columns: Sequence[str], compact_every: int = 16):
-        """``compact_every``: fold the logs into a new snapshot once that many
-        batches have been merged since the last one, so reading the current
-        table never scans more than that many logs besides the snapshot."""
+    def __init__(self, spark: SparkSession, root: str, key: str, order: Sequence[Column], columns: Sequence[str]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.order = list(order)
         self.columns = list(columns)
-        self.compact_every = compact_every
-
-    @property
-    def _log(self) -> str:
-        return f"{self.root}/log"
+        self._written: list[str] = []
 
-    @property
-    def _snapshot(self) -> str:
-        return f"{self.root}/snapshot"
-
-    def committed_batches(self) -> list[str]:
-        return [d[len(BATCH_PREFIX):] for d in storage.list_dirs(self.spark, self._log, BATCH_PREFIX)]
+    def merged_batches(self) -> list[str]:
+        versions = storage.list_dirs(self.spark, self.root, storage.VERSION_PREFIX)
+        return [v.removeprefix(storage.VERSION_PREFIX).split("-", 1)[1] for v in versions]
 
     def merge(self, batch_id: str, rows: DataFrame) -> bool:
         """Merge one batch; returns False if it was already merged."""
-        if batch_id in self.committed_batches():
+        merged = self.merged_batches()
+        if batch_id in merged:
             return False
-        reduced = latest_per_key(rows.select(*self.columns), [self.key], self.order)
-        staging = f"{self._log}/{storage.STAGING_PREFIX}{batch_id}-{uuid.uuid4().hex[:8]}"
-        reduced.write.mode("errorifexists").parquet(staging)
-        storage.rename(self.spark, staging, f"{self._log}/{BATCH_PREFIX}{batch_id}")
-        if self.compact_every and len(self._parts()[1]) >= self.compact_every:
-            self.compact()
+        rows = rows.select(*self.columns)
+        current = self.current(schema=rows.schema).union(rows) if merged else rows
+        newest = latest_per_key(current, [self.key], self.order)
+        self._written.append(storage.publish(self.spark, self.root, f"{len(merged):010d}-{batch_id}", storage.write_parquet(newest)))
+        if len(self._written) > 2:
+            storage.remove(self.spark, self._written.pop(0), keep_name=True)
         return True
 
-    def _parts(self) -> tuple[str | None, list[str]]:
-        """The newest snapshot's rows and the batches it does not contain, in
-        whatever order their ids sort."""
-        snap = storage.latest_version(self.spark, self._snapshot)
-        if snap is None:
-            return None, self.committed_batches()
-        inside = {r["batch"] for r in self.spark.read.schema("batch string").parquet(f"{snap}/batches").collect()}
-        return f"{snap}/rows", [b for b in self.committed_batches() if b not in inside]
-
     def current(self, schema=None) -> DataFrame:
         """The newest row per key over everything merged so far."""
-        snap, logs = self._parts()
-        paths = ([snap] if snap else []) + [f"{self._log}/{BATCH_PREFIX}{b}" for b in logs]
-        if not paths:
+        path = storage.latest_version(self.spark, self.root)
+        if path is None:
             if schema is None:
                 raise FileNotFoundError(f"nothing merged into {self.root}")
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        merged = reader.parquet(*paths).select(*self.columns)
-        return latest_per_key(merged, [self.key], self.order)
+        return reader.parquet(path).select(*self.columns)
 
-    def compact(self) -> str | None:
-        """Fold the logs into a new snapshot."""
-        if not self._parts()[1]:
-            return None
-        inside, rows = [(b,) for b in self.committed_batches()], self.current()
 
-        def write(staging: str) -> None:
-            rows.write.parquet(f"{staging}/rows")
-            self.spark.createDataFrame(inside, "batch string").coalesce(1).write.parquet(f"{staging}/batches")
-
-        return storage.publish(self.spark, self._snapshot, new_run_id(), write)
-
-
-def load_batches(df: DataFrame, loaded_at: str = "loaded_at", period: str = "year",
-                 after: int | None = None) -> list[tuple[str, DataFrame]]:
+def load_batches(df: DataFrame, loaded_at: str = "loaded_at", period: str = "year") -> list[tuple[str, DataFrame]]:
     """Split a feed into its loads by calendar ``period`` of the load instant
-    (``year``, ``quarter`` or ``month``), in load order.  With ``after`` (an
-    instant in microseconds), only later loads count.
+    (``year``, ``quarter`` or ``month``), in load order.
 
     Each batch is named by its period and last instant and filtered by a range
     of instants, which Parquet scans can use.  Only one row per period reaches
@@ -115,14 +70,7 @@ def load_batches(df: DataFrame, loaded_at: str = "loaded_at", period: str = "yea
     if period not in ("year", "quarter", "month"):
         raise ValueError(f"unknown period {period!r}")
     micros = F.unix_micros(loaded_at)
-    if after is not None:
-        df = df.where(F.col(loaded_at) > F.timestamp_micros(F.lit(after)))
     spans = (df.where(F.col(loaded_at).isNotNull()).groupBy(F.date_trunc(period, loaded_at).alias("_b"))
              .agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).orderBy("_b").collect())
     return [(f"{r['_b']:%Y-%m}-{r['hi']:017d}", df.where(F.col(loaded_at).between(
         F.timestamp_micros(F.lit(r["lo"])), F.timestamp_micros(F.lit(r["hi"]))))) for r in spans]
-
-
-def last_instant(batch_id: str) -> int:
-    """The last load instant, in microseconds, of a batch of ``load_batches``."""
-    return int(batch_id.rsplit("-", 1)[1])

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.config import load_config
+from cohortkit.functions.frames import join_null_safe
 from cohortkit.operators import contract as ct
 from cohortkit.operators import standardize as st
-from cohortkit.operators.upsert import BATCH_PREFIX, KeyedTable, last_instant, load_batches
+from cohortkit.operators.upsert import CurrentTable, load_batches
 from cohortkit.plans.cohort import (FEATURE_COLUMNS, PATIENT_COLUMNS, PROCEDURE_COLUMNS,
-                                    READMISSION_COLUMNS, STRATUM, CohortRun, output_root)
+                                    READMISSION_COLUMNS, STRATUM, CohortRun, output_root, standardize_procedures)
 from cohortkit.session import new_run_id, work_root
 from cohortkit.sources import feeds, storage
 
@@ -29,10 +30,19 @@ BUILD_TABLES = ("procedures", "readmissions", "patients", "latest", "clean", "qu
                 "reasons", "imputed", "ledger", "summary", "report")
 
 
-def write_cohort(run: CohortRun, staging: str) -> None:
-    """Write every cohort table of ``run`` below ``staging``.  The feature
-    table is materialized once, so clean and quarantine partition exactly
-    the same rows and every later table derives from that one copy."""
+def write_cohort(std: CohortRun, staging: str, latest: DataFrame | None = None) -> None:
+    """Write every cohort table below ``staging``: the standardized feeds of
+    ``std``, then all others from what was written.  The feature table is
+    materialized once, so clean and quarantine partition exactly the same rows
+    and every later table derives from that one copy."""
+    feed_tables = {"procedures": std.procedures.select(*PROCEDURE_COLUMNS),
+                   "readmissions": std.readmissions.select(*READMISSION_COLUMNS),
+                   "patients": std.patients.select(*PATIENT_COLUMNS)}
+    written = {}
+    for name, df in feed_tables.items():
+        df.write.parquet(f"{staging}/{name}")
+        written[name] = df.sparkSession.read.schema(df.schema).parquet(f"{staging}/{name}")
+    run = CohortRun.from_standardized(**written, cfg=std.cfg, materialize=True, latest=latest)
     tables = {
         "latest": run.latest.select(*PROCEDURE_COLUMNS),
         "clean": run.clean,
@@ -52,20 +62,9 @@ def cohort_build(spark: SparkSession, folder: str) -> DataFrame:
     write the feeds, then build, write and publish the cohort tables from the
     written feeds.  Returns the published per-joint-type summary."""
     cfg = load_config(spark, folder)          # validated before any feed row is read
-    raw = feeds.read_feeds(spark, folder)
-    std = CohortRun(raw, cfg)                 # fails on a mapping naming a missing column
-    root = output_root(spark, "cohort_build", folder)
-    run_id = new_run_id()
-    staging = f"{root}/{storage.STAGING_PREFIX}{run_id}"
-    std.procedures.select(*PROCEDURE_COLUMNS).write.parquet(f"{staging}/procedures")
-    std.readmissions.select(*READMISSION_COLUMNS).write.parquet(f"{staging}/readmissions")
-    std.patients.select(*PATIENT_COLUMNS).write.parquet(f"{staging}/patients")
-    run = CohortRun.from_standardized(
-        spark.read.parquet(f"{staging}/procedures"), spark.read.parquet(f"{staging}/readmissions"),
-        spark.read.parquet(f"{staging}/patients"), cfg, materialize=True)
-    write_cohort(run, staging)
-    final = f"{root}/{storage.VERSION_PREFIX}{run_id}"
-    storage.rename(spark, staging, final)
+    std = CohortRun(feeds.read_feeds(spark, folder), cfg)       # fails on a mapping naming a missing column
+    final = storage.publish(spark, output_root(spark, "cohort_build", folder), new_run_id(),
+                            lambda staging: write_cohort(std, staging))
     return spark.read.parquet(f"{final}/summary").orderBy(F.col(STRATUM).asc_nulls_last())
 
 
@@ -107,7 +106,7 @@ def cohort_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def _upsert(spark: SparkSession, job: str, folder: str, rows: DataFrame, key: str,
             columns, period: str) -> DataFrame:
-    table = KeyedTable(spark, f"{output_root(spark, job, folder)}/current", key,
+    table = CurrentTable(spark, f"{output_root(spark, job, folder)}/current", key,
                        [F.col("loaded_at").desc_nulls_last()], columns)
     for batch_id, batch in load_batches(rows, "loaded_at", period):
         table.merge(batch_id, batch)
@@ -129,70 +128,90 @@ def patient_upsert(spark: SparkSession, folder: str, period: str = "year") -> Da
     return _upsert(spark, "patient_upsert", folder, pats, "patient_id", PATIENT_COLUMNS, period)
 
 
-def cohort_incremental_refresh(spark: SparkSession, folder: str, period: str = "year") -> DataFrame:
-    """Apply the loads that landed since the last call and refresh the cohort,
+def cohort_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the rows that landed since the last call and refresh the cohort,
     ending equal to a full build on everything loaded.
 
-    The state belongs to the folder, so new rows continue it.  Only rows loaded
-    after a feed's last applied instant are read; they are appended as batches,
-    each committed by one rename.  The latest procedure per patient is a keyed
-    table that merges every committed batch it lacks.  Joins, fences, medians
-    and summaries depend on every row, so they are rebuilt once, and published
-    together with the batches they contain.  Each step compares its own record
-    with the one before it, so a run that stopped anywhere is completed by the
-    next.
+    The state belongs to the folder.  Each call appends the raw rows that its log
+    of a feed lacks as one batch, whatever their load instants, and a batch is
+    committed by one rename.  The latest procedure per patient is a current table
+    that merges new batches only; a changed configuration starts another one.
+    Joins, fences, medians and summaries depend on every row, so they are rebuilt
+    once, from the log, and published with the batches they contain.  Each step
+    compares its own record with the one before it, so a run that stopped anywhere
+    is completed by the next.
     """
     cfg = load_config(spark, folder)
-    base = CohortRun(feeds.read_feeds(spark, folder), cfg)
     root = f"{work_root(spark)}/cohortkit/cohort_incremental_refresh/{hashlib.sha1(folder.encode()).hexdigest()[:16]}"
-    standardized = {"procedures": base.procedures.select(*PROCEDURE_COLUMNS),
-                    "readmissions": base.readmissions.select(*READMISSION_COLUMNS),
-                    "patients": base.patients.select(*PATIENT_COLUMNS)}
-    applied = {name: append_new_loads(df, f"{root}/feeds/{name}", period) for name, df in standardized.items()}
-
-    latest = KeyedTable(spark, f"{root}/latest", "patient_id", st.latest_procedure_order(), PROCEDURE_COLUMNS)
-    merged = set(latest.committed_batches())
-    for batch in applied["procedures"]:
-        if batch not in merged:
-            latest.merge(batch, spark.read.parquet(f"{root}/feeds/procedures/{BATCH_PREFIX}{batch}"))
-
     rules = storage.fingerprint(spark, [feeds.table_path(folder, t) for t in (
         feeds.COLUMN_MAPPINGS, feeds.VALUE_MAPPINGS, feeds.CONTRACT_RULES)])
-    contents = {("configuration", rules), *((name, b) for name, batches in applied.items() for b in batches)}
+    raw = feeds.read_feeds(spark, folder)
+    batches = {name: append_missing(df, f"{root}/feeds/{name}") for name, df in raw.by_name().items()}
+
+    latest = CurrentTable(spark, f"{root}/latest/{rules}", "patient_id", st.latest_procedure_order(), PROCEDURE_COLUMNS)
+    merged = latest.merged_batches()
+    for batch in batches[feeds.PROCEDURES]:
+        if batch not in merged:
+            rows = read_log(raw.procedures, f"{root}/feeds/{feeds.PROCEDURES}", [batch])
+            latest.merge(batch, standardize_procedures(rows, cfg))
+
+    contents = {("configuration", rules), *((name, b) for name, applied in batches.items() for b in applied)}
     published = storage.latest_version(spark, f"{root}/cohort")
     if published is None or contents != {tuple(r) for r in spark.read.parquet(f"{published}/contents").collect()}:
-        published = _publish_refresh(spark, root, cfg, standardized, applied, latest, contents)
+        applied = [read_log(df, f"{root}/feeds/{name}", batches[name]) for name, df in raw.by_name().items()]
+        std = CohortRun(feeds.RawFeeds(*applied), cfg)
+
+        def write(staging: str) -> None:
+            write_cohort(std, staging, latest.current(schema=std.procedures.select(*PROCEDURE_COLUMNS).schema))
+            spark.createDataFrame(sorted(contents), "part string, batch string").coalesce(1).write.parquet(f"{staging}/contents")
+
+        published = storage.publish(spark, f"{root}/cohort", new_run_id(), write)
     return spark.read.parquet(f"{published}/summary").orderBy(F.col(STRATUM).asc_nulls_last())
 
 
-def append_new_loads(feed: DataFrame, log: str, period: str) -> list[str]:
-    """Append the rows loaded after the last batch of ``log``; returns the ids
-    of all batches, in load order."""
+BATCH_PREFIX = "batch="
+
+
+def read_log(feed: DataFrame, log: str, batches: list[str]) -> DataFrame:
+    """The rows of ``feed`` that the named batches of ``log`` hold."""
     spark = feed.sparkSession
+    if not batches:
+        return spark.createDataFrame([], feed.schema)
+    return spark.read.schema(feed.schema).parquet(*[f"{log}/{BATCH_PREFIX}{b}" for b in batches])
 
-    def committed() -> list[str]:
-        return [d.removeprefix(BATCH_PREFIX) for d in storage.list_dirs(spark, log, BATCH_PREFIX)]
 
-    after = max(map(last_instant, committed()), default=None)
-    for batch, rows in load_batches(feed, "loaded_at", period, after):
-        staging = f"{log}/{storage.STAGING_PREFIX}{batch}-{new_run_id()}"
-        rows.write.parquet(staging)
-        storage.rename(spark, staging, f"{log}/{BATCH_PREFIX}{batch}")
-    return sorted(committed(), key=last_instant)
+def missing_rows(feed: DataFrame, applied: DataFrame) -> DataFrame:
+    """The rows of ``feed`` that ``applied`` lacks, counting copies.
+
+    Both are first counted by load day.  Only the days that differ are compared
+    row by row, so what is shuffled grows with the news and not with the feed.
+    """
+    def counts(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(F.to_date("loaded_at").alias("day")).agg(
+            F.struct(F.count("*"), F.bit_xor(F.xxhash64(*df.columns))).alias(name))
 
+    days = join_null_safe(counts(feed, "landed"), counts(applied, "known"), ["day"], "left") \
+        .where(~F.col("landed").eqNullSafe(F.col("known"))).select("day")
 
-def _publish_refresh(spark, root, cfg, standardized, applied, latest: KeyedTable, contents: set) -> str:
-    def read_feed(name: str) -> DataFrame:
-        schema = standardized[name].schema
-        paths = [f"{root}/feeds/{name}/{BATCH_PREFIX}{b}" for b in applied[name]]
-        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    def of_days(df: DataFrame) -> DataFrame:
+        return join_null_safe(df.withColumn("day", F.to_date("loaded_at")), days, ["day"], "left_semi").drop("day")
 
-    frames = {name: read_feed(name) for name in standardized}
-    run = CohortRun.from_standardized(frames["procedures"], frames["readmissions"], frames["patients"], cfg,
-                                      materialize=True, latest=latest.current(schema=frames["procedures"].schema))
+    return of_days(feed).exceptAll(of_days(applied))
 
-    def write(staging: str) -> None:
-        write_cohort(run, staging)
-        spark.createDataFrame(sorted(contents), "part string, batch string").coalesce(1).write.parquet(f"{staging}/contents")
 
-    return storage.publish(spark, f"{root}/cohort", new_run_id(), write)
+def append_missing(feed: DataFrame, log: str) -> list[str]:
+    """Append the rows that ``log`` lacks as one batch, if there are any; returns the
+    ids of all its batches, oldest first."""
+    spark = feed.sparkSession
+
+    def committed() -> list[str]:
+        return [d.removeprefix(BATCH_PREFIX) for d in storage.list_dirs(spark, log, BATCH_PREFIX)]
+
+    batch = new_run_id()
+    staging = f"{log}/{storage.STAGING_PREFIX}{batch}"
+    missing_rows(feed, read_log(feed, log, committed())).write.parquet(staging)
+    if spark.read.schema(feed.schema).parquet(staging).isEmpty():
+        storage.remove(spark, staging)
+    else:
+        storage.rename(spark, staging, f"{log}/{BATCH_PREFIX}{batch}")
+    return committed()

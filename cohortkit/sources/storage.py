@@ -51,6 +51,15 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not publish {src} as {dst}")
 
 
+def remove(spark: SparkSession, path: str, keep_name: bool = False) -> None:
+    """Delete a folder that the caller wrote in this run; ``keep_name`` leaves it
+    empty, as a record of its name."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+    if keep_name:
+        fs.mkdirs(p)
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short id of input files from their paths, sizes and modification
     times (metadata only; a folder counts by all files in it), to key outputs derived from them."""

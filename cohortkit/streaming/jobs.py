@@ -8,7 +8,7 @@ job restarts where it left off.
 * Stateless steps write to the built-in Parquet sink, which commits each
   micro-batch exactly once through its metadata log.
 * Keyed state (current versions, latest procedure per patient, flags,
-  counts) lives in ``KeyedTable`` upserts driven by ``foreachBatch``.  Each
+  counts) lives in ``CurrentTable`` upserts driven by ``foreachBatch``.  Each
   micro-batch is committed once under its epoch id, so a micro-batch replayed
   after a restart is skipped and nothing is lost or written twice.
 
@@ -28,7 +28,7 @@ from cohortkit.config import CohortConfig
 from cohortkit.functions.sequences import with_running_agg
 from cohortkit.operators import contract as ct
 from cohortkit.operators import standardize as st
-from cohortkit.operators.upsert import KeyedTable
+from cohortkit.operators.upsert import CurrentTable
 from cohortkit.plans import cohort as ch
 from cohortkit.plans.analytics import flags_for
 from cohortkit.sources import feeds, storage
@@ -117,7 +117,7 @@ def validate_procedures_stream(spark: SparkSession, landing: str, out: str, cfg:
 # -- keyed state -------------------------------------------------------------
 
 def _upsert_stream(spark: SparkSession, rows: DataFrame, out: str, key: str, order, columns) -> DataFrame:
-    table = KeyedTable(spark, f"{out}/current", key, order, columns)
+    table = CurrentTable(spark, f"{out}/current", key, order, columns)
 
     def merge(batch: DataFrame, epoch: int) -> None:
         table.merge(f"{epoch:010d}", batch)
@@ -213,12 +213,12 @@ def readmission_flags_stream(spark: SparkSession, proc_landing: str, readm_landi
     readms = ch.standardize_readmissions(read_feed_stream(spark, readm_landing, feeds.READMISSIONS), cfg) \
         .select(*ch.READMISSION_COLUMNS)
     both = _tagged_union(spark, {"p": procs, "r": readms.withColumnRenamed("loaded_at", "r_loaded_at")})
-    current = KeyedTable(spark, f"{out}/procedures", "procedure_id",
+    current = CurrentTable(spark, f"{out}/procedures", "procedure_id",
                          [F.col("loaded_at").desc_nulls_last()], ch.PROCEDURE_COLUMNS)
     readm_schema = readms.schema
     flag_cols = ["procedure_id", "procedure_date", "readmit_90day", "days_to_readmission",
                  "n_readmissions", "_epoch"]
-    flags = KeyedTable(spark, f"{out}/flags", "procedure_id", [F.col("_epoch").desc()], flag_cols)
+    flags = CurrentTable(spark, f"{out}/flags", "procedure_id", [F.col("_epoch").desc()], flag_cols)
 
     def update(batch: DataFrame, epoch: int) -> None:
         p = batch.where(F.col("_feed") == "p").select(*ch.PROCEDURE_COLUMNS)
@@ -244,7 +244,7 @@ def daily_volume_stream(spark: SparkSession, landing: str, out: str, cfg: Cohort
     adds and replaces, so counts move with corrections and late rows."""
     rows = ch.standardize_procedures(read_feed_stream(spark, landing, feeds.PROCEDURES), cfg) \
         .select(*ch.PROCEDURE_COLUMNS)
-    current = KeyedTable(spark, f"{out}/procedures", "procedure_id",
+    current = CurrentTable(spark, f"{out}/procedures", "procedure_id",
                          [F.col("loaded_at").desc_nulls_last()], ch.PROCEDURE_COLUMNS)
     delta_schema = "hospital_id string, procedure_date date, delta long"
 
@@ -289,7 +289,7 @@ def cohort_summary_stream(spark: SparkSession, landings: dict[str, str], out: st
                "r": readms.select(*[F.col(c).alias(f"r_{c}") for c in ch.READMISSION_COLUMNS]),
                "t": pats.select(*[F.col(c).alias(f"t_{c}") for c in ch.PATIENT_COLUMNS])}
     both = _tagged_union(spark, renamed)
-    latest = KeyedTable(spark, f"{out}/latest", "patient_id", st.latest_procedure_order(), ch.PROCEDURE_COLUMNS)
+    latest = CurrentTable(spark, f"{out}/latest", "patient_id", st.latest_procedure_order(), ch.PROCEDURE_COLUMNS)
 
     def update(batch: DataFrame, epoch: int) -> None:
         for tag in ("p", "r", "t"):

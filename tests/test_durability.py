@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from cohortkit.config import Rule
 from cohortkit.functions.sequences import with_previous, with_running_sum
 from cohortkit.operators.contract import check_isin, check_range
-from cohortkit.operators.upsert import KeyedTable
+from cohortkit.operators.upsert import CurrentTable
 from cohortkit.plans import approx, build, cohort
 from cohortkit.session import work_root
 from cohortkit.sources import storage
 
 
-def test_batches_merged_out_of_order_stay_after_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "t"), "k", [F.col("v").desc()], ["k", "v"], compact_every=2)
+def test_batches_merged_out_of_order_stay(spark, tmp_path):
+    table = CurrentTable(spark, str(tmp_path / "t"), "k", [F.col("v").desc()], ["k", "v"])
     for batch in ("2022", "2023", "2021", "2020", "2024"):
         assert table.merge(batch, spark.createDataFrame([(int(batch), 1), (0, int(batch))], "k int, v int"))
     assert not table.merge("2021", spark.createDataFrame([(9, 9)], "k int, v int"))
@@ -107,7 +107,7 @@ def test_refresh_continues_after_any_stop(spark, growing, monkeypatch):
 
     def batches():
         root = f"{work_root(spark)}/cohortkit/cohort_incremental_refresh"
-        return {(d, b) for d in storage.list_dirs(spark, root) for b in storage.list_dirs(spark, f"{root}/{d}/feeds/procedures", "batch=")}
+        return {(d, b) for d in storage.list_dirs(spark, root) for b in storage.list_dirs(spark, f"{root}/{d}/feeds/src_procedures", "batch=")}
 
     before = batches()
     land("2100-01-01")
@@ -115,6 +115,36 @@ def test_refresh_continues_after_any_stop(spark, growing, monkeypatch):
     assert before < batches()
 
 
+def test_refresh_equals_a_build_after_late_rows_and_new_labels(spark, growing, data_dir):
+    """Rows that land after a refresh with the same or an earlier load instant, a batch
+    that ends inside one instant and a changed label all reach the refreshed tables."""
+    folder, _ = growing
+    # One version of each procedure, some as copies, loaded in few instants.
+    once = spark.read.parquet(f"{data_dir}/sf0.001/src_procedures.parquet").dropDuplicates(["raw_proc_id"]).withColumn(
+        "loaded_at", F.date_trunc("month", "loaded_at"))
+    once.union(once.where(F.crc32(F.col("raw_proc_id").cast("binary")) % 9 == 0)).write.parquet(f"{folder}/made-up")
+    made_up = spark.read.parquet(f"{folder}/made-up").withColumn("half", F.monotonically_increasing_id() % 2)
+
+    def check():
+        refreshed, built = build.cohort_incremental_refresh(spark, folder), build.cohort_build(spark, folder)
+        assert rows(refreshed) == rows(built)
+        root = f"{work_root(spark)}/cohortkit/cohort_incremental_refresh"
+        newest = max((storage.latest_version(spark, f"{root}/{d}/cohort") or "" for d in storage.list_dirs(spark, root)),
+                     key=lambda path: path.rsplit("=", 1)[-1])
+        for table in build.BUILD_TABLES:
+            assert rows(spark.read.parquet(f"{newest}/{table}")) == rows(build.read_build(spark, folder, table)), table
+
+    made_up.where("half = 0").drop("half").write.mode("overwrite").parquet(f"{folder}/src_procedures.parquet")
+    check()
+    made_up.where("half = 1").drop("half").write.mode("append").parquet(f"{folder}/src_procedures.parquet")
+    check()
+    spark.read.parquet(f"{data_dir}/sf0.001/value_mappings.parquet").withColumn(
+        "label", F.when(F.col("code") == "20", "HIP").otherwise(F.col("label"))).write.mode("overwrite").parquet(f"{folder}/relabelled")
+    os.remove(f"{folder}/value_mappings.parquet")
+    os.rename(f"{folder}/relabelled", f"{folder}/value_mappings.parquet")
+    check()
+
+
 def test_a_range_without_bounds_only_rejects_nan(spark):
     rule = Rule("x", "Float64", True, "range")
     rule.validate()

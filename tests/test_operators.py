@@ -309,12 +309,12 @@ def test_quantiles_without_adaptive_execution_use_the_salted_join(spark):
     assert with_aqe == without
 
 
-def test_keyed_table_merges_are_idempotent_and_compaction_keeps_the_result(spark, tmp_path):
-    from cohortkit.operators.upsert import KeyedTable
+def test_merging_a_batch_twice_changes_nothing(spark, tmp_path):
+    from cohortkit.operators.upsert import CurrentTable
     rows = spark.createDataFrame(
         [("a", 1, "x"), ("a", 3, "y"), ("b", 2, "z"), ("a", 2, "w"), ("c", 5, None), ("c", 5, None)],
         "k string, t int, v string")
-    table = KeyedTable(spark, str(tmp_path / "t"), "k", [F.col("t").desc()], ["k", "t", "v"], compact_every=2)
+    table = CurrentTable(spark, str(tmp_path / "t"), "k", [F.col("t").desc()], ["k", "t", "v"])
     for i, (lo, hi) in enumerate([(0, 2), (2, 3), (3, 6)]):
         batch = rows.where((F.col("t") > lo) & (F.col("t") <= hi))
         assert table.merge(f"{i:03d}", batch)
