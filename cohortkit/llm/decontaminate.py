@@ -20,7 +20,7 @@ from cohortkit.llm.corpus import read_table
 
 EDIT_SHARE = 0.05           # edits allowed for each character of an item
 MIN_PIECE = 12              # characters; limits the edits allowed for short items
-MIN_ITEM = 24               # shorter items say too little to mark a document
+WHOLE_WORDS = 24            # items with fewer characters count only between word boundaries
 BLOCK_CHARS = 4_000_000     # items searched for in one scan
 
 MATCH = "struct<item_id:bigint,distance:int,start:bigint,end:bigint>"
@@ -70,6 +70,12 @@ def closest_end(item: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def at_boundaries(text: str, start: int, end: int) -> bool:
+    """Whether no word goes on across either end of a passage."""
+    return not (start > 0 and text[start - 1].isalnum() and text[start].isalnum()) and \
+        not (end < len(text) and text[end - 1].isalnum() and text[end].isalnum())
+
+
 class ItemBlock:
     """Automaton over the pieces of some items."""
 
@@ -98,7 +104,8 @@ class ItemBlock:
                 tried.add((n, begin))
                 low = max(0, begin - budget)
                 if text.startswith(item, max(begin, 0)) and begin >= 0:
-                    best[n] = 0, begin, begin + len(item)
+                    if len(item) >= WHOLE_WORDS or at_boundaries(text, begin, begin + len(item)):
+                        best[n] = 0, begin, begin + len(item)
                     continue
                 window = text[low:max(0, begin + len(item) + budget)]
                 distance, end = closest_end(item, window)
@@ -115,7 +122,7 @@ def item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[i
     rows = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
     for r in rows.orderBy("item_id").toLocalIterator():
         item = normalise(r["text"]).strip()
-        if len(item) < MIN_ITEM:
+        if not item:
             continue
         if block and size + len(item) > block_chars:
             yield block
@@ -144,8 +151,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "leaks",
     contains: ``item_id``, edit ``distance`` and the passage's ``start`` and
     ``end`` in the text.  It is empty for clean, empty and NULL texts.
 
-    Items that repeat a text are searched once, under their smallest id.
-    Items of fewer than ``MIN_ITEM`` characters are not searched.
+    Items that repeat a text are searched once, under their smallest id.  Those of
+    fewer than ``WHOLE_WORDS`` characters are found only word for word, not inside
+    a longer word.  NULL and blank items are in no text.
     """
     docs = docs.withColumn(column, F.array().cast(f"array<{MATCH}>"))
     for items in item_blocks(benchmark, block_chars):

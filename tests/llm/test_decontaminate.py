@@ -41,7 +41,7 @@ def test_finds_all_passages_within_the_budget(spark):
         inside = edited(rng, item, rng.choice([0, 1, 3, 6, 9]))
         rows.append((n, "".join(rng.choice(letters) for _ in range(60)) + inside + " tail", "a"))
     docs = spark.createDataFrame(rows, "doc_id long, text string, leaks string").repartition(3)
-    bench = spark.createDataFrame(items + [(50, None), (51, "short"), (52, items[0][1])], "item_id long, text string")
+    bench = spark.createDataFrame(items + [(50, None), (51, " \n"), (52, items[0][1])], "item_id long, text string")
     norm = {i: d.normalise(t) for i, t in items}
     want = {(r[0], i) for r in rows if r[0] >= 0 for i, t in norm.items()
             if least_distance(t, d.normalise(r[1])) <= d.edit_budget(len(t))}
@@ -56,3 +56,15 @@ def test_finds_all_passages_within_the_budget(spark):
     assert left.columns == docs.columns
     assert {r["doc_id"] for r in left.collect()} == {r[0] for r in rows} - {doc for doc, _ in want}
     assert d.drop_leaks(docs, bench.limit(0)).count() == len(rows)
+
+
+def test_finds_short_items_between_words(spark):
+    """Made-up items of 1 to 23 characters, inside longer words and on their own."""
+    items = ["What is 17 times 23?", "short", "7", "(a) or (b)?", "three words in one row"[:23]]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = {f"Say {t} Or{t.strip('?()')}not": i for i, t in enumerate(items)} | {f"x{t}x": None for t in ("short", "7", items[4])}
+    texts |= {items[0].upper(): 0, "shorts and 17": None, "shortshort short": 1}
+    docs = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "doc_id long, text string")
+    for r in d.find_leaks(docs, bench).collect():
+        assert [h["item_id"] for h in r["leaks"]] == [i for i in [texts[r["text"]]] if i is not None], r
+    assert d.drop_leaks(docs.limit(0), bench).count() == 0
