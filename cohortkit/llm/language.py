@@ -149,10 +149,10 @@ def fit_temperature(rows: list) -> float:
         softmax(logits / t)[np.arange(len(labels)), labels] + 1e-12).mean())
 
 
-def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and its probability ``score``.  Texts that
-    are NULL or have no letter, and all texts if nothing was learned, are
-    ``und`` with a score of 0."""
+def predict(docs: DataFrame, model: LanguageModel, column: str = "lang_pred", chance: str = "lang_score") -> DataFrame:
+    """``docs`` with the predicted language as ``column`` and its probability as
+    ``chance``, in place of columns of these names.  Texts that are NULL or have
+    no letter, and all texts if nothing was learned, are ``und`` with 0."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast((model.idf, model.weights))      # BUCKETS rows
 
@@ -162,13 +162,15 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pd.DataFrame({"language": p.argmax(axis=1), "score": p.max(axis=1)})
 
     if not model.languages:
-        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
+        return docs.withColumns({column: F.lit(UNKNOWN), chance: F.lit(0.0)})
     known = F.col("text").isNotNull() & F.col("text").rlike(r"\p{L}")
     names = F.array(*[F.lit(name) for name in model.languages])
-    found = docs.withColumn("found", classify("text"))
-    return found.withColumns({
-        "lang_pred": F.when(known, F.get(names, F.col("found.language"))).otherwise(F.lit(UNKNOWN)),
-        "score": F.when(known, F.col("found.score")).otherwise(F.lit(0.0))}).drop("found")
+    found = "found"
+    while found in docs.columns:
+        found += "_"
+    return docs.withColumn(found, classify("text")).withColumns({
+        column: F.when(known, F.get(names, F.col(f"{found}.language"))).otherwise(F.lit(UNKNOWN)),
+        chance: F.when(known, F.col(f"{found}.score")).otherwise(F.lit(0.0))}).drop(found)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,5 +178,5 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     (never learned from), ``lang_pred`` and ``score``."""
     docs = read_table(spark, folder, "documents")
     model = fit(docs.where(id_remainder("doc_id", FOLDS) != HELD_OUT_FOLD))
-    return predict(docs.select("doc_id", "text"), model).select(
+    return predict(docs.select("doc_id", "text"), model, chance="score").select(
         "doc_id", (id_remainder("doc_id", FOLDS) == HELD_OUT_FOLD).alias("held_out"), "lang_pred", "score")

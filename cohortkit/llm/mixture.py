@@ -138,7 +138,8 @@ def epoch_cuts(rows: DataFrame, leaves: DataFrame, max_epochs: int, seed: int) -
 def mix(docs: DataFrame, budget_share: float = BUDGET_SHARE, weights: dict[str, dict[str, float]] | None = None,
         max_epochs: int = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
     """The rows of ``docs`` to train on, once for every epoch they are read in,
-    with ``mix_epoch`` (from 0) and ``mix_tokens`` added after their columns.
+    with ``mix_epoch`` (from 0) and ``mix_tokens`` after their columns; columns of
+    these names are replaced.
 
     Tokens are runs of non-blanks.  The budget is ``budget_share`` of all of
     them; NULL and empty texts have none and are not selected.  Rows alike in id
@@ -154,15 +155,17 @@ def mix(docs: DataFrame, budget_share: float = BUDGET_SHARE, weights: dict[str,
     budget = budget_share * (leaves.agg(F.sum("tokens")).first()[0] or 0)
     shares = materialize(leaf_shares(leaves, budget, weights, max_epochs), "mixture-shares")
     cuts = materialize(epoch_cuts(rows, shares, max_epochs, seed), "mixture-cuts")
-    marked = docs.withColumns({
-        **{f"mix_{name}": c for name, c in tree_columns().items()}, "mix_text_hash": text_hash,
-        "mix_tokens": F.regexp_count(text_or_empty(), F.lit(r"\S+")).cast("long")}).where("mix_tokens > 0")
+    own = [F.col(f"`{c}`") for c in docs.columns if c not in ("mix_epoch", "mix_tokens")]
+    marked = docs.select(
+        "doc_id", F.struct(*own).alias("mix_row"), *[c.alias(f"mix_{name}") for name, c in tree_columns().items()],
+        text_hash.alias("mix_text_hash"),
+        F.regexp_count(text_or_empty(), F.lit(r"\S+")).cast("long").alias("mix_tokens")).where("mix_tokens > 0")
     found = lookup_join(marked, cuts.select(*[F.col(c).alias(f"mix_{c}") for c in cuts.columns]),
                         [f"mix_{name}" for name in LEVELS], "inner")
     last = F.col("mix_full_epochs") - F.when(in_next_epoch(seed, range(len(LEVELS) + 1), "mix_"), 0).otherwise(1)
     found = found.withColumn("mix_last", last).where("mix_last >= 0").withColumn(
         "mix_epoch", F.explode(F.sequence(F.lit(0).cast("long"), "mix_last")))
-    return found.select(*docs.columns, "mix_epoch", "mix_tokens")
+    return found.select("mix_row.*", "mix_epoch", "mix_tokens")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,8 @@ sentence still starts a unit.  Neighbouring units form groups of at least
 ``MIN_WORDS`` words: the shortest one from every unit on, and the shortest one up
 to every unit, so that together they reach both ends of any longer passage.
 A whole line of at least ``MIN_LINE_WORDS`` words is a group too, however short.
-Digests of the groups are compared over all documents.  The earliest occurrence,
+Digests of the groups are compared over all documents, whatever white space is
+between the words.  The earliest occurrence,
 by document id and place, stays and later ones are removed.  Units repeated
 singly, in another order, and lines of a few words are left alone.
 """
@@ -58,7 +59,7 @@ def unit_groups(words: np.ndarray, lines: np.ndarray, min_words: int) -> np.ndar
 def text_groups(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
     """Starts and ends, in characters, and digests of the groups of a text."""
     ends = unit_ends(text)
-    units = [(a, b, u) for a, b in zip([0, *ends[:-1]], ends) if (u := text[a:b].strip().lower())]
+    units = [(a, b, u) for a, b in zip([0, *ends[:-1]], ends) if (u := " ".join(text[a:b].lower().split()))]
     normal = [u for _, _, u in units]
     breaks = [b for b in ends if text[b - 1:b] == "\n"]
     lines = np.searchsorted(breaks, [b for _, b, _ in units])

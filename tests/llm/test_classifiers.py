@@ -46,13 +46,14 @@ def test_toxicity_without_labels(spark):
 
 
 def test_language_of_unseen_texts(spark, rows):
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int, score double").drop("score")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, found int, score double")
     model = language.fit(docs.where("doc_id < 250").union(
-        spark.createDataFrame([(500, None, "aa", 0), (501, "x", None, 0)], docs.schema)))
-    odd = spark.createDataFrame([(-1, None, "und", 0), (-2, "", "und", 0), (-3, "12 ***", "und", 0)], docs.schema)
+        spark.createDataFrame([(500, None, "aa", 0, 0.5), (501, "x", None, 0, 0.5)], docs.schema)))
+    odd = spark.createDataFrame([(-1, None, "und", 0, 0.5), (-2, "", "und", 0, 0.5), (-3, "12 ***", "und", 0, 0.5)], docs.schema)
     found = language.predict(docs.where("doc_id >= 250").union(odd), model).collect()
     assert sum(r["lang_pred"] == r["lang"] for r in found) >= 0.99 * len(found)
-    assert all(r["lang_pred"] == "und" and r["score"] == 0 for r in found if r["doc_id"] < 0)
+    assert all(r["lang_pred"] == "und" and r["lang_score"] == 0 for r in found if r["doc_id"] < 0)
+    assert all(r["score"] == 0.5 and r["found"] in (0, 1) for r in found)
     assert language.predict(docs, language.fit(docs.limit(0))).where("lang_pred = 'und'").count() == len(rows)
 
 

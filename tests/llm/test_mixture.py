@@ -106,3 +106,11 @@ def test_sources_of_one_document_spend_the_budget(spark):
         assert share * total - longest < sum(spent.values()) <= share * total
         if share == 0.1:
             assert abs(spent["en"] - spent["de"]) <= 2 * longest
+
+
+def test_columns_of_the_same_names(spark):
+    docs = spark.createDataFrame([(i, "a b c", "en", "web", 7, 8, 9) for i in range(20)],
+                                 "doc_id long, text string, lang string, source string, mix_tokens int, mix_language int, mix_row int")
+    found = mixture.mix(docs, 1.0)
+    assert found.columns == [c for c in docs.columns if c != "mix_tokens"] + ["mix_epoch", "mix_tokens"]
+    assert {(r["mix_tokens"], r["mix_language"], r["mix_row"]) for r in found.collect()} == {(3, 8, 9)}

@@ -47,6 +47,13 @@ def test_passages_stay_once(spark):
     assert passages.remove_repeats(docs.limit(0), column="spans").count() == 0
 
 
+def test_white_space_is_no_difference_and_no_word(spark):
+    """Made-up lines: one repeats with other blanks, one is short but for its blanks."""
+    texts = ["one two three four five six\n", "one  two\tthree four five   six \n", "Read    more    here\n", "Read    more    here\n"]
+    found = passages.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert dict(found.select("doc_id", "text").collect()) == {0: texts[0], 1: "", 2: texts[2], 3: texts[3]}
+
+
 def test_words_seen_apart_stay(spark):
     """Made-up text in capitals: all its words were seen before, but never together."""
     rng = random.Random(2)
