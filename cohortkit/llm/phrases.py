@@ -40,7 +40,7 @@ PIECES_AT_ONCE = 1 << 14
 MAX_ENTRIES = 400_000           # entries and words that a task holds
 FILTER_BITS = 26
 
-RUNS = "lang string, phrase string, n long"
+RUNS = "key string, n long"       # phrases have no tab, so one text holds phrase and language
 PIECE = re.compile(rb"[^\n]+")
 SEPARATORS = bytes.maketrans(b".,;:!?\r\x0b\x0c\t", b"\n" * 9 + b" ")
 
@@ -162,8 +162,8 @@ class PhraseTrie:
         for language, tables in runs.items():
             run = pa.concat_tables(tables).sort_by("phrase")
             for batch in run.to_batches(max_chunksize=RUN_ROWS):
-                yield pa.RecordBatch.from_arrays([pa.array([language] * len(batch)), batch["phrase"].cast(pa.string()), batch["n"]],
-                                                 ["lang", "phrase", "n"])
+                keys = pc.binary_join_element_wise(batch["phrase"].cast(pa.string()), language, "\t")
+                yield pa.RecordBatch.from_arrays([keys, batch["n"]], ["key", "n"])
 
 
 def next_place(place, word_hash):
@@ -213,9 +213,13 @@ def count_phrases(docs: DataFrame, shortest: int, longest: int, parts: DataFrame
         yield from trie.spill(0)
 
     runs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text_or_empty().alias("text")).mapInArrow(count, RUNS)
-    prefixed = runs.withColumn("prefix", F.substring_index("phrase", " ", 2))
-    return (prefixed.repartition("lang", "prefix").groupBy("lang", "prefix", "phrase")
-            .agg(F.sum("n").alias("n")).drop("prefix"))
+    # A phrase of one or two words is its own prefix.
+    by = ["key"]
+    if longest > 2:
+        runs, by = runs.withColumn("prefix", F.substring_index("key", " ", 2)), ["prefix", "key"]
+    counts = runs.repartition(by[0]).groupBy(*by).agg(F.sum("n").alias("n"))
+    phrase = F.substring_index("key", "\t", 1)
+    return counts.select(F.expr("substring(key, instr(key, '\t') + 1)").alias("lang"), phrase.alias("phrase"), "n")
 
 
 def parts_of(phrase: Column, shortest: int) -> Column:

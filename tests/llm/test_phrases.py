@@ -63,7 +63,8 @@ def test_burst_and_spilled_tries_lose_nothing(rows, monkeypatch):
     def take(batches):
         for batch in batches:
             for r in batch.to_pylist():
-                spilled[r["lang"], r["phrase"]] += r["n"]
+                phrase, lang = r["key"].split("\t", 1)
+                spilled[lang, phrase] += r["n"]
 
     for lang, text in rows:
         for words in phrases.pieces(text or ""):
