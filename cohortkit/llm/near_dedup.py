@@ -9,8 +9,12 @@ share a key.  Texts of 75 % common shingles miss every key with a chance of
 
 Documents that share keys form candidate clusters.  Each cluster is joined
 exactly on full shingle sets, next to each other in one task, with a prefix
-filter; a cluster too large for one task is cut into blocks, and every pair of
-blocks is joined.  Only links that connect something new leave the tasks.
+filter.  A cluster too large for one task is cut into blocks that are joined
+on their own, each with the same few members of the cluster in it, which ties
+the blocks of a large group of near copies together.  What that leaves open
+are index keys whose documents are not all connected yet: only those meet
+again, and within a key the largest connected part never meets itself.  Only
+links that connect something new leave the tasks.
 """
 
 from __future__ import annotations
@@ -32,6 +36,7 @@ PERCENT = 75
 CHUNKS = 10
 SLOTS = 6
 BLOCK_SHINGLES = 2_000_000
+ANCHORS = 64            # members of a large cluster that every block of it has
 
 _rng = np.random.default_rng(7)
 _FLIPS = _rng.integers(1, 1 << 63, CHUNKS * SLOTS, dtype=np.uint64)
@@ -88,9 +93,11 @@ class Forest:
         return up
 
 
-def linking_pairs(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
+def linking_pairs(sets: list[np.ndarray], percent: int = PERCENT,
+                  roots: list[int] | None = None) -> list[tuple[int, int]]:
     """Pairs of positions whose links connect all sets that links of at least
-    ``percent`` similarity connect.
+    ``percent`` similarity connect.  Sets with equal ``roots`` are connected
+    from the start.
 
     Two such sets share a shingle among the rarest ``100 - percent`` per cent
     (and one more) of either.  A set is compared in full only with sets found
@@ -117,6 +124,9 @@ def linking_pairs(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[
     rare, rare_at = postings(prefix & shared)
     every, every_at = postings(shared)
     forest, links = Forest(len(sets)), []
+    if roots is not None:
+        _, first, part = np.unique(np.array(roots, dtype=np.int64), return_index=True, return_inverse=True)
+        forest.parent = first[part]
     for i in np.flatnonzero(np.bincount(owner[prefix & shared], minlength=len(sets))):
         own = slice(begin[i], begin[i + 1])
         probes = token[own][(prefix & shared)[own]]
@@ -140,25 +150,26 @@ def linking_pairs(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[
 
 
 def _join_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Link the documents of every block pair; rows arrive sorted by it.  Whole
-    small blocks are joined together until they fill a task's share."""
-    nodes, sets, last, filled = [], [], None, 0
+    """Link the documents of every meeting; rows arrive sorted by it.  Whole
+    small meetings are joined together until they fill a task's share."""
+    nodes, roots, sets, last, filled = [], [], [], None, 0
 
     def links() -> pd.DataFrame:
-        pairs = linking_pairs(sets) if len(sets) > 1 else []
+        pairs = linking_pairs(sets, roots=roots) if len(sets) > 1 else []
         return pd.DataFrame({"node": [nodes[i] for i, _ in pairs], "other": [nodes[j] for _, j in pairs]},
                             dtype="int64")
 
     for batch in batches:
-        for pair, text in zip(batch["pair"], batch["text"]):
-            if pair != last and filled > BLOCK_SHINGLES:
+        for meeting, root, text in zip(batch["meeting"], batch["root"], batch["text"]):
+            if meeting != last and filled > BLOCK_SHINGLES:
                 yield links()
-                nodes, sets, filled = [], [], 0
+                nodes, roots, sets, filled = [], [], [], 0
             shingles = shingle_set(text)
             nodes.append(set_id(shingles))
+            roots.append(root)
             sets.append(shingles)
             filled += len(shingles)
-            last = pair
+            last = meeting
     yield links()
 
 
@@ -172,14 +183,51 @@ def candidate_clusters(nodes: DataFrame) -> DataFrame:
         stars.select(F.col("root").alias("node"), F.col("root").alias("cluster")).distinct())
 
 
-def block_pairs(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Copy each member to every pair of blocks that has its own.  A cluster
-    within ``block_shingles`` is one block."""
-    blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), "blocks")
-    return (members.join(blocks, "cluster")
-            .withColumn("other_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-            .withColumn("pair", F.xxhash64("cluster", F.least(own, "other_block"), F.greatest(own, "other_block"))))
+def cluster_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Add ``blocks``, the number of blocks of each member's cluster, and
+    ``own_blocks``, those the member belongs to: all for an anchor, else one."""
+    sizes = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"),
+                                           F.count("*").alias("n"))
+    is_anchor = F.pmod(F.xxhash64(F.lit(1), "node"), "n") < ANCHORS
+    return members.join(sizes, "cluster").withColumn(
+        "own_blocks", F.when(is_anchor, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+        .otherwise(F.array(F.pmod(F.xxhash64("node"), "blocks")))).drop("n")
+
+
+def open_meetings(members: DataFrame, block_shingles: int) -> DataFrame:
+    """The meetings still needed among ``members`` (``node``, ``root``,
+    ``n_shingles``, ``keys``): for each index key whose documents have several
+    roots, all pairs of different roots come together in some ``meeting``.
+
+    Keys with the same documents count once.  The heaviest root of a key is
+    cut into blocks that meet only the rest, so the rows grow in proportion to
+    the group while the rest fits one block.
+    """
+    keyed = members.withColumn("key", F.explode("keys")).drop("keys")
+    groups = (keyed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"),
+                                       F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("content"))
+              .where("low < high").groupBy("n", "content").agg(F.min("key").alias("key")).select("key"))
+    keyed = materialize(keyed.join(groups, "key"), "open-keys")
+    parts = keyed.groupBy("key", "root").agg(F.sum("n_shingles").alias("weight")).groupBy("key").agg(
+        F.max_by("root", F.struct("weight", "root")).alias("main"), F.max("weight").alias("main_weight"),
+        F.sum("weight").alias("weight"))
+    parts = parts.select("key", "main", F.ceil((F.col("weight") - F.col("main_weight")) / block_shingles).alias("rest"),
+                         F.ceil(F.col("main_weight") / block_shingles).alias("mains"))
+    in_main = F.col("root") == F.col("main")
+    own = F.when(in_main, F.col("rest") + F.pmod(F.xxhash64("node"), "mains")).otherwise(
+        F.pmod(F.xxhash64("node"), "rest"))
+    last = F.when(in_main, F.col("rest") - 1).otherwise(F.col("rest") + F.col("mains") - 1)
+    return (keyed.join(parts, "key").withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last))).where("own != other")
+            .select("node", "root", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("meeting")))
+
+
+def meet(rows: DataFrame, nodes: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Links (``node``, ``other``) found where the texts of ``meetings`` come together."""
+    placed = meetings.join(nodes.select("node", "first"), "node").select("first.*", "meeting", "root")
+    texts = join_null_safe(rows, placed, ["doc_id", "text_hash"]).select("meeting", "root", "text")
+    return (texts.repartition("meeting").sortWithinPartitions("meeting")
+            .mapInPandas(_join_blocks, "node long, other long"))
 
 
 def near_duplicates(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
@@ -196,12 +244,17 @@ def near_duplicates(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> Da
     nodes = materialize(profiles.where("node is not null").groupBy("node").agg(
         F.min_by(F.struct("doc_id", "text_hash"), F.struct(F.col("doc_id").isNull(), "doc_id")).alias("first"),
         F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")), "shingle-sets")
-    members = candidate_clusters(nodes).join(nodes.select("node", "first", "n_shingles"), "node")
-    texts = (join_null_safe(rows, block_pairs(members, block_shingles).select("first.*", "pair"),
-                            ["doc_id", "text_hash"]).select("pair", "text"))
-    links = (texts.repartition("pair").sortWithinPartitions("pair")
-             .mapInPandas(_join_blocks, "node long, other long"))
-    roots = join_null_safe(nodes.select("node", "first.doc_id"), connected_components(links), ["node"], "left")
+    clusters = candidate_clusters(nodes).join(nodes.select("node", "n_shingles"), "node")
+    blocks = materialize(cluster_blocks(clusters, block_shingles), "near-blocks")
+    found = connected_components(meet(rows, nodes, blocks.withColumn("block", F.explode("own_blocks")).select(
+        "node", F.col("node").alias("root"), F.xxhash64("cluster", "block").alias("meeting"))))
+    crowded = blocks.where("blocks > 1").select("node")
+    if not crowded.isEmpty():
+        unsure = (nodes.join(crowded, "node", "left_semi").join(found, "node", "left")
+                  .select("node", F.coalesce("root", "node").alias("root"), "n_shingles", "keys"))
+        found = connected_components(meet(rows, nodes, open_meetings(unsure, block_shingles))
+                                     .union(found.select("node", F.col("root").alias("other"))))
+    roots = join_null_safe(nodes.select("node", "first.doc_id"), found, ["node"], "left")
     roots = roots.withColumn("root", F.coalesce("root", "node"))
     lowest = roots.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     found = join_null_safe(profiles.drop("keys"), roots.join(lowest, "root").select("node", "component_id"),

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from cohortkit.llm import near_dedup, shingles
 
@@ -58,6 +59,25 @@ def test_groups_match_all_pairs(spark):
     assert {r["doc_id"] for r in left.collect()} == {lowest for _, lowest in want.values()}
 
 
+def test_clusters_cut_into_blocks_match_all_pairs(spark, monkeypatch):
+    """Without shared members, most links cross blocks and are found later."""
+    monkeypatch.setattr(near_dedup, "ANCHORS", 0)
+    rows = edited_copies(seed=4)
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(4), 150).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == brute_force(rows)
+
+
+def test_rows_grow_with_the_group(spark):
+    """One connected part never meets itself: twice the group, about twice the rows."""
+    def rows(n):
+        members = spark.range(n).select(
+            F.col("id").alias("node"), F.when(F.col("id") < 10, F.col("id")).otherwise(10).alias("root"),
+            F.lit(100).cast("long").alias("n_shingles"), F.array(F.lit(1).cast("long")).alias("keys"))
+        return near_dedup.open_meetings(members, 2_000).count()
+
+    assert rows(4_000) < 2.2 * rows(2_000)
+
+
 def test_null_and_repeated_ids_and_no_rows(spark):
     rows = [(None, "a b c d e f g"), (9, "a b c d e f g"), (9, "a b c d e f g"), (9, "other words here"), (None, None)]
     found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
