@@ -3,7 +3,8 @@
 Every text has a 64-bit key.  A directory over the leading key bits starts
 with one bucket and doubles while a bucket holds more distinct text than its
 capacity, so a bucket is always one contiguous range of keys.  Copies are
-combined inside each input batch first; what is left travels once to the task
+combined inside each input partition first, so even a text that fills half of
+the table leaves a partition about once; what is left travels once to the task
 that owns its range.  There, texts with the same key form a chain, and only
 equal bytes are merged.  The finished index is written below the shared
 working folder.
@@ -15,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,7 @@ from cohortkit.session import materialize
 BUCKET_BYTES = 16 << 20
 MAX_BUCKETS = 1 << 16
 SPARE_BITS = 4          # directory cells per bucket, as bits
+HELD_BYTES = 8 << 20    # repeated texts that an input task holds back
 
 
 def text_key(text: Column) -> Column:
@@ -102,9 +105,25 @@ def merge_copies(entries: pa.Table) -> pa.Table:
     return entries.filter(pa.array(stays))
 
 
-def combine_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def combine_batches(batches: Iterator[pa.RecordBatch], held_bytes: int = HELD_BYTES) -> Iterator[pa.RecordBatch]:
+    """Merge the copies of an input partition in bounded memory.
+
+    Texts found repeatedly are held back to meet their later copies, the most
+    frequent ones first, up to ``held_bytes`` of text.
+    """
+    held = None
     for batch in batches:
-        yield from merge_copies(pa.Table.from_batches([batch])).to_batches()
+        entries = pa.Table.from_batches([batch])
+        entries = merge_copies(entries if held is None else pa.concat_tables([held, entries]).combine_chunks())
+        rows = entries["rows"].to_numpy()
+        by_rows = np.argsort(-rows, kind="stable")
+        size = pc.binary_length(entries["text"]).to_numpy().astype(np.int64)
+        stays = np.zeros(len(rows), dtype=bool)
+        stays[by_rows] = (rows[by_rows] > 1) & (np.cumsum(size[by_rows]) <= held_bytes)
+        yield from entries.filter(pa.array(~stays)).to_batches()
+        held = entries.filter(pa.array(stays))
+    if held is not None:
+        yield from held.to_batches()
 
 
 def own_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 import hashlib
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cohortkit.llm import exact_dedup
@@ -54,6 +55,17 @@ def test_chains_go_on_across_batches(spark):
     assert len(found) == len(expected_groups(rows))
 
 
+def test_common_text_leaves_an_input_partition_once():
+    texts = [t for i in range(3_000) for t in ("common", f"text {i}", "common")]
+    table = pa.table({"key": [hash(t) for t in texts], "id": range(len(texts)), "text": texts,
+                      "rows": pa.array([1] * len(texts), pa.int64()), "row": [{"none": 0}] * len(texts)})
+    for held_bytes, most in ((1 << 20, 1), (0, 90)):
+        found = pa.Table.from_batches(exact_dedup.combine_batches(iter(table.to_batches(100)), held_bytes)).to_pylist()
+        common = [r for r in found if r["text"] == "common"]
+        assert len(common) == most and sum(r["rows"] for r in common) == 6_000
+        assert max(r["id"] for r in common) == len(texts) - 1 and len(found) == 3_000 + most
+
+
 def test_survivors_keep_their_own_columns(spark):
     rows, docs = sample(spark)
     left = exact_dedup.drop_copies(docs)
