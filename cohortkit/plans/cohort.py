@@ -41,6 +41,8 @@ FEATURE_COLUMNS = ["procedure_id", "patient_id", "hospital_id", "procedure_date"
                    "surgical_duration_min", "joint_type", "birth_date", "height_inches",
                    "weight_lbs", "readmission_date", "readmit_icd10", "age_at_procedure", "bmi",
                    "readmit_90day", "surgical_duration_min_outlier_iqr"]
+OUTLIER_FLAG = "surgical_duration_min_outlier_iqr"
+MEASURES = ["age_at_procedure", "bmi", "surgical_duration_min", "readmit_90day"]
 
 JOINT_SOURCE_COLUMN = "joint_type_raw"
 STRATUM = "joint_type"
@@ -210,6 +212,25 @@ class CohortRun:
     def quarantine(self) -> DataFrame:
         return self.split()[1]
 
+    def clean_columns(self, *columns: str) -> DataFrame:
+        """``columns`` of the clean rows, for jobs that need no others.
+
+        A materialized run writes just these, once, after the joins.  The
+        outlier flag takes extra passes over the joined table, so it is
+        computed only where a column or a contract rule asks for it, or where
+        the whole feature table has been written before.
+        """
+        asked = {*columns, *self.cfg.contract.declared_types()}
+        ready = "features" in self.__dict__ or (self.source_key, "features") in _STAGE_TABLES
+        if ready or not self.materialize or OUTLIER_FLAG in asked:
+            return self.clean.select(*columns)
+
+        def build() -> DataFrame:
+            joined = ms.clinical_metrics(self._joined[0])
+            return self.split(joined.select(*[c for c in FEATURE_COLUMNS if c != OUTLIER_FLAG]))[0].select(*columns)
+
+        return self.stage_table("-".join(["clean", *columns]), build, columns)
+
     @cached_property
     def imputed(self) -> DataFrame:
         return im.impute_tiered(self.clean, self.quarantine, IMPUTE_TARGETS, STRATUM)
@@ -303,23 +324,24 @@ def cohort_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratum_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Ten statistics of the clean cohort per joint type."""
-    return _run(spark, folder).summary
+    return sm.stratum_summary(_run(spark, folder).clean_columns(STRATUM, *MEASURES), STRATUM)
 
 
 def flagship_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Count, age, BMI, duration and readmission rate per joint type over
     valid latest procedures (the summary without quartiles)."""
-    return sm.stratum_summary(_run(spark, folder).clean, STRATUM, with_quartiles=False)
+    return sm.stratum_summary(_run(spark, folder).clean_columns(STRATUM, *MEASURES), STRATUM, with_quartiles=False)
 
 
 def cohort_report(spark: SparkSession, folder: str) -> DataFrame:
     """The formatted descriptive table of the clean cohort."""
-    return _published(spark, folder, "report", _run(spark, folder).report)
+    clean = _run(spark, folder).clean_columns(STRATUM, *MEASURES)
+    return _published(spark, folder, "report", sm.summary_table(sm.stratum_summary(clean, STRATUM), clean))
 
 
 def cohort_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each joint type's count and share of the clean cohort."""
-    return sm.cohort_share(_run(spark, folder).clean, STRATUM)
+    return sm.cohort_share(_run(spark, folder).clean_columns(STRATUM), STRATUM)
 
 
 def validation_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -342,12 +364,12 @@ def quarantine_reasons(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratum_medians(spark: SparkSession, folder: str) -> DataFrame:
     """Clean-row BMI medians per joint type, as used for imputation."""
-    return im.stratum_medians(_run(spark, folder).clean, "bmi", STRATUM)
+    return im.stratum_medians(_run(spark, folder).clean_columns(STRATUM, "bmi"), "bmi", STRATUM)
 
 
 def global_median(spark: SparkSession, folder: str) -> DataFrame:
     """Clean-row BMI median over the whole cohort."""
-    return im.global_median(_run(spark, folder).clean, "bmi")
+    return im.global_median(_run(spark, folder).clean_columns("bmi"), "bmi")
 
 
 def duration_outliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,13 +419,15 @@ def split_report(df: DataFrame, contract, planted: Column, column: str = "bmi",
 
 def readmit_label_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rows by joint type and readable readmission label."""
-    labelled = st.label_outcome(_run(spark, folder).clean, "readmit_90day", "readmit_label")
+    clean = _run(spark, folder).clean_columns(STRATUM, "readmit_90day")
+    labelled = st.label_outcome(clean, "readmit_90day", "readmit_label")
     return labelled.groupBy(STRATUM, "readmit_label").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def bmi_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot numbers of BMI by joint type and readmission label."""
-    labelled = st.label_outcome(_run(spark, folder).clean, "readmit_90day", "readmit_label")
+    clean = _run(spark, folder).clean_columns(STRATUM, "readmit_90day", "bmi")
+    labelled = st.label_outcome(clean, "readmit_90day", "readmit_label")
     return sm.box_stats(labelled, "bmi", [STRATUM, "readmit_label"])
 
 
@@ -422,10 +446,11 @@ def age_duration_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def age_duration_density(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rows per 5-year by 10-minute cell of age and duration."""
-    return sm.density_grid(_run(spark, folder).clean, "age_at_procedure", DURATION, 5.0, 10.0,
+    clean = _run(spark, folder).clean_columns(STRATUM, "age_at_procedure", DURATION)
+    return sm.density_grid(clean, "age_at_procedure", DURATION, 5.0, 10.0,
                            by=[STRATUM], x_name="age_bin", y_name="duration_bin")
 
 
 def hospital_cohort_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The ten cohort statistics per hospital."""
-    return sm.stratum_summary(_run(spark, folder).clean, "hospital_id")
+    return sm.stratum_summary(_run(spark, folder).clean_columns("hospital_id", *MEASURES), "hospital_id")

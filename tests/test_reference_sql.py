@@ -55,3 +55,12 @@ def test_job_matches_reference_sql(spark, con, folder, name):
     df = JOBS[name](spark, folder)
     actual = [tuple(plain(v) for v in r) for r in df.collect()]
     rows_equal(actual, expected, tol=1e-9)
+
+
+@pytest.mark.parametrize("name", ["flagship_summary", "cohort_report", "bmi_box_stats", "hospital_cohort_summary"])
+def test_summaries_write_one_table_of_needed_columns(spark, con, folder, name, monkeypatch):
+    monkeypatch.setattr(cohort, "_STAGE_TABLES", {})
+    actual = [tuple(plain(v) for v in r) for r in JOBS[name](spark, folder).collect()]
+    rows_equal(actual, [tuple(plain(v) for v in r) for r in con.execute(REFERENCE_SQL[name]).fetchall()], tol=1e-9)
+    [path] = cohort._STAGE_TABLES.values()
+    assert set(spark.read.parquet(path).columns) <= {"joint_type", "hospital_id", *cohort.MEASURES}
