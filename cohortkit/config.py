@@ -4,7 +4,8 @@ data contract.
 Configuration lives in three small tables next to the feeds.  They are read
 once on the driver (they describe the plan, they are not data), with a hard
 row bound so a mistaken table can never pull real data to the driver, and
-validated before any feed row is read.
+validated before any feed row is read.  Value mappings beyond that bound stay
+a table, which the jobs join.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortkit.sources import feeds
@@ -37,11 +39,17 @@ class ConfigError(ValueError):
 
 @dataclass(frozen=True)
 class ValueMap:
-    """Replace codes of ``source_column`` by labels into ``target_column``."""
+    """Replace codes of ``source_column`` by labels into ``target_column``.
+    A large mapping has a ``table`` of ``code`` and ``label`` instead of labels."""
 
     source_column: str
     target_column: str
     labels: tuple[tuple[str, str], ...]
+    table: DataFrame | None = None
+
+    @property
+    def mapping(self) -> dict[str, str] | DataFrame:
+        return self.as_dict() if self.table is None else self.table
 
     def as_dict(self) -> dict[str, str]:
         return dict(self.labels)
@@ -161,6 +169,22 @@ def _bounded_rows(df: DataFrame, what: str) -> list:
     return rows
 
 
+def _value_maps(value_mappings: DataFrame) -> tuple[ValueMap, ...]:
+    """One map per source and target column; of several labels for a code the
+    largest counts."""
+    labels = (value_mappings.where("code is not null").groupBy("source_column", "target_column", "code")
+              .agg(F.max("label").alias("label")))
+    rows = labels.limit(MAX_CONFIG_ROWS + 1).collect()
+    if len(rows) > MAX_CONFIG_ROWS:
+        columns = _bounded_rows(labels.select("source_column", "target_column").distinct(), "mapped columns")
+        return tuple(ValueMap(s, t, (), labels.where((F.col("source_column") == s) & (F.col("target_column") == t))
+                              .select("code", "label")) for s, t in sorted(columns))
+    by_source: dict[tuple[str, str], dict[str, str]] = {}
+    for r in rows:
+        by_source.setdefault((r["source_column"], r["target_column"]), {})[r["code"]] = r["label"]
+    return tuple(ValueMap(s, t, tuple(sorted(found.items()))) for (s, t), found in sorted(by_source.items()))
+
+
 def config_from_tables(column_mappings: DataFrame, value_mappings: DataFrame,
                        contract_rules: DataFrame) -> CohortConfig:
     """Read and validate the three configuration tables."""
@@ -175,11 +199,7 @@ def config_from_tables(column_mappings: DataFrame, value_mappings: DataFrame,
         if len(set(targets)) != len(targets):
             raise ConfigError(f"two columns of {src} map to the same standard name")
 
-    by_source: dict[tuple[str, str], dict[str, str]] = {}
-    for r in _bounded_rows(value_mappings, "value_mappings"):
-        by_source.setdefault((r["source_column"], r["target_column"]), {})[r["code"]] = r["label"]
-    vmaps = tuple(ValueMap(s, t, tuple(sorted(labels.items())))
-                  for (s, t), labels in sorted(by_source.items()))
+    vmaps = _value_maps(value_mappings)
 
     rules = []
     for r in _bounded_rows(contract_rules, "contract_rules"):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortkit.functions.columns import strict_date
+from cohortkit.functions.frames import lookup_join
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -27,22 +28,28 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
 
 
 def map_values(df: DataFrame, source_col: str, target_col: str,
-               mapping: Mapping[str, str]) -> DataFrame:
+               mapping: Mapping[str, str] | DataFrame) -> DataFrame:
     """Replace codes of ``source_col`` by their labels into ``target_col``.
 
     Codes are compared as text (an integer code by its decimal text).  Unmapped
     codes pass through as text, NULL stays NULL.  The target takes the source
     column's position and the source column is dropped; if both names are
-    equal the column is relabelled in place.
+    equal the column is relabelled in place.  A large mapping may be a table
+    with one ``label`` per ``code``.
     """
+    columns = df.columns
     code = F.col(source_col).cast("string")
-    if mapping:
+    if isinstance(mapping, DataFrame):
+        lookup = mapping.select(F.col("code").alias("__code"), F.col("label").alias("__label"))
+        df = lookup_join(df.withColumn("__code", code), lookup, ["__code"])
+        labelled = F.coalesce("__label", "__code")
+    elif mapping:
         lookup = F.create_map(*[F.lit(x) for kv in sorted(mapping.items()) for x in kv])
         labelled = F.coalesce(F.try_element_at(lookup, code), code)
     else:
         labelled = code
     cols = []
-    for c in df.columns:
+    for c in columns:
         if c == source_col:
             cols.append(labelled.alias(target_col))
         elif c == target_col:

@@ -55,10 +55,13 @@ def unmapped_codes(spark: SparkSession, folder: str) -> DataFrame:
     their row counts (NULL counts as one code)."""
     cfg = load_config(spark, folder)
     vm = cfg.value_map_for(JOINT_SOURCE_COLUMN)
-    codes = list(vm.as_dict()) if vm else []
     raw = feeds.read_table(spark, folder, feeds.PROCEDURES)
-    mapped = F.coalesce(F.col("joint_cd").cast("string").isin(codes), F.lit(False))
-    return (raw.where(~mapped).groupBy("joint_cd")
+    if vm is not None and vm.table is not None:
+        unmapped = raw.join(vm.table, F.col("joint_cd").cast("string") == F.col("code"), "left_anti")
+    else:
+        codes = list(vm.as_dict()) if vm else []
+        unmapped = raw.where(~F.coalesce(F.col("joint_cd").cast("string").isin(codes), F.lit(False)))
+    return (unmapped.groupBy("joint_cd")
             .agg(F.count(F.lit(1)).alias("n_rows")))
 
 
@@ -269,7 +272,7 @@ def hospital_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
     renamed = st.rename_columns(run.raw.procedures, run.cfg.mapping("procedures"))
     vm = run.cfg.value_map_for(JOINT_SOURCE_COLUMN)
     if vm is not None:
-        renamed = st.map_values(renamed, vm.source_column, vm.target_column, vm.as_dict())
+        renamed = st.map_values(renamed, vm.source_column, vm.target_column, vm.mapping)
     contract = run.cfg.contract.restricted_to(PROCEDURE_RULE_COLUMNS)
     text = F.col("procedure_date")
     date = strict_date(text)

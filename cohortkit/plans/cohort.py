@@ -56,7 +56,7 @@ def standardize_procedures(raw: DataFrame, cfg: CohortConfig) -> DataFrame:
     df = st.rename_columns(raw, cfg.mapping("procedures"))
     vm = cfg.value_map_for(JOINT_SOURCE_COLUMN)
     if vm is not None:
-        df = st.map_values(df, vm.source_column, vm.target_column, vm.as_dict())
+        df = st.map_values(df, vm.source_column, vm.target_column, vm.mapping)
     return st.parse_dates(df, ["procedure_date"])
 
 

@@ -3,9 +3,13 @@ extract (sf0.01)."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
+from cohortkit import config
 from cohortkit.plans import audits, build, cohort, models
+from cohortkit.plans.audits_sql import REFERENCE_SQL as AUDIT_SQL
 from cohortkit.plans.cohort_sql import REFERENCE_SQL
 from tests.conftest import plain, rows_equal
 
@@ -64,3 +68,18 @@ def test_summaries_write_one_table_of_needed_columns(spark, con, folder, name, m
     rows_equal(actual, [tuple(plain(v) for v in r) for r in con.execute(REFERENCE_SQL[name]).fetchall()], tol=1e-9)
     [path] = cohort._STAGE_TABLES.values()
     assert set(spark.read.parquet(path).columns) <= {"joint_type", "hospital_id", *cohort.MEASURES}
+
+
+def test_large_value_mappings_are_joined_as_a_table(spark, con, folder, monkeypatch):
+    loaded = config.load_config(spark, folder)
+    monkeypatch.setattr(config, "MAX_CONFIG_ROWS", 1)
+    tables = spark.read.parquet(f"{folder}/value_mappings.parquet")
+    maps = config._value_maps(tables)
+    assert maps and all(m.table is not None for m in maps)
+    monkeypatch.setattr(cohort, "load_config", lambda s, f: replace(loaded, value_maps=maps))
+    monkeypatch.setattr(audits, "load_config", cohort.load_config)
+    monkeypatch.setattr(cohort, "_STAGE_TABLES", {})
+    for job in (cohort.cohort_share, audits.unmapped_codes):
+        expected = con.execute({**REFERENCE_SQL, **AUDIT_SQL}[job.__name__]).fetchall()
+        rows_equal([tuple(plain(v) for v in r) for r in job(spark, folder).collect()],
+                   [tuple(plain(v) for v in r) for r in expected], tol=1e-9)
