@@ -1,8 +1,10 @@
 """Keyed upserts of batch loads into a current table of plain Parquet.
 
-Merging a batch unions it with the current version, keeps the newest row of each
-key and publishes the next version, named after the batch.  A batch that was
-merged before is skipped, and merging it again would change nothing.
+A merged batch is published beside the last whole version of the table, and readers
+keep the newest row of each key over both.  Once such batches have outgrown the
+version, the next merge writes a new whole one.  So what all merges write together
+grows with the rows merged, however many batches bring them.  A batch that was merged
+before is skipped, and merging it again would change nothing.
 """
 
 from __future__ import annotations
@@ -15,13 +17,15 @@ from pyspark.sql import functions as F
 from cohortkit.operators.standardize import latest_per_key
 from cohortkit.sources import storage
 
+ADDED_PREFIX = "added="
+
 
 class CurrentTable:
     """The newest row per ``key`` of all merged batches: of rows of a key the first
     by ``order``.
 
-    Every merge writes the whole table, so batches should be large.  Of the
-    versions that this object writes, the last two keep their files.
+    Of the whole versions that this object writes, the last two keep their files,
+    and so do the batches added since the older one.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str, order: Sequence[Column], columns: Sequence[str]):
@@ -32,32 +36,59 @@ class CurrentTable:
         self.columns = list(columns)
         self._written: list[str] = []
 
+    def _merges(self) -> list[str]:
+        """Folder names of all merges, oldest first: ``version=`` with the whole
+        table or ``added=`` with one batch, then the number of the merge and its batch."""
+        names = storage.list_dirs(self.spark, self.root, storage.VERSION_PREFIX) + \
+            storage.list_dirs(self.spark, self.root, ADDED_PREFIX)
+        return sorted(names, key=lambda name: name.split("=", 1)[1])
+
+    def _live(self, merges: list[str]) -> list[str]:
+        """Paths of the last whole version and the batches added since."""
+        whole = [i for i, name in enumerate(merges) if name.startswith(storage.VERSION_PREFIX)]
+        return [f"{self.root}/{name}" for name in merges[whole[-1]:]] if whole else []
+
     def merged_batches(self) -> list[str]:
-        versions = storage.list_dirs(self.spark, self.root, storage.VERSION_PREFIX)
-        return [v.removeprefix(storage.VERSION_PREFIX).split("-", 1)[1] for v in versions]
+        return [name.split("=", 1)[1].split("-", 1)[1] for name in self._merges()]
 
     def merge(self, batch_id: str, rows: DataFrame) -> bool:
         """Merge one batch; returns False if it was already merged."""
-        merged = self.merged_batches()
-        if batch_id in merged:
+        merges = self._merges()
+        if batch_id in self.merged_batches():
             return False
         rows = rows.select(*self.columns)
-        current = self.current(schema=rows.schema).union(rows) if merged else rows
-        newest = latest_per_key(current, [self.key], self.order)
-        self._written.append(storage.publish(self.spark, self.root, f"{len(merged):010d}-{batch_id}", storage.write_parquet(newest)))
-        if len(self._written) > 2:
-            storage.remove(self.spark, self._written.pop(0), keep_name=True)
+        live = self._live(merges)
+        sizes = [storage.size(self.spark, path) for path in live]
+        whole = not live or sum(sizes[1:]) >= sizes[0]
+        if live and whole:
+            rows = self.spark.read.schema(rows.schema).parquet(*live).select(*self.columns).union(rows)
+        newest = latest_per_key(rows, [self.key], self.order)
+        self._written.append(storage.publish(self.spark, self.root, f"{len(merges):010d}-{batch_id}", storage.write_parquet(newest),
+                                             storage.VERSION_PREFIX if whole else ADDED_PREFIX))
+        self._drop_replaced()
         return True
 
-    def current(self, schema=None) -> DataFrame:
-        """The newest row per key over everything merged so far."""
-        path = storage.latest_version(self.spark, self.root)
-        if path is None:
+    def _drop_replaced(self) -> None:
+        """Empty the folders that this object wrote before its last whole version but one."""
+        whole = [i for i, path in enumerate(self._written) if f"/{storage.VERSION_PREFIX}" in path[len(self.root):]]
+        if len(whole) > 2:
+            for path in self._written[:whole[-2]]:
+                storage.remove(self.spark, path, keep_name=True)
+            self._written = self._written[whole[-2]:]
+
+    def current(self, schema=None, keys: DataFrame | None = None) -> DataFrame:
+        """The newest row per key over everything merged so far, or only of the keys
+        in the one column of ``keys``."""
+        live = self._live(self._merges())
+        if not live:
             if schema is None:
                 raise FileNotFoundError(f"nothing merged into {self.root}")
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(path).select(*self.columns)
+        rows = reader.parquet(*live).select(*self.columns)
+        if keys is not None:
+            rows = rows.join(keys, self.key, "left_semi")
+        return rows if len(live) == 1 else latest_per_key(rows, [self.key], self.order)
 
 
 def load_batches(df: DataFrame, loaded_at: str = "loaded_at", period: str = "year") -> list[tuple[str, DataFrame]]:
