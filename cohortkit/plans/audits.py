@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.config import load_config
 from cohortkit.functions.columns import pct, strict_date
+from cohortkit.functions.frames import join_null_safe
 from cohortkit.functions.quantiles import exact_quantiles
 from cohortkit.operators import contract as ct
 from cohortkit.operators import joins as jn
@@ -217,8 +218,16 @@ def _distinct_with_null(c: str) -> F.Column:
 def patient_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Patients whose baseline records disagree on birth date, height or
     weight."""
-    raw = feeds.read_table(spark, folder, feeds.PATIENTS)
-    combos = raw.groupBy("pt_ref_id", "dob", "ht_in", "wt_lbs").agg(F.count(F.lit(1)).alias("_c"))
+    return attribute_conflicts(feeds.read_table(spark, folder, feeds.PATIENTS))
+
+
+def attribute_conflicts(raw: DataFrame) -> DataFrame:
+    """Patients with different values in ``raw``, with the number of each.  Distinct values
+    take a copy of a row for each column to count, so only these patients' rows are counted."""
+    values = F.struct("dob", "ht_in", "wt_lbs")
+    differing = raw.groupBy("pt_ref_id").agg(F.min(values).alias("_least"), F.max(values).alias("_most")) \
+        .where("_least != _most").select("pt_ref_id")
+    combos = join_null_safe(raw, differing, ["pt_ref_id"], "left_semi").groupBy("pt_ref_id", "dob", "ht_in", "wt_lbs").agg(F.count(F.lit(1)).alias("_c"))
     return (combos.groupBy("pt_ref_id")
             .agg(F.sum("_c").cast("long").alias("n_rows"),
                  F.count(F.lit(1)).alias("n_versions"),
