@@ -16,7 +16,6 @@ from cohortkit.operators import measures as ms
 from cohortkit.operators.asof import first_seen, join_last_known, latest_at_each
 from cohortkit.operators.standardize import latest_per_key
 from cohortkit.plans.cohort import FEATURE_COLUMNS, STRATUM, CohortRun, _published
-from cohortkit.session import materialize
 
 OUTLIER_FLAG = "surgical_duration_min_outlier_iqr"
 
@@ -112,12 +111,13 @@ def versions_of(records: DataFrame, key: str) -> DataFrame:
     and ``changed_columns``.  A reload of equal values is no version."""
     columns = [c for c in records.columns if c not in (key, "loaded_at")]
     loads = latest_per_key(records, [key, "loaded_at"], [F.lit(0)])
-    loads = with_previous(loads.withColumn("row", F.struct(*columns)), key, ["loaded_at"], ["row", "loaded_at"])
-    changed = F.array_compact(F.array(*[F.when(~F.col(f"row.{c}").eqNullSafe(F.col(f"prev_row.{c}")), F.lit(c))
-                                        for c in sorted(columns)]))
+    loads = with_previous(loads.select(key, "loaded_at", *columns), key, ["loaded_at"], [*columns, "loaded_at"])
+    changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"prev_{c}")), F.lit(c)) for c in sorted(columns)]))
     starts = loads.withColumn("changed_columns", F.when(F.col("prev_loaded_at").isNull(), F.array().cast("array<string>"))
-                              .otherwise(changed)).where(F.col("prev_loaded_at").isNull() | (F.size("changed_columns") > 0))
-    numbered = materialize(with_running_sum(starts, key, ["loaded_at"], F.lit(1), "version"), "versions")
+                              .otherwise(changed)).where(F.col("prev_loaded_at").isNull() | (F.size("changed_columns") > 0)) \
+        .select(key, "loaded_at", "changed_columns", *columns)
+    # Read twice from the copy that numbering writes; the second time without the values.
+    numbered = with_running_sum(starts, key, ["loaded_at"], F.lit(1), "version")
     following = numbered.select(F.col(key).alias("_key"), (F.col("version") - 1).alias("_version"), F.col("loaded_at").alias("valid_to"))
     joined = numbered.join(following, F.col(key).eqNullSafe(F.col("_key")) & (F.col("version") == F.col("_version")), "left")
     return joined.select(key, F.col("version").cast("int"), F.col("loaded_at").alias("valid_from"), "valid_to",
