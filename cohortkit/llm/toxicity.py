@@ -19,7 +19,7 @@ import zstandard as zstd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.corpus import bounded_sample, id_remainder, read_table, text_or_empty
+from cohortkit.llm.corpus import bounded_sample, bounded_sample_by_key, id_remainder, read_table, text_or_empty
 from cohortkit.session import materialize
 
 MAX_TRAINING_ROWS = 20_000      # labelled documents the classifier is fitted on
@@ -111,8 +111,12 @@ def fit(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel
     texts are used at most, with some of either label; rows without a label are
     left out.  Without any labelled row, every text scores 0.5."""
     labelled = labelled.where("toxic is not null").select(text_or_empty().alias("text"), "toxic")
-    sample = materialize(bounded_sample(labelled, "toxic", max_rows)
-                         .repartition(SAMPLE_TASKS, "text"), "toxicity-sample")
+    return fit_sample(bounded_sample(labelled, "toxic", max_rows))
+
+
+def fit_sample(texts: DataFrame) -> ToxicityModel:
+    """Fit on all rows of a bounded sample with ``text`` and ``toxic``, neither NULL."""
+    sample = materialize(texts.repartition(SAMPLE_TASKS, "text"), "toxicity-sample")
     position = F.expr(f"""transform(sequence(1, {PASSAGES_PER_TEXT}), i ->
         substring(text, cast(1 + pmod(xxhash64(text, i), greatest(length(text) - {WINDOW}, 1)) as int), {WINDOW}))""")
     ordinary = [r["p"].lower().encode() for r in sample.where("toxic = 0").select(F.explode(position).alias("p"))
@@ -145,11 +149,12 @@ def score(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataF
     return docs.withColumn(column, toxicity("text"))
 
 
-def fit_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+def fit_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
     """Fit on the labelled documents outside the held-out fold.  A document
     labelled twice counts as toxic if one label says so."""
     one = labels.where(id_remainder("doc_id", FOLDS) != HELD_OUT_FOLD).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return fit(docs.select("doc_id", "text").join(one, "doc_id"))
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    return fit_sample(bounded_sample_by_key(texts, one.where("toxic is not null"), "doc_id", "toxic", max_rows))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -66,3 +66,16 @@ def test_samples_keep_rare_labels_and_no_copies(spark):
     assert sum(lang == "is" for _, lang in found) == 20
     assert corpus.bounded_sample(labelled, "lang", 6000).count() == 5021
     assert corpus.bounded_sample(labelled.limit(0), "lang", 500).count() == 0
+
+
+def test_samples_by_key_shuffle_no_other_text(spark):
+    """Labels in a table of their own; an id may stand for two texts, and texts repeat."""
+    rows = [(i, "copied") for i in range(3000)] + [(i, f"text {i}") for i in range(2900, 8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.range(7990).selectExpr("id as doc_id", "int(id >= 7970) as toxic")
+    sample = corpus.bounded_sample_by_key(docs, labels, "doc_id", "toxic", 500)
+    found = [tuple(r) for r in sample.collect()]
+    assert len(set(found)) == len(found) and 400 < len(found) < 600 and sum(toxic for _, toxic in found) == 20
+    assert "SortMergeJoin" not in sample._jdf.queryExecution().executedPlan().toString()
+    assert corpus.bounded_sample_by_key(docs, labels, "doc_id", "toxic", 9000).count() == 5091
+    assert corpus.bounded_sample_by_key(docs, labels.limit(0), "doc_id", "toxic", 500).count() == 0
