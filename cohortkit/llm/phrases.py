@@ -3,12 +3,13 @@
 Phrases are counted in tasks by a HAT-trie: hash containers under a shallow trie
 of word ids.  A container that grows too large bursts: its phrases move into
 containers one word deeper.  A trie that is full spills its largest subtrees as
-sorted runs.  Spark brings the runs of one prefix together and adds their counts.
+sorted runs.  Spark brings the runs of one phrase together and adds their counts.
 
-A phrase is frequent only if all its parts are.  So words are counted first,
-then pairs of frequent words, then longer phrases made of frequent pairs.  What
-tasks know of the previous step is a bit table of fixed size.  Hashes that
-collide there let a rare phrase through to be counted, and drop none.
+A phrase is frequent only if all its parts are.  So words, pairs and triples of words
+are hashed into a fixed number of buckets first, and only the buckets are counted,
+at about a byte for each part that tasks hand on.  Then the phrases are counted whose
+parts all lie in full buckets.  A rare part that shares a full bucket is counted for
+nothing, and no frequent one is dropped.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 from itertools import chain, islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -38,7 +40,11 @@ BRANCH = 1 << 10                # phrases of one word that move deeper
 RUN_ROWS = 1 << 16
 PIECES_AT_ONCE = 1 << 14
 MAX_ENTRIES = 400_000           # entries and words that a task holds
-FILTER_BITS = 26
+FILTER_BITS = 28                # of the number of buckets
+PART_BITS = 17                  # of the number of buckets that are added up together
+HASHED_WORDS = 3                # of the longest parts in buckets
+HASHED_AT_ONCE = 1 << 22
+JUMP = 255                      # a step between buckets that counts nothing
 
 RUNS = "key string, n long"       # phrases have no tab, so one text holds phrase and language
 PIECE = re.compile(rb"[^\n]+")
@@ -110,22 +116,19 @@ class PhraseTrie:
         return self.hashes[words]
 
     def count(self, language: str, some: list[list[bytes]], shortest: int, longest: int,
-              frequent: np.ndarray | None = None, width: int = 0) -> None:
+              frequent: np.ndarray | None = None) -> None:
         """Count all phrases with ``shortest`` to ``longest`` words inside the pieces
-        ``some``, if their parts of ``width`` words (1 or 2) have their bit in ``frequent``."""
+        ``some``, if all their parts of up to ``HASHED_WORDS`` have their bit in ``frequent``."""
         words = np.fromiter(map(self.ids.__getitem__, chain.from_iterable(some)), dtype=np.int64)
-        linked = np.ones(len(words), dtype=bool)        # whether a phrase may go on after a word
-        linked[np.cumsum([len(piece) for piece in some]) - 1] = False
-        if width:
-            place = next_place(zlib.crc32(language.encode()), self._hashes_of(words))
-            if width == 2:
-                place = next_place(place[:-1], self._hashes_of(words)[1:])
-            possible = (frequent[place >> 3] >> (place & 7) & 1).astype(bool)
-            linked[:-1] &= possible if width == 2 else possible[:-1] & possible[1:]
-        root, whole = self.languages[language], np.ones(len(words), dtype=bool)
-        for size in range(1, min(longest, len(words)) + 1):
-            if size > 1:
-                whole = whole[:-1] & linked[size - 2:-1]
+        parts = whole_phrases(some, longest)
+        buckets = [] if frequent is None else hashed_parts(language, self._hashes_of(words))
+        root, whole = self.languages[language], None
+        for size, inside in enumerate(parts, 1):
+            # A phrase is possible if the two that leave out its last or first word are.
+            whole = inside if whole is None else whole[:-1] & whole[1:] & inside
+            if size <= len(buckets):
+                place = buckets[size - 1]
+                whole = whole & (frequent[place >> 3] >> (place & 7) & 1).astype(bool)
             if size >= shortest:
                 starts = np.flatnonzero(whole)
                 root.update(zip(*[words[starts + i].tolist() for i in range(size)]))
@@ -166,60 +169,119 @@ class PhraseTrie:
                 yield pa.RecordBatch.from_arrays([keys, batch["n"]], ["key", "n"])
 
 
-def next_place(place, word_hash):
-    """The bit of a phrase from the bit of its start and the CRC-32 of its last
-    word.  A phrase starts with the CRC-32 of its language."""
-    return (place * 40503 + word_hash) & ((1 << FILTER_BITS) - 1)
+class WordHashes(dict):
+    """The CRC-32 of words, each computed once."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = found = zlib.crc32(word)
+        return found
+
+
+def whole_phrases(some: list[list[bytes]], longest: int) -> Iterator[np.ndarray]:
+    """For each size up to ``longest``, whether the phrase from each word on ends in its piece."""
+    left = np.concatenate([np.arange(len(piece), 0, -1) for piece in some])
+    for size in range(1, min(longest, len(left)) + 1):
+        yield left[:len(left) - size + 1] >= size
+
+
+def hashed_parts(language: str, hashes: np.ndarray) -> list[np.ndarray]:
+    """The buckets of the words with these CRC-32, of all pairs and of all triples."""
+    found = [np.full(len(hashes) + 1, zlib.crc32(language.encode()))]
+    for size in range(min(HASHED_WORDS, len(hashes))):
+        found.append((found[-1][:-1] * 40503 + hashes[size:]) & ((1 << FILTER_BITS) - 1))
+    return found[1:]
+
+
+def pieces_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[list[bytes]]]]:
+    """The pieces of ``text`` in batches, many of one ``lang`` at once."""
+    for batch in batches:
+        texts = defaultdict(list)
+        for language, text in zip(batch["lang"].to_pylist(), batch["text"]):
+            texts[language].append(text)
+        for language, own in texts.items():
+            of_all = chain.from_iterable(pieces(text.as_py()) for text in own)
+            while some := list(islice(of_all, PIECES_AT_ONCE)):
+                yield language, some
+
+
+def packed(buckets: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """Buckets, repeats kept, by part: the steps from one to the next as a byte each,
+    after a ``JUMP`` for every 255 buckets that a step passes."""
+    buckets = np.sort(buckets)
+    parts, first = np.unique(buckets >> PART_BITS, return_index=True)
+    steps = np.diff(buckets, prepend=0)
+    steps[first] = buckets[first] & ((1 << PART_BITS) - 1)
+    ends = np.cumsum(steps // JUMP + 1)
+    out = np.full(ends[-1] if len(ends) else 0, JUMP, dtype=np.uint8)
+    out[ends - 1] = steps % JUMP
+    begins = [0, *ends[first[1:] - 1].tolist(), len(out)]
+    for i, part in enumerate(parts.tolist()):
+        yield part, out[begins[i]:begins[i + 1]].tobytes()
+
+
+def unpacked(steps: bytes) -> np.ndarray:
+    """The buckets of one part, counted from its first."""
+    steps = np.frombuffer(steps, dtype=np.uint8)
+    return np.cumsum(steps, dtype=np.int64)[steps != JUMP]
+
+
+def frequent_parts(docs: DataFrame, min_count: int) -> np.ndarray:
+    """A bit for every bucket, set if at least ``min_count`` parts of phrases fall into it.
+    The bits reach the driver in parts, ``2 ** FILTER_BITS`` together."""
+    def hand_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, found, n = WordHashes(), [], 0
+
+        def run() -> pa.RecordBatch:
+            parts = list(packed(np.concatenate(found)))
+            return pa.RecordBatch.from_arrays([pa.array([p for p, _ in parts], pa.int32()), pa.array([b for _, b in parts], pa.binary())],
+                                              ["part", "steps"])
+
+        for language, some in pieces_by_language(batches):
+            words = np.fromiter(map(hashes.__getitem__, chain.from_iterable(some)), dtype=np.int64)
+            for buckets, inside in zip(hashed_parts(language, words), whole_phrases(some, HASHED_WORDS)):
+                found.append(buckets[inside].astype(np.int32))
+                n += len(found[-1])
+            if n > HASHED_AT_ONCE:
+                yield run()
+                found, n = [], 0
+            if len(hashes) > MAX_ENTRIES:
+                hashes.clear()
+        if found:
+            yield run()
+
+    def full(part: pd.DataFrame) -> pd.DataFrame:
+        counts = sum(np.bincount(unpacked(steps), minlength=1 << PART_BITS) for steps in part["steps"])
+        return pd.DataFrame({"part": part["part"][:1], "bits": [np.packbits(counts >= min_count, bitorder="little").tobytes()]})
 
-
-def filter_bits(phrases: DataFrame) -> np.ndarray:
-    """The bit table of ``phrases``.  It reaches the driver in parts of 4 KiB, at
-    most ``2 ** FILTER_BITS`` bits together."""
-    def crc(text: Column) -> Column:
-        return F.crc32(text.cast("binary"))
-
-    place = 1 + F.aggregate(F.split("phrase", " "), crc(F.col("lang")),
-                            lambda at, word: (at * 40503 + crc(word)).bitwiseAND((1 << FILTER_BITS) - 1))
-    parts = phrases.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     bits = np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8)
-    for row in parts.toLocalIterator():
-        part = np.frombuffer(bytes(row["bits"]), dtype=np.uint8)
-        bits[(row["part"] - 1) * 4096:][:len(part)] = part
+    size = 1 << (PART_BITS - 3)
+    for row in docs.mapInArrow(hand_on, "part int, steps binary").groupBy("part").applyInPandas(full, "part int, bits binary").toLocalIterator():
+        bits[row["part"] * size:][:size] = np.frombuffer(row["bits"], dtype=np.uint8)
     return bits
 
 
-def count_phrases(docs: DataFrame, shortest: int, longest: int, parts: DataFrame | None = None,
-                  width: int = 0) -> DataFrame:
-    """``lang``, ``phrase`` and ``n`` of phrases with ``shortest`` to ``longest``
-    words.  With ``parts``, all frequent phrases of ``width`` words, only phrases
-    made of them are counted for certain."""
-    bits = None if parts is None else filter_bits(parts)
+def count_phrases(docs: DataFrame, min_count: int) -> DataFrame:
+    """``lang``, ``phrase`` and ``n`` of phrases of up to ``MAX_WORDS`` words, single words
+    included.  Only those that occur ``min_count`` times are counted for certain.  The
+    empty phrase has the number of all words."""
+    docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text_or_empty().alias("text"))
+    bits = frequent_parts(docs, min_count)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = PhraseTrie()
-        for batch in batches:
-            texts = defaultdict(list)
-            for language, text in zip(batch["lang"].to_pylist(), batch["text"]):
-                texts[language].append(text)
-            for language, own in texts.items():
-                of_all = chain.from_iterable(pieces(text.as_py()) for text in own)
-                while some := list(islice(of_all, PIECES_AT_ONCE)):
-                    trie.count(language, some, shortest, longest, bits, width)
-                    if trie.entries > MAX_ENTRIES:
-                        yield from trie.spill(MAX_ENTRIES // 2)
-                    if len(trie.ids) > MAX_ENTRIES:
-                        yield from trie.spill(0)
+        trie, total = PhraseTrie(), Counter()
+        for language, some in pieces_by_language(batches):
+            total["\t" + language] += sum(map(len, some))
+            trie.count(language, some, 1, MAX_WORDS, bits)
+            if trie.entries > MAX_ENTRIES:
+                yield from trie.spill(MAX_ENTRIES // 2)
+            if len(trie.ids) > MAX_ENTRIES:
+                yield from trie.spill(0)
         yield from trie.spill(0)
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()), pa.array(list(total.values()), pa.int64())], ["key", "n"])
 
-    runs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text_or_empty().alias("text")).mapInArrow(count, RUNS)
-    # A phrase of one or two words is its own prefix.
-    by = ["key"]
-    if longest > 2:
-        runs, by = runs.withColumn("prefix", F.substring_index("key", " ", 2)), ["prefix", "key"]
-    counts = runs.repartition(by[0]).groupBy(*by).agg(F.sum("n").alias("n"))
-    phrase = F.substring_index("key", "\t", 1)
-    return counts.select(F.expr("substring(key, instr(key, '\t') + 1)").alias("lang"), phrase.alias("phrase"), "n")
+    counts = docs.mapInArrow(count, RUNS).repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
+    return counts.select(F.expr("substring(key, instr(key, '\t') + 1)").alias("lang"),
+                         F.substring_index("key", "\t", 1).alias("phrase"), "n")
 
 
 def parts_of(phrase: Column, shortest: int) -> Column:
@@ -246,12 +308,9 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP,
     left out.  NULL text has no words, a NULL ``lang`` counts as ``und``, and an
     empty table gives no phrases.
     """
-    words = materialize(count_phrases(docs, 1, 1), "words")
-    enough = F.col("n") >= min_count
-    pairs = materialize(count_phrases(docs, 2, 2, words.where(enough), 1).where(enough), "word-pairs")
-    longer = materialize(count_phrases(docs, 3, MAX_WORDS, pairs, 2).where(enough), "phrases")
-    frequent = words.where(enough).union(pairs).union(longer)
-    candidates = pairs.union(longer)
+    counts = materialize(count_phrases(docs, min_count).where((F.col("n") >= min_count) | (F.col("phrase") == "")), "phrases")
+    frequent, size = counts.where("phrase != ''"), F.size(F.split("phrase", " "))
+    candidates, longer = frequent.where(size > 1), frequent.where(size > 2)
 
     inside = longer.select("lang", F.explode(parts_of(F.col("phrase"), 2)).alias("phrase"), F.col("n").alias("longer")) \
         .groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
@@ -262,7 +321,7 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP,
     cuts = kept.select("lang", "phrase", F.col("n").alias("a"), F.explode(F.sequence(F.lit(1), F.size(split) - 1)).alias("k"), split.alias("w"))
     cuts = cuts.select("lang", "phrase", "a", "k", F.array_join(F.slice("w", F.lit(1), F.col("k")), " ").alias("left"),
                        F.array_join(F.slice("w", F.col("k") + 1, F.size("w")), " ").alias("right"))
-    total = words.groupBy("lang").agg(F.sum("n").alias("n"))
+    total = counts.where("phrase = ''").select("lang", "n")
     scored = (cuts.join(frequent.select("lang", F.col("phrase").alias("left"), F.col("n").alias("l")), ["lang", "left"])
               .join(frequent.select("lang", F.col("phrase").alias("right"), F.col("n").alias("r")), ["lang", "right"])
               .join(total, "lang").withColumn("score", association("a", "n", "l", "r")))

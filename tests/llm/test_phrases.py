@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from cohortkit.llm import phrases
@@ -78,6 +79,23 @@ def test_burst_and_spilled_tries_lose_nothing(rows, monkeypatch):
     assert spilled == want
 
 
+def test_only_full_buckets_of_pairs_are_counted(spark):
+    """Made-up texts with one frequent pair among many rare ones."""
+    rows = [("en", f"good morning w{i} x{i}. y{i} z{i}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    found = {r["phrase"]: r["n"] for r in phrases.count_phrases(docs, 100).collect()}
+    assert found["good morning"] == found["good"] == 300 and found[""] == 1800
+    assert len(found) < 10      # of 4204 different phrases
+
+
+def test_packed_buckets_come_back():
+    rng, width = random.Random(1), 1 << phrases.PART_BITS
+    for n in (1, 5, 4000):
+        buckets = [rng.randrange(5 * width) for _ in range(n)] * 2 + [0, width - 1, width, 3 * width]
+        parts = dict(phrases.packed(np.array(buckets)))
+        assert sorted(buckets) == [part * width + b for part in parts for b in phrases.unpacked(parts[part]).tolist()]
+
+
 def test_scores_pass_64_bits(spark):
     a, n, left, right = 9 * 10 ** 14, 8 * 10 ** 18, 10 ** 17 + 7, 9 * 10 ** 14
     row = spark.range(1).selectExpr(*[f"{v}L as {k}" for k, v in dict(a=a, n=n, l=left, r=right).items()])
