@@ -2,8 +2,12 @@
 
 import os
 
+from pyspark.sql import functions as F
+
+from cohortkit.operators.impute import impute_tiered
 from cohortkit.plans import cohort
 from cohortkit.plans.audits import attribute_conflicts
+from cohortkit.plans.release import repair_values
 from cohortkit.session import work_root
 
 
@@ -26,3 +30,11 @@ def test_features_are_written_once(spark, data_dir, monkeypatch):
     assert sorted(name for _, name in cohort._STAGE_TABLES) == ["fences", "joined"]
     folder = f"{work_root(spark)}/cohortkit/materialized".replace("file:", "")
     assert all(os.path.dirname(path).replace("file:", "") == folder for path in cohort._STAGE_TABLES.values())
+
+
+def test_medians_do_not_gather_a_stratum_in_one_task(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 9 = 0, null, id % 2) as s", "if(id % 5 = 0, null, double(id % 100)) as v")
+    for filled in (impute_tiered(rows, rows, ["v"], "s"), repair_values(rows, rows, {"v": F.col("v").isNotNull()}, "s")):
+        # Only the overall median, one row, is still computed in these plans.
+        assert "hashpartitioning(s" not in filled._jdf.queryExecution().executedPlan().toString()
+        assert filled.where("v is null").count() == 0 and filled.count() == 20_000
