@@ -209,7 +209,9 @@ def append_missing(feed: DataFrame, log: str) -> list[str]:
 
     batch = new_run_id()
     staging = f"{log}/{storage.STAGING_PREFIX}{batch}"
-    missing_rows(feed, read_log(feed, log, committed())).write.parquet(staging)
+    known = committed()
+    # An empty log lacks every row, so there is nothing to compare.
+    (missing_rows(feed, read_log(feed, log, known)) if known else feed).write.parquet(staging)
     if spark.read.schema(feed.schema).parquet(staging).isEmpty():
         storage.remove(spark, staging)
     else:

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from cohortkit.operators.impute import impute_tiered
-from cohortkit.plans import cohort
+from cohortkit.plans import build, cohort
 from cohortkit.plans.audits import attribute_conflicts
 from cohortkit.plans.release import repair_values
 from cohortkit.session import work_root
@@ -38,3 +38,15 @@ def test_medians_do_not_gather_a_stratum_in_one_task(spark):
         # Only the overall median, one row, is still computed in these plans.
         assert "hashpartitioning(s" not in filled._jdf.queryExecution().executedPlan().toString()
         assert filled.where("v is null").count() == 0 and filled.count() == 20_000
+
+
+def test_first_load_is_not_compared_with_an_empty_log(spark, tmp_path, monkeypatch):
+    compared, missing_rows = [], build.missing_rows
+    monkeypatch.setattr(build, "missing_rows", lambda feed, applied: compared.append(1) or missing_rows(feed, applied))
+    feed = spark.range(50).selectExpr("id % 40 as id", "timestamp_seconds(id * 40000) as loaded_at")
+    log = str(tmp_path / "log")
+    first = build.append_missing(feed.where("id < 30"), log)
+    assert not compared and build.read_log(feed, log, first).count() == feed.where("id < 30").count()
+    both = build.append_missing(feed, log)
+    assert compared == [1] and len(both) == 2 and build.read_log(feed, log, both).exceptAll(feed).isEmpty()
+    assert build.read_log(feed, log, both).count() == 50 and build.append_missing(feed, log) == both
