@@ -136,6 +136,23 @@ class PhraseTrie:
             root.burst()
             self.entries = sum(root.size() for root in self.languages.values())
 
+    def forget_words(self) -> None:
+        """Forget the words that no counted phrase has and number the others anew."""
+        names, languages = list(self.ids), self.languages
+        self.ids = defaultdict()
+        self.ids.default_factory = self.ids.__len__
+        self.hashes = np.zeros(0, dtype=np.int64)
+
+        def renumbered(old: Container) -> Container:
+            new = Container()
+            new.limit = old.limit
+            for rest, n in old.items():
+                new[tuple(self.ids[names[word]] for word in rest)] = n
+            new.deeper = {self.ids[names[word]]: renumbered(child) for word, child in old.deeper.items()}
+            return new
+
+        self.languages = defaultdict(Container, {language: renumbered(root) for language, root in languages.items()})
+
     def spill(self, keep: int) -> Iterator[pa.RecordBatch]:
         """Take out whole subtrees, the largest first, until at most ``keep``
         entries stay.  Those of a language come as one run sorted by phrase."""
@@ -260,13 +277,12 @@ def frequent_parts(docs: DataFrame, min_count: int) -> np.ndarray:
     return bits
 
 
-def count_phrases(docs: DataFrame, min_count: int) -> DataFrame:
-    """``lang``, ``phrase`` and ``n`` of phrases of up to ``MAX_WORDS`` words, single words
-    included.  Only those that occur ``min_count`` times are counted for certain.  The
-    empty phrase has the number of all words."""
-    docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text_or_empty().alias("text"))
-    bits = frequent_parts(docs, min_count)
+def partial_counts(docs: DataFrame, bits: np.ndarray) -> DataFrame:
+    """Counts of phrases as tasks hand them on, by language and phrase in ``key``.
 
+    Every task counts nearly all frequent phrases.  So there are only as many tasks as
+    run at once, each with its share of the partitions: a task for every partition would
+    multiply the partial counts of ever more phrases by ever more tasks."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, total = PhraseTrie(), Counter()
         for language, some in pieces_by_language(batches):
@@ -275,11 +291,21 @@ def count_phrases(docs: DataFrame, min_count: int) -> DataFrame:
             if trie.entries > MAX_ENTRIES:
                 yield from trie.spill(MAX_ENTRIES // 2)
             if len(trie.ids) > MAX_ENTRIES:
-                yield from trie.spill(0)
+                trie.forget_words()         # most are rare, so the counts can stay
+                if len(trie.ids) > MAX_ENTRIES // 2:
+                    yield from trie.spill(0)
         yield from trie.spill(0)
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()), pa.array(list(total.values()), pa.int64())], ["key", "n"])
 
-    counts = docs.mapInArrow(count, RUNS).repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
+    return docs.coalesce(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(count, RUNS)
+
+
+def count_phrases(docs: DataFrame, min_count: int) -> DataFrame:
+    """``lang``, ``phrase`` and ``n`` of phrases of up to ``MAX_WORDS`` words, single words
+    included.  Only those that occur ``min_count`` times are counted for certain.  The
+    empty phrase has the number of all words."""
+    docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text_or_empty().alias("text"))
+    counts = partial_counts(docs, frequent_parts(docs, min_count)).repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
     return counts.select(F.expr("substring(key, instr(key, '\t') + 1)").alias("lang"),
                          F.substring_index("key", "\t", 1).alias("phrase"), "n")
 

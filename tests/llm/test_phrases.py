@@ -79,6 +79,25 @@ def test_burst_and_spilled_tries_lose_nothing(rows, monkeypatch):
     assert spilled == want
 
 
+def test_forgotten_words_take_no_counts_along(rows, monkeypatch):
+    monkeypatch.setattr(phrases, "BURST", 3)
+    monkeypatch.setattr(phrases, "BRANCH", 2)
+    kept, plain = phrases.PhraseTrie(), phrases.PhraseTrie()
+    for i, (lang, text) in enumerate(rows):
+        for words in phrases.pieces(text or ""):
+            for trie in (kept, plain):
+                trie.count(lang or "und", [words], 1, 4)
+        kept.ids[b"rare%d" % i]
+        if i % 50 == 0:
+            kept.forget_words()
+            assert b"rare%d" % i not in kept.ids
+
+    def counts(trie):
+        return Counter({r["key"]: r["n"] for batch in trie.spill(0) for r in batch.to_pylist()})
+
+    assert counts(kept) == counts(plain)
+
+
 def test_only_full_buckets_of_pairs_are_counted(spark):
     """Made-up texts with one frequent pair among many rare ones."""
     rows = [("en", f"good morning w{i} x{i}. y{i} z{i}") for i in range(300)]
@@ -88,6 +107,15 @@ def test_only_full_buckets_of_pairs_are_counted(spark):
     assert len(found) < 10      # of 4204 different phrases
 
 
+def test_partial_counts_do_not_grow_with_partitions(spark):
+    """Made-up texts that all hold the same phrases."""
+    docs = spark.createDataFrame([("en", "one two three")] * 400, "lang string, text string").repartition(40)
+    every = np.full(1 << (phrases.FILTER_BITS - 3), 255, dtype=np.uint8)
+    found = phrases.partial_counts(docs, every).collect()
+    assert len(found) <= 7 * spark.sparkContext.defaultParallelism      # six phrases and the number of words
+    assert sum(r["n"] for r in found if r["key"] == "one two\ten") == 400
+
+
 def test_packed_buckets_come_back():
     rng, width = random.Random(1), 1 << phrases.PART_BITS
     for n in (1, 5, 4000):
